@@ -11,9 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classifykit.functions.columns import split_is_train
+from classifykit.operators import profile
+from classifykit.operators.encode import (
+    category_dictionary,
+    encode_features,
+    features_array,
+    fit_feature_pipeline,
+    frequency_index,
+)
 from classifykit.operators.metrics import confusion_counts, full_confusion
 from classifykit.operators.models import LOGISTIC, TREE
-from classifykit.plans.workflow import classify_table
+from classifykit.operators.prepare import (
+    FeatureSpec,
+    apply_spec,
+    cast_numeric,
+    column_medians,
+    column_roles,
+    drop_missing_target,
+    exact_lower_medians,
+    fill_categorical,
+    learn_spec,
+    prepare,
+    select_features,
+)
+from classifykit.operators.split import IN_TRAIN, hash_split
+from classifykit.plans.workflow import classify_table, prepare_labelled
 from classifykit.sources.tables import read_table
 
 KEY = "request_id"
@@ -62,3 +85,170 @@ def flagship_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     return full_confusion(counts, []).select(
         F.col("actual").cast("string"), F.col("predicted").cast("string"), F.col("n").cast("bigint")
     )
+
+
+# ------------------------------------------------------------------ profiling
+
+ALL_NUMERIC = ["applicant_age", "annual_income", "loan_amount", "term_months", "credit_score", "dependents"]
+CATEGORICAL = ["branch_code", "channel", "employment", "home_owner", "application_date"]
+CARDINALITY_FEATURES = CATEGORICAL + ["submitted_at", "received_at", "notes"]
+
+
+def dataset_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Row and column count of the raw upload, before any cleaning."""
+    return profile.overview(labelled_requests(spark, base), "parquet")
+
+
+def preview_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The first 30 raw rows for inspection (which rows is not defined)."""
+    return profile.preview(labelled_requests(spark, base), 30)
+
+
+def column_missing_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per column of the raw upload: nulls, NaNs, blank texts, distinct values."""
+    return profile.missing_counts(labelled_requests(spark, base))
+
+
+def target_class_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Raw decision values (null included) with rows and share of all rows."""
+    return profile.value_counts(labelled_requests(spark, base), TARGET).select(
+        F.col(TARGET).cast("string"), "n", "share"
+    )
+
+
+def select_default_features(spark: SparkSession, base: str) -> DataFrame:
+    """The target followed by the first eight other columns, rows untouched."""
+    return select_features(labelled_requests(spark, base), TARGET)
+
+
+def column_roles_table(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric or categorical role of every non-target column, by type."""
+    df = labelled_requests(spark, base)
+    rows = [(i + 1, name, dtype, role) for i, (name, dtype, role) in enumerate(column_roles(df.schema, TARGET))]
+    return spark.createDataFrame(rows, "position int, column string, data_type string, role string")
+
+
+def cast_numeric_features(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric features as double, null and NaN kept."""
+    df = labelled_requests(spark, base)
+    return cast_numeric(df.select(KEY, *ALL_NUMERIC), ALL_NUMERIC)
+
+
+def numeric_fill_values(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate medians (1% rank error) over rows with a decision."""
+    df = drop_missing_target(labelled_requests(spark, base), TARGET)
+    fills = column_medians(df, ALL_NUMERIC, 0.01)
+    return spark.createDataFrame([(c, float(fills[c])) for c in ALL_NUMERIC], "column string, fill double")
+
+
+def numeric_fill_values_exact(spark: SparkSession, base: str) -> DataFrame:
+    """Exact lower medians (rank ceil(n/2)) and n over rows with a decision."""
+    df = drop_missing_target(labelled_requests(spark, base), TARGET)
+    return exact_lower_medians(df, ALL_NUMERIC)
+
+
+def fill_categorical_features(spark: SparkSession, base: str) -> DataFrame:
+    """Categorical features as text with null as 'Unknown', every row kept."""
+    df = labelled_requests(spark, base)
+    return fill_categorical(df.select(KEY, *CATEGORICAL), CATEGORICAL)
+
+
+def prepare_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned labelled table: decision present, numeric features filled
+    doubles, categorical features filled text."""
+    cleaned, _ = prepare(labelled_requests(spark, base), TARGET, FEATURES, keep=[KEY])
+    return cleaned.select(KEY, TARGET, *FEATURES)
+
+
+def conform_new_requests(spark: SparkSession, base: str) -> DataFrame:
+    """New requests cast and filled with the fill values learned from the
+    labelled ones; unseen categories kept as they are."""
+    spec = learn_spec(labelled_requests(spark, base), TARGET, FEATURES)
+    return apply_spec(new_requests(spark, base), spec, keep=[KEY]).select(KEY, *FEATURES)
+
+
+def encode_string_target(spark: SparkSession, base: str) -> DataFrame:
+    """Class dictionary of the decision: ids by frequency, ties by text."""
+    df = drop_missing_target(labelled_requests(spark, base), TARGET)
+    return frequency_index(df, [], TARGET, "class_id").select(
+        F.col("class_id").cast("int"), F.col(TARGET).alias("class_name"), F.col("n").cast("bigint")
+    )
+
+
+def hash_split_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded hash split of every labelled request (u and its side)."""
+    df = drop_missing_target(labelled_requests(spark, base).select(KEY, TARGET), TARGET)
+    return hash_split(df, KEY, 0.7, 42, with_u=True).select(KEY, "u", IN_TRAIN)
+
+
+def split_class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each class on the training and test sides of the hash split."""
+    df = drop_missing_target(labelled_requests(spark, base).select(KEY, TARGET), TARGET)
+    flagged = hash_split(df, KEY, 0.7, 42)
+    out = flagged.groupBy(F.col(TARGET).alias("class_name")).agg(
+        F.sum(F.col(IN_TRAIN).cast("long")).alias("train_rows"),
+        F.sum((~F.col(IN_TRAIN)).cast("long")).alias("test_rows"),
+    )
+    return out.select(
+        "class_name",
+        F.col("train_rows").cast("bigint"),
+        F.col("test_rows").cast("bigint"),
+        (F.col("train_rows") / (F.col("train_rows") + F.col("test_rows"))).alias("train_share"),
+    )
+
+
+def _training_rows(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
+    df = drop_missing_target(labelled_requests(spark, base).select(KEY, TARGET, *cols), TARGET)
+    return fill_categorical(df, cols).filter(split_is_train(KEY, 0.7, 42))
+
+
+def index_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency-ordered index of employment and channel from training rows."""
+    train = _training_rows(spark, base, ["employment", "channel"])
+    d = category_dictionary(train, ["employment", "channel"])
+    return d.select("column", "category", F.col("n").cast("bigint"), F.col("idx").cast("int"))
+
+
+def one_hot_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Each test request's employment one-hot over training categories;
+    unseen values are all zeros."""
+    df = drop_missing_target(labelled_requests(spark, base).select(KEY, TARGET, "employment"), TARGET)
+    df = fill_categorical(df, ["employment"])
+    spec = FeatureSpec(target=TARGET, numeric=(), categorical=("employment",))
+    enc = fit_feature_pipeline(df.filter(split_is_train(KEY, 0.7, 42)), spec)
+    test = df.filter(~split_is_train(KEY, 0.7, 42))
+    return encode_features(enc, test).select(KEY, "employment", features_array().alias("employment_vec"))
+
+
+def assemble_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Feature vector of every labelled request: filled numerics, then one
+    one-hot block per categorical over training categories."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, FEATURES)
+    flag = split_is_train(KEY, 0.7, 42)
+    enc = fit_feature_pipeline(prepared.rows.filter(flag), prepared.spec)
+    return encode_features(enc, prepared.rows).select(KEY, flag.alias(IN_TRAIN), features_array().alias("features"))
+
+
+def category_values(spark: SparkSession, base: str) -> DataFrame:
+    """Choices per categorical feature when scoring by hand: sorted distinct
+    values, at most 200 per feature."""
+    df = drop_missing_target(labelled_requests(spark, base), TARGET)
+    return profile.category_values(df, CATEGORICAL, 200)
+
+
+def category_cardinality(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct values per categorical feature, flagged above 1000."""
+    df = drop_missing_target(labelled_requests(spark, base), TARGET)
+    return profile.exact_cardinality(df, CARDINALITY_FEATURES, 1000)
+
+
+def approx_category_cardinality(spark: SparkSession, base: str) -> DataFrame:
+    """Cheap distinct-value estimates per categorical feature."""
+    df = drop_missing_target(labelled_requests(spark, base), TARGET)
+    return profile.approx_cardinality(df, CARDINALITY_FEATURES)
+
+
+def latest_request_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per request: latest received_at, ties by decision."""
+    df = labelled_requests(spark, base)
+    return profile.latest_rows(df, KEY, "received_at", TARGET)

@@ -20,8 +20,13 @@ from classifykit.operators.encode import (
     fit_feature_pipeline,
     frequency_index,
 )
-from classifykit.operators.metrics import confusion_counts, full_confusion
-from classifykit.operators.models import LOGISTIC, TREE
+from classifykit.operators.encode import LABEL_COL, LabelDictionary
+from classifykit.operators.inspect import coefficient_table, tree_table
+from classifykit.operators.knn_table import fit_table_knn, table_neighbors, table_predict
+from classifykit.operators.metrics import confusion_counts, evaluate, full_confusion
+from classifykit.operators.models import KNN, LOGISTIC, TREE, fit_classifier, score
+from classifykit.session import shared_dir
+from classifykit.sources.csv import write_predictions
 from classifykit.operators.prepare import (
     FeatureSpec,
     apply_spec,
@@ -36,7 +41,7 @@ from classifykit.operators.prepare import (
     select_features,
 )
 from classifykit.operators.split import IN_TRAIN, hash_split
-from classifykit.plans.workflow import classify_table, prepare_labelled
+from classifykit.plans.workflow import classify_table, fit_on_all, prepare_labelled
 from classifykit.sources.tables import read_table
 
 KEY = "request_id"
@@ -252,3 +257,138 @@ def latest_request_rows(spark: SparkSession, base: str) -> DataFrame:
     """One current row per request: latest received_at, ties by decision."""
     df = labelled_requests(spark, base)
     return profile.latest_rows(df, KEY, "received_at", TARGET)
+
+
+# ------------------------------------------------------------------- models
+
+
+def classify_requests_knn(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Majority vote of the 5 nearest training requests in the encoded,
+    unscaled feature space; probabilities are vote shares in class text order."""
+    run = classify_table(labelled_requests(spark, base), KEY, TARGET, KNN_FEATURES, model=KNN, params={"k": k})
+    return _prediction_rows(run.scored)
+
+
+def knn_neighbors_requests(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The 5 nearest training requests of every test request."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, KNN_FEATURES)
+    train, test = prepared.split(0.7, 42)
+    model = fit_table_knn(train, prepared.spec, KEY, TARGET, k)
+    nb = table_neighbors(model, test, keep=[KEY])
+    return nb.select(KEY, F.col("rank").cast("int"), F.col("neighbor_id").cast("bigint"), "distance")
+
+
+def _distinct_new(spark: SparkSession, base: str) -> DataFrame:
+    """New requests, one row per request id (equal ids are exact copies)."""
+    return new_requests(spark, base).dropDuplicates([KEY])
+
+
+def score_new_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Score every new request with logistic regression fitted on all
+    labelled requests, using the stored fill values and categories."""
+    _, model = fit_on_all(labelled_requests(spark, base), KEY, TARGET, FEATURES, LOGISTIC)
+    return score(model, _distinct_new(spark, base), keep=[KEY], cleaned=False).select(KEY, "predicted", "probability")
+
+
+def score_new_requests_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Score every new request with a depth-5 tree fitted on all labelled requests."""
+    _, model = fit_on_all(labelled_requests(spark, base), KEY, TARGET, FEATURES, TREE, {"max_depth": 5, "seed": 42})
+    return score(model, _distinct_new(spark, base), keep=[KEY], cleaned=False).select(KEY, "predicted", "probability")
+
+
+def score_new_requests_knn(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Score every new request by its 5 nearest labelled requests."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, KNN_FEATURES)
+    model = fit_table_knn(prepared.rows, prepared.spec, KEY, TARGET, k)
+    rows = apply_spec(_distinct_new(spark, base), prepared.spec, keep=[KEY])
+    return table_predict(model, rows, keep=[KEY]).select(KEY, "predicted", "probability")
+
+
+def approval_probability_binary(spark: SparkSession, base: str) -> DataFrame:
+    """Binary logistic model of approved versus any other decision; each
+    test request's approval probability."""
+    df = labelled_requests(spark, base)
+    binary = df.select(
+        KEY, *FEATURES, F.when(F.col(TARGET).isNull(), None).when(F.col(TARGET) == "approved", "1").otherwise("0").alias("approved")
+    )
+    classes = LabelDictionary(labels=["0", "1"])
+    prepared = prepare_labelled(binary, KEY, "approved", FEATURES, classes=classes)
+    train, test = prepared.split(0.7, 42)
+    model = fit_classifier(train, prepared.spec, classes, LOGISTIC)
+    scored = score(model, test, keep=[KEY, LABEL_COL])
+    return scored.select(
+        KEY, F.col(LABEL_COL).alias("label"), F.element_at("probability", 2).alias("p_approved"), F.col("prediction").cast("double")
+    )
+
+
+def logistic_rates_by_employment(spark: SparkSession, base: str) -> DataFrame:
+    """Unpenalised logistic regression on employment alone: each training
+    category's class probabilities (which equal its training class shares)."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, ["employment"])
+    train, _ = prepared.split(0.7, 42)
+    model = fit_classifier(train, prepared.spec, prepared.classes, LOGISTIC, {"max_iter": 1000, "tol": 1e-12})
+    cats = train.select("employment").distinct()
+    scored = score(model, cats, keep=["employment"])
+    names = F.array(*[F.lit(x) for x in prepared.classes.labels])
+    return scored.select(
+        "employment", F.explode(F.arrays_zip(names.alias("class_name"), F.col("probability").alias("p"))).alias("z")
+    ).select("employment", F.col("z.class_name").alias("class_name"), F.col("z.p").alias("probability"))
+
+
+def logistic_penalised_coefficients(spark: SparkSession, base: str, reg_param: float = 0.1, elastic_net: float = 0.5) -> DataFrame:
+    """Coefficients of an elastic-net penalised logistic regression on the
+    encoded request features: one row per (class, feature) plus intercepts."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, FEATURES)
+    train, _ = prepared.split(0.7, 42)
+    model = fit_classifier(train, prepared.spec, prepared.classes, LOGISTIC, {"reg_param": reg_param, "elastic_net": elastic_net})
+    return coefficient_table(spark, model)
+
+
+def decision_tree_structure(spark: SparkSession, base: str, max_depth: int = 5) -> DataFrame:
+    """Split rules and leaf class counts of a depth-limited tree on the
+    encoded request features, one row per node."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, FEATURES)
+    train, _ = prepared.split(0.7, 42)
+    model = fit_classifier(train, prepared.spec, prepared.classes, TREE, {"max_depth": max_depth, "seed": 42})
+    return tree_table(spark, model)
+
+
+def compare_models_same_split(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout metrics of logistic regression, a depth-5 tree and 5-NN on the
+    same cleaned split, side by side."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, FEATURES)
+    train, test = prepared.split(0.7, 42)
+    keep = [KEY, TARGET, LABEL_COL]
+    outs = []
+    for name in (LOGISTIC, TREE):
+        m = fit_classifier(train, prepared.spec, prepared.classes, name, {"max_depth": 5, "seed": 42})
+        outs.append(score(m, test, keep=keep).select(F.lit(name).alias("model"), LABEL_COL, "prediction"))
+    knn = fit_table_knn(train, prepared.spec, KEY, TARGET, 5)
+    kp = table_predict(knn, test, keep=keep).withColumn("prediction", prepared.classes.encode(F.col("predicted")).cast("double"))
+    outs.append(kp.select(F.lit(KNN).alias("model"), LABEL_COL, "prediction"))
+    scored = outs[0].unionByName(outs[1]).unionByName(outs[2])
+    return evaluate(scored, ["model"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
+
+
+def seed_stability_logistic(spark: SparkSession, base: str, seeds: tuple[int, ...] = (1, 7, 42, 2024, 31337)) -> DataFrame:
+    """The logistic holdout job repeated over several split seeds."""
+    prepared = prepare_labelled(labelled_requests(spark, base), KEY, TARGET, FEATURES)
+    outs = []
+    for seed in seeds:
+        train, test = prepared.split(0.7, seed)
+        m = fit_classifier(train, prepared.spec, prepared.classes, LOGISTIC)
+        outs.append(score(m, test, keep=[LABEL_COL]).select(F.lit(seed).alias("seed"), LABEL_COL, "prediction"))
+    scored = outs[0]
+    for o in outs[1:]:
+        scored = scored.unionByName(o)
+    ev = evaluate(scored, ["seed"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
+    return ev.select(F.col("seed").cast("int"), "rows_tested", "accuracy", "f1")
+
+
+def export_scored_requests(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write every scored test request of the logistic job as UTF-8 CSV with
+    a header (probabilities as JSON text) and return what the folder reads
+    back as."""
+    scored = _prediction_rows(_holdout(spark, base, LOGISTIC, FEATURES).scored)
+    target = folder or shared_dir(spark, "scored-requests")
+    return write_predictions(scored, target, mode="overwrite")

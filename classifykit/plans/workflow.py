@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from classifykit.functions.columns import quote, split_is_train
 from classifykit.operators.encode import LABEL_COL, LabelDictionary, fit_label_dictionary
+from classifykit.operators.knn_table import TableKnn, fit_table_knn, table_predict
 from classifykit.operators.models import KNN, TrainedModel, fit_classifier, score
 from classifykit.operators.prepare import FeatureSpec, apply_spec, drop_missing_target, learn_spec
 
@@ -64,7 +65,7 @@ def prepare_labelled(
 @dataclass
 class HoldoutRun:
     prepared: PreparedTable
-    model: TrainedModel | None
+    model: TrainedModel | TableKnn
     scored: DataFrame
 
 
@@ -85,11 +86,13 @@ def classify_table(
     train, test = prepared.split(ratio, seed)
     keep = [key, target, LABEL_COL]
     if model == KNN:
-        from classifykit.operators.knn import fit_knn_table, knn_score_table
-
-        knn = fit_knn_table(train, prepared.spec, prepared.classes, key=key, label_col=LABEL_COL)
-        scored = knn_score_table(knn, test, key=key, k=int((params or {}).get("k", 5)), keep=keep)
-        trained = None
+        # k-NN numbers the training classes in text order (its probability
+        # order and tie rule); prediction is mapped back to the table's ids
+        knn = fit_table_knn(train, prepared.spec, key, target, int((params or {}).get("k", 5)))
+        scored = table_predict(knn, test, keep=keep).withColumn(
+            "prediction", prepared.classes.encode(F.col("predicted")).cast("double")
+        )
+        trained = knn
     else:
         trained = fit_classifier(train, prepared.spec, prepared.classes, model, params)
         scored = score(trained, test, keep=keep)

@@ -19,8 +19,8 @@ The search never pairs every query with every training row:
    the k-th smallest distance ``r`` as an upper bound of its true k-th
    neighbour distance.
 4. Band join: every true neighbour lies within ``r`` on each pivot, so the
-   query visits only the cells (at most two per pivot) of the first level
-   whose cells are at least ``2r`` wide, computes exact distances there and
+   query visits only the cells (at most three per pivot) of the first level
+   whose cells are at least ``r`` wide, computes exact distances there and
    keeps the k smallest by (distance, id, label) with a per-query limit that
    Spark applies before the shuffle.
 
@@ -42,9 +42,9 @@ LABEL = "label"
 X = "x"
 CATS = "cats"
 
-DEFAULT_CELL_TARGET = 64
+DEFAULT_CELL_TARGET = 8
 DEFAULT_SAMPLE_CAP = 256
-MAX_PIVOTS = 3
+MAX_PIVOTS = 4
 
 
 def squared_distance(qx: Column, tx: Column, dims: int, qc: Column | None = None, tc: Column | None = None, cats: int = 0) -> Column:
@@ -108,25 +108,33 @@ def build_index(
     pts = pts.withColumn("__r", F.row_number().over(w_dup)).filter(F.col("__r") <= k).drop("__r")
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
 
-    # pivot statistics: one aggregate over the training points
-    stats_cols = []
-    for i in range(dims):
-        v = F.col(X).getItem(i)
-        stats_cols += [F.stddev_pop(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), *stats_cols).first()
-    n = int(stats["n"])
+    # pivot statistics: robust spreads (1%..99% quantiles) so a few extreme
+    # values cannot stretch the grid; one sketch pass over all dimensions
+    n = pts.count()
     if n < k:
         raise ValueError(f"k = {k} exceeds the {n} training rows")
-    spread = sorted(((stats[f"s{i}"] or 0.0, i) for i in range(dims)), reverse=True)
-    pivots = [i for s, i in spread[:MAX_PIVOTS] if s > 0]
-    cells_per_dim = max(1.0, (n / float(cell_target)) ** (1.0 / max(1, len(pivots))))
-    widths = []
-    for p in pivots:
-        rng = float(stats[f"hi{p}"]) - float(stats[f"lo{p}"])
-        widths.append(max(rng / cells_per_dim, 1e-12))
-    levels = 1
-    if pivots:
-        levels = 2 + max(int(math.ceil(math.log2(max(1.0, (float(stats[f"hi{p}"]) - float(stats[f"lo{p}"])) / w)))) for p, w in zip(pivots, widths))
+    spreads: list[tuple[float, int]] = []
+    if dims:
+        cols = pts.select(*[F.col(X).getItem(i).alias(f"x{i}") for i in range(dims)])
+        qs = cols.approxQuantile([f"x{i}" for i in range(dims)], [0.01, 0.99], 0.001)
+        spreads = sorted(((float(q[1] - q[0]) if len(q) == 2 else 0.0, i) for i, q in enumerate(qs)), reverse=True)
+    chosen = [(s, i) for s, i in spreads[:MAX_PIVOTS] if s > 0]
+    # cells are cubes (the search radius is the same in every dimension) whose
+    # side gives about ``cell_target`` points per cell; a pivot narrower than
+    # one side cannot separate points and is dropped
+    side = 0.0
+    while chosen:
+        volume = 1.0
+        for s, _ in chosen:
+            volume *= s
+        side = (volume * cell_target / float(n)) ** (1.0 / len(chosen))
+        if chosen[-1][0] >= side or len(chosen) == 1:
+            break
+        chosen = chosen[:-1]
+    pivots = [i for _, i in chosen]
+    widths = [side for _ in chosen]
+    # levels 0..top-1 double the side each time; the top level is one cell
+    levels = 2 + int(math.ceil(math.log2(max(1.0, chosen[0][0] / side)))) if chosen else 1
     top = levels - 1
 
     exploded = pts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top)))).withColumn(
@@ -179,10 +187,12 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
     qr = q.join(radius, QID)
     margin = F.col("r") * F.lit(1.0 + 1e-9) + F.lit(1e-12)
     level_ok = F.lit(top)
+    # first level whose side is at least r: the box then spans at most three
+    # cells per pivot
     for lv in range(top - 1, -1, -1):
         ok = F.lit(True)
         for w in index.widths:
-            ok = ok & (F.lit(w * (2.0**lv)) >= 2.0 * margin)
+            ok = ok & (F.lit(w * (2.0**lv)) >= margin)
         level_ok = F.when(ok, F.lit(lv)).otherwise(level_ok)
     qr = qr.withColumn("level", level_ok)
     ranges = []

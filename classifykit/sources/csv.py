@@ -7,6 +7,7 @@ survives a round trip byte for byte.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,9 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
+    # Spark refuses to split on the corrupt-record column of an unpersisted
+    # read, because the column only exists once all fields are parsed
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     bad = F.col(CORRUPT).isNotNull()
     accepted = raw.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields])
     quarantined = raw.filter(bad).select(

@@ -392,3 +392,55 @@ def export_scored_requests(spark: SparkSession, base: str, folder: str | None =
     scored = _prediction_rows(_holdout(spark, base, LOGISTIC, FEATURES).scored)
     target = folder or shared_dir(spark, "scored-requests")
     return write_predictions(scored, target, mode="overwrite")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL stating what some jobs return, over the tables registered as views
+# under their names; the tests compare the jobs with these statements.
+
+SPLIT_FRACTION_SQL = "('0x' || substr(md5('42:' || request_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0"
+
+HASH_SPLIT_REQUESTS_SQL = f"""
+SELECT request_id, u, u < 0.7 AS in_train
+FROM (SELECT request_id, {SPLIT_FRACTION_SQL} AS u FROM loan_requests WHERE decision IS NOT NULL)
+"""
+
+SPLIT_CLASS_BALANCE_SQL = f"""
+SELECT decision AS class_name,
+       sum(CASE WHEN {SPLIT_FRACTION_SQL} < 0.7 THEN 1 ELSE 0 END)::BIGINT AS train_rows,
+       sum(CASE WHEN {SPLIT_FRACTION_SQL} < 0.7 THEN 0 ELSE 1 END)::BIGINT AS test_rows,
+       sum(CASE WHEN {SPLIT_FRACTION_SQL} < 0.7 THEN 1 ELSE 0 END) / count(*) AS train_share
+FROM loan_requests WHERE decision IS NOT NULL GROUP BY decision
+"""
+
+ENCODE_STRING_TARGET_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, class_name) - 1 AS INT) AS class_id, class_name, n
+FROM (SELECT decision AS class_name, count(*)::BIGINT AS n FROM loan_requests WHERE decision IS NOT NULL GROUP BY decision)
+"""
+
+TARGET_CLASS_COUNTS_SQL = """
+SELECT decision, count(*)::BIGINT AS n, count(*) / (SELECT count(*) FROM loan_requests) AS share
+FROM loan_requests GROUP BY decision
+"""
+
+DATASET_OVERVIEW_SQL = """
+SELECT count(*)::BIGINT AS rows, 16::INT AS columns, 'parquet' AS file_type FROM loan_requests
+"""
+
+LATEST_REQUEST_ROWS_SQL = """
+SELECT * FROM loan_requests
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, decision ASC NULLS LAST) = 1
+"""
+
+INDEX_CATEGORIES_SQL = f"""
+WITH train AS (
+  SELECT coalesce(employment, 'Unknown') AS employment, coalesce(channel, 'Unknown') AS channel
+  FROM loan_requests WHERE decision IS NOT NULL AND {SPLIT_FRACTION_SQL} < 0.7
+), pairs AS (
+  SELECT 'employment' AS "column", employment AS category FROM train
+  UNION ALL SELECT 'channel', channel FROM train
+), counts AS (SELECT "column", category, count(*)::BIGINT AS n FROM pairs GROUP BY ALL)
+SELECT "column", category, n,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, category) - 1 AS INT) AS idx
+FROM counts
+"""

@@ -228,3 +228,59 @@ def metrics_by_branch(spark: SparkSession, base: str) -> DataFrame:
             (F.col("correct") / F.col("rows_tested")).alias("accuracy"),
         )
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL stating what some jobs return, over the tables registered as views
+# under their names; the tests compare the jobs with these statements.
+
+DISTINCT_SCORES_SQL = "(SELECT DISTINCT ON (run_id, request_id) * FROM holdout_scores)"
+
+ACCURACY_BY_RUN_SQL = f"""
+SELECT run_id, count(*)::BIGINT AS rows_tested,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END)::BIGINT AS correct,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM {DISTINCT_SCORES_SQL} GROUP BY run_id
+"""
+
+PREDICTION_DISTRIBUTION_BY_RUN_SQL = f"""
+SELECT run_id, prediction, count(*)::BIGINT AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
+FROM {DISTINCT_SCORES_SQL} GROUP BY run_id, prediction
+"""
+
+PER_CLASS_F1_BY_RUN_SQL = f"""
+WITH s AS {DISTINCT_SCORES_SQL},
+classes AS (SELECT run_id, label AS class FROM s UNION SELECT run_id, prediction FROM s),
+c AS (
+  SELECT k.run_id, k.class,
+         (SELECT count(*) FROM s WHERE s.run_id = k.run_id AND s.label = k.class)::BIGINT AS support,
+         (SELECT count(*) FROM s WHERE s.run_id = k.run_id AND s.prediction = k.class)::BIGINT AS predicted,
+         (SELECT count(*) FROM s WHERE s.run_id = k.run_id AND s.label = k.class AND s.prediction = k.class)::BIGINT AS tp
+  FROM classes k
+)
+SELECT run_id, class, support, predicted, tp,
+       CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+       CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall,
+       CASE WHEN support + predicted = 0 THEN 0.0 ELSE 2 * tp / (support + predicted) END AS f1
+FROM c
+"""
+
+PREDICTION_SAMPLE_BY_RUN_SQL = f"""
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY request_id) AS INT) AS position,
+       request_id, label, prediction, probability
+FROM {DISTINCT_SCORES_SQL}
+QUALIFY position <= 200
+"""
+
+METRICS_BY_BRANCH_SQL = f"""
+WITH branch AS (
+  SELECT request_id, branch_code FROM loan_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, branch_code) = 1
+)
+SELECT s.run_id, b.branch_code, count(*)::BIGINT AS rows_tested,
+       sum(CASE WHEN s.prediction = s.label THEN 1 ELSE 0 END)::BIGINT AS correct,
+       sum(CASE WHEN s.prediction = s.label THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM {DISTINCT_SCORES_SQL} s LEFT JOIN branch b USING (request_id)
+GROUP BY s.run_id, b.branch_code
+"""

@@ -164,3 +164,20 @@ def drop_missing_target(spark: SparkSession, base: str) -> DataFrame:
         F.lit("signal_vectors").alias("source"), F.col(KEY).alias("row_key"), F.col("label").cast("string").alias("target")
     )
     return req.unionByName(vec)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL stating what some jobs return, over the tables registered as views
+# under their names; the tests compare the jobs with these statements.
+
+VECTOR_ELEMENTS_SQL = """
+SELECT vec_id, CAST(i - 1 AS INT) AS position, features[i] AS value
+FROM signal_vectors, range(1, len(features) + 1) AS t(i)
+"""
+
+DROP_MISSING_TARGET_SQL = """
+SELECT 'loan_requests' AS source, request_id AS row_key, decision AS target FROM loan_requests WHERE decision IS NOT NULL
+UNION ALL
+SELECT 'signal_vectors', vec_id, CASE WHEN label = floor(label) THEN printf('%.1f', label) ELSE label::VARCHAR END
+FROM signal_vectors WHERE label IS NOT NULL AND NOT isnan(label)
+"""

@@ -113,11 +113,15 @@ def approx_cardinality(df: DataFrame, cols: list[str], rsd: float = 0.02, exact_
     return df.sparkSession.createDataFrame(rows, "column string, approx_distinct bigint")
 
 
-def latest_rows(df: DataFrame, key: str, time_col: str, tie_col: str | None = None) -> DataFrame:
+def latest_rows(df: DataFrame, key: str, time_col: str, tie_col: str | None = None, full_ties: bool = False) -> DataFrame:
     """One row per key: the latest ``time_col``; ties by ``tie_col`` text
-    ascending with nulls last. The per-key limit runs map-side first."""
+    ascending with nulls last. With ``full_ties`` any remaining tie is broken
+    by the other columns in table order (ascending, nulls last), so the
+    choice never depends on row order. The per-key limit runs map-side first."""
     order = [F.col(quote(time_col)).desc()]
     if tie_col:
         order.append(F.col(quote(tie_col)).asc_nulls_last())
+    if full_ties:
+        order += [F.col(quote(c)).asc_nulls_last() for c in df.columns if c not in (key, time_col, tie_col)]
     w = Window.partitionBy(F.col(quote(key))).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")

@@ -256,7 +256,7 @@ def approx_category_cardinality(spark: SparkSession, base: str) -> DataFrame:
 def latest_request_rows(spark: SparkSession, base: str) -> DataFrame:
     """One current row per request: latest received_at, ties by decision."""
     df = labelled_requests(spark, base)
-    return profile.latest_rows(df, KEY, "received_at", TARGET)
+    return profile.latest_rows(df, KEY, "received_at", TARGET, full_ties=True)
 
 
 # ------------------------------------------------------------------- models
@@ -429,7 +429,13 @@ SELECT count(*)::BIGINT AS rows, 16::INT AS columns, 'parquet' AS file_type FROM
 
 LATEST_REQUEST_ROWS_SQL = """
 SELECT * FROM loan_requests
-QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, decision ASC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY request_id
+  ORDER BY received_at DESC, decision ASC NULLS LAST, branch_code ASC NULLS LAST, channel ASC NULLS LAST,
+           submitted_at ASC NULLS LAST, applicant_age ASC NULLS LAST, annual_income ASC NULLS LAST,
+           loan_amount ASC NULLS LAST, term_months ASC NULLS LAST, credit_score ASC NULLS LAST,
+           employment ASC NULLS LAST, home_owner ASC NULLS LAST, dependents ASC NULLS LAST,
+           application_date ASC NULLS LAST, notes ASC NULLS LAST) = 1
 """
 
 INDEX_CATEGORIES_SQL = f"""

@@ -38,8 +38,18 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     It must be configured; a machine-local temporary folder would not be
     visible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
     base = base.rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """The session's checkpoint folder; ``fallback`` is set only when the
+    cluster configured none (local runs and tests)."""
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        spark.sparkContext.setCheckpointDir(fallback)
+        current = spark.sparkContext.getCheckpointDir()
+    return current

@@ -65,9 +65,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     shape_ok = F.forall("__p", lambda p: p["shape"] & p["idx"].isNotNull())
     idx_ok = F.forall("__p", lambda p: p["idx"] >= 1)
     val_ok = F.forall("__p", lambda p: p["val"].isNotNull())
-    n = F.size("__p")
-    increasing = F.when(n <= 1, F.lit(True)).otherwise(
-        F.forall(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), lambda i: F.element_at("__p", i)["idx"] > F.element_at("__p", i - 1)["idx"])
+    # one pass over the tokens: each index must exceed the one before it
+    increasing = F.aggregate(
+        "__p",
+        F.struct(F.lit(0).alias("prev"), F.lit(True).alias("ok")),
+        lambda acc, p: F.struct(p["idx"].alias("prev"), (acc["ok"] & (p["idx"] > acc["prev"])).alias("ok")),
+        lambda acc: acc["ok"],
     )
     reason = (
         F.when(F.col("__skip"), F.lit(None))

@@ -125,6 +125,19 @@ def fit_label_dictionary(df: DataFrame, target: str, limit: int | None = 10000)
     return LabelDictionary(labels=collect_dictionaries(d, [target], limit)[target])
 
 
+def fit_numeric_label_dictionary(df: DataFrame, target: str) -> LabelDictionary:
+    """Class dictionary of a numeric target: whole values in ascending order
+    become ids 0..n-1 (so -1/+1 become 0/1 and 0..n-1 stay as they are).
+    Names are Spark's text of the values as doubles (such as '3.0'); the
+    target column is matched through the same cast."""
+    c = F.col(target).cast("double")
+    frac = df.filter(c.isNotNull() & ((c != F.floor(c)) | F.isnan(c))).limit(1).count()
+    if frac:
+        raise ValueError(f"target {target!r} has fractional values; class labels must be whole numbers")
+    values = df.select(c.alias("v"), c.cast("string").alias("t")).distinct().orderBy("v").collect()
+    return LabelDictionary(labels=[r["t"] for r in values if r["v"] is not None])
+
+
 @dataclass
 class FeatureEncoder:
     """Fitted encoding of a feature spec: category lists per categorical

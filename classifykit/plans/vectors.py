@@ -7,13 +7,13 @@ left out of training and testing; the hash split keys on ``vec_id``.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classifykit.functions.columns import split_is_train
 from classifykit.operators import knn as K
-from classifykit.operators.models import decision_tree, logistic_regression
+from classifykit.operators.models import KNN, LOGISTIC, TREE
+from classifykit.plans.workflow import classify_vectors
 from classifykit.operators.split import random_split
 from classifykit.sources.tables import read_table
 
@@ -37,29 +37,15 @@ def _split(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return df.filter(flag), df.filter(~flag)
 
 
-def _as_vectors(df: DataFrame) -> DataFrame:
-    return df.select(KEY, "label", array_to_vector("features").alias("features"))
-
-
-def _fit_score(spark: SparkSession, base: str, clf) -> DataFrame:
-    train, test = _split(spark, base)
-    model = clf.fit(_as_vectors(train))
-    return model.transform(_as_vectors(test)).select(
-        KEY, "label", F.col("prediction").cast("double"), vector_to_array("probability", "float64").alias("probability")
-    )
-
-
 def classify_vectors_logistic(spark: SparkSession, base: str) -> DataFrame:
     """Multinomial logistic regression on the raw vectors; each test vector's
     label, prediction and class probabilities (ids 0..max training label)."""
-    clf = logistic_regression(max_iter=100, family="multinomial", label_col="label", features_col="features")
-    return _fit_score(spark, base, clf)
+    return classify_vectors(raw_vectors(spark, base), KEY, model=LOGISTIC, params={"family": "multinomial", "max_iter": 100})
 
 
 def classify_vectors_tree(spark: SparkSession, base: str) -> DataFrame:
     """Depth-5 Gini tree (32 bins, seed 42) on the raw vectors."""
-    clf = decision_tree(max_depth=5, seed=SEED, max_bins=32, label_col="label", features_col="features")
-    return _fit_score(spark, base, clf)
+    return classify_vectors(raw_vectors(spark, base), KEY, model=TREE, params={"max_depth": 5, "seed": SEED, "max_bins": 32})
 
 
 def knn_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, int]:
@@ -104,11 +90,7 @@ def _decode(classes: list[float], ids):
 def classify_vectors_knn(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Majority vote of the k nearest training vectors (ties to the smaller
     class) and vote shares over the training classes in ascending order."""
-    votes, classes, _ = _knn_votes(spark, base, k)
-    _, test = _split(spark, base)
-    return test.select(KEY, "label").join(votes.withColumnRenamed(K.QID, KEY), KEY).select(
-        KEY, "label", _decode(classes, F.col("prediction")).alias("prediction"), "probability"
-    )
+    return classify_vectors(raw_vectors(spark, base), KEY, model=KNN, params={"k": k})
 
 
 def knn_vote_shares(spark: SparkSession, base: str, k: int = 5) -> DataFrame:

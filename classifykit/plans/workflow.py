@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from classifykit.functions.columns import quote, split_is_train
-from classifykit.operators.encode import LABEL_COL, LabelDictionary, fit_label_dictionary
+from classifykit.operators.encode import LABEL_COL, LabelDictionary, fit_label_dictionary, fit_numeric_label_dictionary
 from classifykit.operators.knn_table import TableKnn, fit_table_knn, table_predict
 from classifykit.operators.models import KNN, TrainedModel, fit_classifier, score
 from classifykit.operators.prepare import FeatureSpec, apply_spec, drop_missing_target, learn_spec
@@ -56,8 +57,14 @@ def prepare_labelled(
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     spec = learn_spec(base, target, list(features), relative_error)
     cleaned = apply_spec(base, spec, keep=[key, target])
+    if isinstance(df.schema[target].dataType, NumericType):
+        # numeric class values are matched as the text of their double value
+        cleaned = cleaned.withColumn(target, F.col(quote(target)).cast("double").cast("string"))
     if classes is None:
-        classes = fit_label_dictionary(cleaned, target)
+        if isinstance(df.schema[target].dataType, NumericType):
+            classes = fit_numeric_label_dictionary(cleaned, target)
+        else:
+            classes = fit_label_dictionary(cleaned, target)
     labelled = cleaned.withColumn(LABEL_COL, classes.encode(F.col(quote(target))))
     return PreparedTable(rows=labelled, spec=spec, classes=classes, key=key)
 
@@ -112,3 +119,56 @@ def fit_on_all(
     prepared = prepare_labelled(df, key, target, features)
     trained = fit_classifier(prepared.rows, prepared.spec, prepared.classes, model, params)
     return prepared, trained
+
+
+def classify_vectors(
+    df: DataFrame,
+    key: str,
+    label: str = "label",
+    features: str = "features",
+    model: str = "logistic_regression",
+    params: dict | None = None,
+    ratio: float = 0.7,
+    seed: int = 42,
+) -> DataFrame:
+    """Holdout run on existing label and feature-array columns, without
+    cleaning or encoding (the LIBSVM path). Rows with a null label or a NaN
+    element are left out. Class values are used as they are; k-NN votes are
+    over the training classes in ascending order.
+
+    Returns key, label, prediction and probability for every test row.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from classifykit.operators import knn as K
+    from classifykit.operators.models import make_classifier
+
+    usable = df.filter(
+        F.col(quote(label)).isNotNull() & ~F.isnan(F.col(quote(label))) & ~F.exists(F.col(quote(features)), lambda x: F.isnan(x))
+    )
+    flag = split_is_train(key, ratio, seed)
+    train, test = usable.filter(flag), usable.filter(~flag)
+    p = dict(params or {})
+    if model == KNN:
+        k = int(p.get("k", 5))
+        first = train.select(quote(features)).first()
+        dims = len(first[0]) if first is not None else 0
+        classes = [r[0] for r in train.select(F.col(quote(label)).cast("double")).distinct().orderBy(1).collect()]
+        ids = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(c)), F.lit(float(i)))])
+        tr = train.select(F.col(quote(key)).alias(K.TID), F.element_at(ids, F.col(quote(label)).cast("double")).alias(K.LABEL), F.col(quote(features)).alias(K.X))
+        te = test.select(F.col(quote(key)).alias(K.QID), F.col(quote(features)).alias(K.X))
+        votes = K.vote(K.neighbors(te, K.build_index(tr, k, dims), k), k, len(classes))
+        decode = F.array(*[F.lit(float(c)) for c in classes])
+        return test.select(quote(key), quote(label)).join(votes.withColumnRenamed(K.QID, key), key).select(
+            quote(key), F.col(quote(label)).cast("double").alias("label"),
+            F.element_at(decode, F.col("prediction").cast("int") + 1).alias("prediction"), "probability"
+        )
+    clf = make_classifier(model, p, label_col="__ck_y", features_col="__ck_x")
+
+    def as_vectors(d: DataFrame) -> DataFrame:
+        return d.select(quote(key), F.col(quote(label)).cast("double").alias("__ck_y"), array_to_vector(F.col(quote(features))).alias("__ck_x"))
+
+    fitted = clf.fit(as_vectors(train))
+    return fitted.transform(as_vectors(test)).select(
+        quote(key), F.col("__ck_y").alias("label"), F.col("prediction").cast("double"), vector_to_array("probability", "float64").alias("probability")
+    )

@@ -34,3 +34,24 @@ def test_random_split_is_complete_and_disjoint(spark):
     assert t + s == 3000
     assert train.join(test, "id").count() == 0
     assert abs(t / 3000 - 0.7) < 4 * (0.21 / 3000) ** 0.5
+
+
+def test_numeric_target_classes_ascending(spark):
+    from classifykit.plans.workflow import classify_table
+
+    rows = [(i, float(-1 if i % 3 else 1), float(i % 7), "a" if i % 2 else "b") for i in range(120)]
+    df = spark.createDataFrame(rows, "k bigint, y double, x double, c string")
+    run = classify_table(df, "k", "y", ["x", "c"], model="logistic_regression")
+    assert run.prepared.classes.labels == ["-1.0", "1.0"]
+    out = run.scored.collect()
+    assert {r["actual"] for r in out} <= {"-1.0", "1.0"} and all(len(r["probability"]) == 2 for r in out)
+
+
+def test_read_dataset_dispatch(spark, tmp_path):
+    from classifykit.sources.dataset import format_of, read_dataset
+
+    assert [format_of(p) for p in ["a.CSV", "b.data", "c.xls", "d.svm"]] == ["csv", "libsvm", "excel", None]
+    p = tmp_path / "t.txt"
+    p.write_text("1 1:0.5\n0 2:1.5\n")
+    df = read_dataset(spark, str(p), num_features=2)
+    assert df.count() == 2

@@ -63,3 +63,16 @@ def test_no_features_is_an_error(spark):
     df = spark.createDataFrame([("a",)], "y string")
     with pytest.raises(ValueError):
         select_features(df, "y", [])
+
+
+def test_exact_median_narrows_large_columns(spark):
+    import random
+
+    rnd = random.Random(2)
+    # a heavy repeated value plus noise, so bands contain ties
+    vals = [float(rnd.randint(0, 1000)) for _ in range(5000)] + [500.0] * 1500 + [None] * 30
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = exact_lower_medians(df, ["x"], band_limit=100).first()
+    present = sorted(v for v in vals if v is not None)
+    assert got["n"] == len(present)
+    assert got["fill"] == present[math.ceil(0.5 * len(present)) - 1]

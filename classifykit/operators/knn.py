@@ -18,6 +18,11 @@ The search never pairs every query with every training row:
    least k training rows, measures a capped sample of that cell and keeps
    the k-th smallest distance ``r`` as an upper bound of its true k-th
    neighbour distance.
+   Queries whose categories are all known try rows with identical
+   categories first; when the bound is below sqrt(2), rows with another
+   known category are provably farther, so the band join below also keys
+   on the categories and a hot numeric point shared by many categories is
+   never compared across them.
 4. Band join: every true neighbour lies within ``r`` on each pivot, so the
    query visits only the cells (at most three per pivot) of the first level
    whose cells are at least ``r`` wide, computes exact distances there and
@@ -79,6 +84,8 @@ class KnnIndex:
     widths: list[float]
     levels: int
     size: int
+    sample_cat: DataFrame | None = None
+    counts_cat: DataFrame | None = None
 
 
 def _cell(x: Column, pivots: list[int], widths: list[float], level: Column | int, top_level: int) -> Column:
@@ -140,11 +147,26 @@ def build_index(
     exploded = pts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top)))).withColumn(
         "cell", _cell(F.col(X), pivots, widths, F.col("level"), top)
     )
-    counts = exploded.groupBy("level", "cell").agg(F.count(F.lit(1)).alias("cnt"))
-    w_s = Window.partitionBy("level", "cell").orderBy(F.xxhash64(TID, LABEL), TID)
-    sample = exploded.withColumn("__s", F.row_number().over(w_s)).filter(F.col("__s") <= max(sample_cap, k)).drop("__s")
+    def keyed(keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        counts = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
+        w_s = Window.partitionBy(*keys).orderBy(F.xxhash64(TID, LABEL), TID)
+        sample = exploded.withColumn("__s", F.row_number().over(w_s)).filter(F.col("__s") <= max(sample_cap, k)).drop("__s")
+        return counts, sample
+
+    counts, sample = keyed(["level", "cell"])
+    counts_cat, sample_cat = keyed(["level", "cell", CATS]) if cats else (None, None)
     return KnnIndex(
-        rows=exploded, sample=sample, counts=counts, dims=dims, cats=cats, pivots=pivots, widths=widths, levels=levels, size=n
+        rows=exploded,
+        sample=sample,
+        counts=counts,
+        dims=dims,
+        cats=cats,
+        pivots=pivots,
+        widths=widths,
+        levels=levels,
+        size=n,
+        sample_cat=sample_cat,
+        counts_cat=counts_cat,
     )
 
 
@@ -169,19 +191,30 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
     q = query.select(
         F.col(QID), F.col(X).alias("q_x"), (F.col(CATS) if index.cats else F.array().cast("array<int>")).alias("q_cats")
     )
-    # 1. bound: finest level whose cell around the query holds at least k rows
-    q_levels = q.select(QID, "q_x", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level")).withColumn(
-        "cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top)
-    )
-    chosen = (
-        q_levels.join(index.counts.filter(F.col("cnt") >= k), ["level", "cell"])
-        .groupBy(QID)
-        .agg(F.min("level").alias("level"))
-    )
-    q_bound = q.join(chosen, QID).withColumn("cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top))
-    cand = q_bound.join(index.sample, ["level", "cell"]).select(QID, _dist(index).alias("d"))
-    w_b = Window.partitionBy(QID).orderBy("d")
-    radius = cand.withColumn("__r", F.row_number().over(w_b)).filter(F.col("__r") <= k).groupBy(QID).agg(F.max("d").alias("r"))
+    # 1. bound: finest level whose cell around the query holds at least k
+    # rows; queries whose categories are all known first try rows with the
+    # very same categories, which gives the tightest bound
+    def bound(qsel: DataFrame, counts: DataFrame, sample: DataFrame, keys: list[str]) -> DataFrame:
+        q_levels = qsel.select(QID, "q_x", "q_cats", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level")).withColumn(
+            "cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top)
+        )
+        if CATS in keys:
+            q_levels = q_levels.withColumn(CATS, F.col("q_cats"))
+        chosen = q_levels.join(counts.filter(F.col("cnt") >= k), keys).groupBy(QID).agg(F.min("level").alias("level"))
+        q_bound = qsel.join(chosen, QID).withColumn("cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top))
+        if CATS in keys:
+            q_bound = q_bound.withColumn(CATS, F.col("q_cats"))
+        cand = q_bound.join(sample, keys).select(QID, _dist(index).alias("d"))
+        w_b = Window.partitionBy(QID).orderBy("d")
+        return cand.withColumn("__r", F.row_number().over(w_b)).filter(F.col("__r") <= k).groupBy(QID).agg(F.max("d").alias("r"))
+
+    seen = F.forall("q_cats", lambda c: c >= 0) if index.cats else F.lit(False)
+    if index.cats:
+        r_cat = bound(q.filter(seen), index.counts_cat, index.sample_cat, ["level", "cell", CATS])
+        rest = q.join(r_cat.select(QID), QID, "left_anti")
+        radius = r_cat.unionByName(bound(rest, index.counts, index.sample, ["level", "cell"]))
+    else:
+        radius = bound(q, index.counts, index.sample, ["level", "cell"])
 
     # 2. band join over the cells the radius box touches
     qr = q.join(radius, QID)
@@ -208,7 +241,15 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
     else:
         cells = F.array(F.array(F.lit(0).cast("bigint")))
     q_cells = qr.select(QID, "q_x", "q_cats", "r", "level", F.explode(cells).alias("cell"))
-    pairs = q_cells.join(index.rows, ["level", "cell"]).select(QID, TID, LABEL, "r", _dist(index).alias("distance"))
+    # a row whose known category differs adds at least 2 to the squared
+    # distance, so below that bound only rows with the same categories count
+    # and the join key can include them
+    same_cats = seen & (margin * margin < F.lit(2.0))
+    plain = q_cells.filter(~same_cats).join(index.rows, ["level", "cell"])
+    pairs = plain.select(QID, TID, LABEL, "r", _dist(index).alias("distance"))
+    if index.cats:
+        matched = q_cells.filter(same_cats).withColumn(CATS, F.col("q_cats")).join(index.rows, ["level", "cell", CATS])
+        pairs = pairs.unionByName(matched.select(QID, TID, LABEL, "r", _dist(index).alias("distance")))
     pairs = pairs.filter(F.col("distance") <= F.col("r"))
     w = Window.partitionBy(QID).orderBy("distance", TID, LABEL)
     return (

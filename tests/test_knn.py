@@ -76,3 +76,14 @@ def test_same_neighbours_after_repartitioning(spark):
     b = K.neighbors(qdf.repartition(7), K.build_index(tdf.repartition(5), 4, 2), 4).orderBy("qid", "rank").collect()
     assert [(r.qid, r.tid) for r in a] == [(r.qid, r.tid) for r in b]
     assert F is not None
+
+
+def test_hot_point_across_categories(spark):
+    rnd = random.Random(8)
+    # one numeric point shared by many rows that differ only in category
+    train = [(i, float(i % 3), [1.0, 1.0], [i % 40, i % 3]) for i in range(600)]
+    train += [(1000 + i, float(i % 3), [rnd.uniform(0, 50), rnd.uniform(0, 50)], [rnd.randint(0, 39), rnd.randint(0, 2)]) for i in range(300)]
+    queries = [(j, [1.0, 1.0], [j % 40, j % 3]) for j in range(60)]
+    queries += [(100 + j, [rnd.uniform(0, 50), rnd.uniform(0, 50)], [rnd.randint(-1, 39), rnd.randint(0, 2)]) for j in range(40)]
+    for k in (3, 20):
+        assert run(spark, train, queries, k, 2, 2) == brute(train, queries, k, cats=True)

@@ -450,3 +450,54 @@ SELECT "column", category, n,
        CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, category) - 1 AS INT) AS idx
 FROM counts
 """
+
+FILL_CATEGORICAL_FEATURES_SQL = """
+SELECT request_id, coalesce(branch_code, 'Unknown') AS branch_code, coalesce(channel, 'Unknown') AS channel,
+       coalesce(employment, 'Unknown') AS employment, coalesce(home_owner::VARCHAR, 'Unknown') AS home_owner,
+       coalesce(application_date::VARCHAR, 'Unknown') AS application_date
+FROM loan_requests
+"""
+
+CAST_NUMERIC_FEATURES_SQL = """
+SELECT request_id, applicant_age::DOUBLE AS applicant_age, annual_income::DOUBLE AS annual_income,
+       loan_amount::DOUBLE AS loan_amount, term_months::DOUBLE AS term_months,
+       credit_score::DOUBLE AS credit_score, dependents::DOUBLE AS dependents
+FROM loan_requests
+"""
+
+SELECT_DEFAULT_FEATURES_SQL = """
+SELECT decision, request_id, branch_code, channel, submitted_at, received_at, applicant_age, annual_income, loan_amount
+FROM loan_requests
+"""
+
+_LABELLED_TEXT_PAIRS_SQL = """
+WITH r AS (SELECT * FROM loan_requests WHERE decision IS NOT NULL),
+pairs AS (
+  SELECT 'branch_code' AS "column", coalesce(branch_code, 'Unknown') AS value FROM r
+  UNION SELECT 'channel', coalesce(channel, 'Unknown') FROM r
+  UNION SELECT 'employment', coalesce(employment, 'Unknown') FROM r
+  UNION SELECT 'home_owner', coalesce(home_owner::VARCHAR, 'Unknown') FROM r
+  UNION SELECT 'application_date', coalesce(application_date::VARCHAR, 'Unknown') FROM r
+  {more}
+)
+"""
+
+CATEGORY_VALUES_SQL = _LABELLED_TEXT_PAIRS_SQL.format(more="") + """
+SELECT "column", CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS INT) AS position, value
+FROM pairs QUALIFY position < 200
+"""
+
+CATEGORY_CARDINALITY_SQL = _LABELLED_TEXT_PAIRS_SQL.format(
+    more="""UNION SELECT 'submitted_at', coalesce(submitted_at::VARCHAR, 'Unknown') FROM r
+  UNION SELECT 'received_at', coalesce(received_at::VARCHAR, 'Unknown') FROM r
+  UNION SELECT 'notes', coalesce(notes, 'Unknown') FROM r"""
+) + """
+SELECT "column", count(*)::BIGINT AS distinct_values, count(*) > 1000 AS over_limit FROM pairs GROUP BY "column"
+"""
+
+NUMERIC_FILL_VALUES_EXACT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", coalesce(quantile_disc(v, 0.5), 0.0) AS fill, count(v)::BIGINT AS n
+FROM (SELECT {c}::DOUBLE AS v FROM loan_requests
+      WHERE decision IS NOT NULL AND {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))"""
+    for c in ALL_NUMERIC
+)

@@ -100,7 +100,8 @@ def confusion_matrix_wide(spark: SparkSession, base: str, max_classes: int = 3)
     counts = M.confusion_counts(scores(spark, base), [RUN])
     settings = run_settings(spark, base).select(RUN, "label_names", F.size("label_names").alias("m"))
     ids = settings.select(RUN, "label_names", "m", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("actual"))
-    wide = counts.groupBy(RUN, F.col("actual").cast("int").alias("actual")).pivot(
+    whole = counts.filter(F.col("actual") == F.floor(F.col("actual")))
+    wide = whole.groupBy(RUN, F.col("actual").cast("int").alias("actual")).pivot(
         "predicted", [float(i) for i in range(max_classes)]
     ).agg(F.sum("n"))
     joined = ids.join(wide, [RUN, "actual"], "left")
@@ -284,3 +285,62 @@ SELECT s.run_id, b.branch_code, count(*)::BIGINT AS rows_tested,
 FROM {DISTINCT_SCORES_SQL} s LEFT JOIN branch b USING (request_id)
 GROUP BY s.run_id, b.branch_code
 """
+
+CONFUSION_MATRIX_BY_RUN_SQL = f"""
+WITH s AS {DISTINCT_SCORES_SQL},
+c AS (SELECT run_id, label AS actual, prediction AS predicted, count(*) AS n FROM s GROUP BY ALL),
+k AS (SELECT run_id, label AS cls FROM s UNION SELECT run_id, prediction FROM s),
+g AS (SELECT a.run_id, a.cls AS actual, p.cls AS predicted FROM k a JOIN k p USING (run_id))
+SELECT g.run_id, g.actual, g.predicted,
+       CASE WHEN g.actual = floor(g.actual) AND g.actual >= 0 AND g.actual < len(r.label_names)
+            THEN r.label_names[trunc(g.actual)::INT + 1] END AS actual_name,
+       CASE WHEN g.predicted = floor(g.predicted) AND g.predicted >= 0 AND g.predicted < len(r.label_names)
+            THEN r.label_names[trunc(g.predicted)::INT + 1] END AS predicted_name,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM g LEFT JOIN run_settings r USING (run_id) LEFT JOIN c USING (run_id, actual, predicted)
+"""
+
+CONFUSION_MATRIX_WIDE_SQL = f"""
+WITH s AS {DISTINCT_SCORES_SQL},
+c AS (SELECT run_id, label, prediction, count(*) AS n FROM s GROUP BY ALL),
+ids AS (SELECT run_id, label_names, len(label_names) AS m, unnest(range(len(label_names))) AS actual FROM run_settings)
+SELECT ids.run_id, CAST(ids.actual AS INT) AS actual, ids.label_names[ids.actual + 1] AS actual_name,
+       (SELECT coalesce(sum(n), 0) FROM c WHERE c.run_id = ids.run_id AND c.label = ids.actual AND c.prediction = 0)::BIGINT AS pred_0,
+       (SELECT coalesce(sum(n), 0) FROM c WHERE c.run_id = ids.run_id AND c.label = ids.actual AND c.prediction = 1)::BIGINT AS pred_1,
+       CASE WHEN ids.m > 2 THEN (SELECT coalesce(sum(n), 0) FROM c WHERE c.run_id = ids.run_id AND c.label = ids.actual AND c.prediction = 2) END::BIGINT AS pred_2
+FROM ids
+"""
+
+VALIDATE_HOLDOUT_SCORES_SQL = """
+WITH j AS (
+  SELECT h.*, len(r.label_names) AS m, r.run_id IS NOT NULL AS known
+  FROM holdout_scores h LEFT JOIN (SELECT run_id, label_names FROM run_settings) r USING (run_id)
+), f AS (
+  SELECT run_id, request_id,
+         coalesce(NOT (label = floor(label) AND label >= 0 AND label < m), false)
+           OR coalesce(NOT (prediction = floor(prediction) AND prediction >= 0 AND prediction < m), false) AS bad_class,
+         coalesce(len(probability) <> m, false) AS bad_length,
+         abs(list_reduce(list_prepend(0.0, probability), lambda a, b: a + b) - 1) > 0.001 AS bad_sum,
+         coalesce(len(probability) = m, false) AND coalesce(
+           CASE WHEN trunc(prediction) >= 0 AND trunc(prediction) < len(probability)
+                THEN probability[trunc(prediction)::INT + 1] END < list_max(probability), true) AS not_argmax,
+         NOT known AS unknown_run
+  FROM j
+)
+SELECT run_id, count(*)::BIGINT AS rows, (count(*) - count(DISTINCT request_id))::BIGINT AS duplicates,
+       sum(bad_class::INT)::BIGINT AS bad_class, sum(bad_length::INT)::BIGINT AS bad_length,
+       sum(bad_sum::INT)::BIGINT AS bad_sum, sum(not_argmax::INT)::BIGINT AS not_argmax,
+       sum(unknown_run::INT)::BIGINT AS unknown_run
+FROM f GROUP BY run_id
+"""
+
+PREDICTION_TABLE_SQL = """
+SELECT h.run_id, h.request_id,
+       CASE WHEN h.label = floor(h.label) AND h.label >= 0 AND h.label < len(r.label_names)
+            THEN r.label_names[trunc(h.label)::INT + 1] END AS actual,
+       CASE WHEN h.prediction = floor(h.prediction) AND h.prediction >= 0 AND h.prediction < len(r.label_names)
+            THEN r.label_names[trunc(h.prediction)::INT + 1] END AS predicted,
+       h.probability,
+       CASE WHEN len(h.probability) >= 2 THEN h.probability[2] END AS p_class_1
+FROM holdout_scores h LEFT JOIN (SELECT run_id, label_names FROM run_settings) r USING (run_id)
+"""

@@ -165,3 +165,15 @@ def libsvm_round_trip_vectors(spark: SparkSession, base: str, width: int = 24, b
         F.col("file_name").alias("bucket"), "line_no", "label", L.sparse_to_dense(F.col("indices"), F.col("values"), width).alias("features")
     )
     return keys.join(back, ["bucket", "line_no"]).select(KEY, "label", "features")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+DETECT_UPLOAD_FORMAT_SQL = """
+WITH p AS (SELECT file_name AS path FROM svm_lines UNION SELECT workbook FROM sheet_cells),
+e AS (SELECT path, lower(regexp_extract(path, '\\.([^./]*)$', 1)) AS extension FROM p)
+SELECT path, extension,
+       CASE extension WHEN 'csv' THEN 'csv' WHEN 'xlsx' THEN 'excel' WHEN 'xls' THEN 'excel'
+                      WHEN 'txt' THEN 'libsvm' WHEN 'data' THEN 'libsvm' WHEN 'libsvm' THEN 'libsvm' END AS format
+FROM e
+"""

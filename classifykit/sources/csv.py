@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# A quoted empty field ("") would otherwise read back as null, because it
+# equals the null marker (an unquoted empty field); it is read as this marker
+# and turned back into empty text.
+EMPTY_MARK = "\u0000"
 
 _COMMON = {
     "header": "true",
@@ -29,10 +33,21 @@ _COMMON = {
 }
 
 
-def csv_reader(spark: SparkSession, **options):
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Empty text for fields that were written as a quoted empty string."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != CORRUPT]
+    return df.withColumns({c: F.when(F.col(f"`{c}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")) for c in text})
+
+
+def read_options(**options) -> dict:
     opts = dict(_COMMON)
+    opts["emptyValue"] = EMPTY_MARK
     opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.options(**opts)
+    return opts
+
+
+def csv_reader(spark: SparkSession, **options):
+    return spark.read.options(**read_options(**options))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -40,8 +55,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     is given (inference costs an extra pass over the files)."""
     reader = csv_reader(spark)
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+        return restore_empty(reader.schema(schema).csv(path))
+    return restore_empty(reader.option("inferSchema", "true").csv(path))
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +76,7 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
     # read, because the column only exists once all fields are parsed
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     bad = F.col(CORRUPT).isNotNull()
-    accepted = raw.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    accepted = restore_empty(raw.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields]))
     quarantined = raw.filter(bad).select(
         F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"), F.lit("field does not parse to its declared type").alias("reason")
     )

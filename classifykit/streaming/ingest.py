@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from classifykit.sources import libsvm as L
-from classifykit.sources.csv import CORRUPT, _COMMON
+from classifykit.sources.csv import CORRUPT, read_options, restore_empty
 
 
 def _per_batch(table: str, quarantine: str, split):
@@ -33,7 +33,7 @@ def start_csv_ingest(
     """Append CSV request files landing in ``folder`` to ``table``."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     src = (
-        spark.readStream.options(**_COMMON)
+        spark.readStream.options(**read_options())
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -44,7 +44,7 @@ def start_csv_ingest(
 
     def split(batch: DataFrame):
         bad = F.col(CORRUPT).isNotNull()
-        good = batch.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields])
+        good = restore_empty(batch.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields]))
         q = batch.filter(bad).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"), F.lit("field does not parse to its declared type").alias("reason"))
         return good, q
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,9 @@ def svm_lines(spark: SparkSession, base: str) -> DataFrame:
 def parse_libsvm_lines(spark: SparkSession, base: str) -> DataFrame:
     """Accepted LIBSVM lines as labelled sparse rows (0-based indices);
     rejected lines go to a quarantine table with file, line and reason."""
-    accepted, quarantined = L.parse_lines(svm_lines(spark, base))
+    # parse once: the quarantine write and the accepted rows share the result
+    classified = L.classify_lines(svm_lines(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, quarantined = L.split_classified(classified)
     quarantined.write.mode("overwrite").parquet(shared_dir(spark, "libsvm-quarantine"))
     return accepted
 

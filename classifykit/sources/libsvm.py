@@ -47,49 +47,50 @@ def _number(text: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` (skipped, rejected or accepted), ``reason``, and for
-    accepted lines ``label``, ``indices`` (0-based) and ``values``."""
+    accepted lines ``label``, ``indices`` (0-based) and ``values``.
+
+    The token shape is checked with one regular expression per line; index
+    and value arrays are then built once and checked with single passes.
+    """
     trimmed = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
-    skip = (trimmed == "") | trimmed.startswith("#")
     tokens = F.split(trimmed, r"[ \t]+")
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    parsed = F.transform(
-        pairs,
-        lambda t: F.struct(
-            t.rlike(r"^[0-9]+:[^:]+$").alias("shape"),
-            F.substring_index(t, ":", 1).try_cast("int").alias("idx"),
-            _number(F.substring_index(t, ":", -1)).alias("val"),
-        ),
+    staged = lines.select(
+        *lines.columns,
+        ((trimmed == "") | trimmed.startswith("#")).alias("__skip"),
+        trimmed.rlike(r"^\S+([ \t]+[0-9]+:[^\s:]+)*$").alias("__shape"),
+        _number(F.element_at(tokens, 1)).alias("__label"),
+        F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("int")).alias("__idx"),
+        F.transform(pairs, lambda t: _number(F.substring_index(t, ":", -1))).alias("__val"),
     )
-    out = lines.withColumn("__tok", tokens).withColumn("__p", parsed).withColumn("__skip", skip)
-    label = _number(F.element_at(F.col("__tok"), 1))
-    shape_ok = F.forall("__p", lambda p: p["shape"] & p["idx"].isNotNull())
-    idx_ok = F.forall("__p", lambda p: p["idx"] >= 1)
-    val_ok = F.forall("__p", lambda p: p["val"].isNotNull())
-    # one pass over the tokens: each index must exceed the one before it
+    idx_ok = F.coalesce(F.array_min("__idx"), F.lit(1)) >= 1
+    idx_whole = ~F.exists("__idx", lambda i: i.isNull())
+    val_ok = ~F.exists("__val", lambda v: v.isNull())
     increasing = F.aggregate(
-        "__p",
+        "__idx",
         F.struct(F.lit(0).alias("prev"), F.lit(True).alias("ok")),
-        lambda acc, p: F.struct(p["idx"].alias("prev"), (acc["ok"] & (p["idx"] > acc["prev"])).alias("ok")),
+        lambda acc, i: F.struct(i.alias("prev"), (acc["ok"] & (i > acc["prev"])).alias("ok")),
         lambda acc: acc["ok"],
     )
     reason = (
         F.when(F.col("__skip"), F.lit(None))
-        .when(label.isNull(), F.lit("label is not a number"))
-        .when(~shape_ok, F.lit("token is not index:value"))
+        .when(F.col("__label").isNull(), F.lit("label is not a number"))
+        .when(~F.col("__shape") | ~idx_whole, F.lit("token is not index:value"))
         .when(~idx_ok, F.lit("index below 1"))
         .when(~val_ok, F.lit("value is not a number"))
         .when(~increasing, F.lit("indices not strictly increasing"))
     )
-    out = out.withColumn("reason", reason)
+    out = staged.withColumn("reason", reason)
     outcome = F.when(F.col("__skip"), "skipped").when(F.col("reason").isNotNull(), "rejected").otherwise("accepted")
-    acc = outcome == "accepted"
+    out = out.withColumn("outcome", outcome)
+    acc = F.col("outcome") == "accepted"
     return out.select(
         *lines.columns,
-        outcome.alias("outcome"),
+        "outcome",
         "reason",
-        F.when(acc, label).alias("label"),
-        F.when(acc, F.transform("__p", lambda p: (p["idx"] - 1).cast("int"))).alias("indices"),
-        F.when(acc, F.transform("__p", lambda p: p["val"])).alias("values"),
+        F.when(acc, F.col("__label")).alias("label"),
+        F.when(acc, F.transform("__idx", lambda i: i - 1)).alias("indices"),
+        F.when(acc, F.col("__val")).alias("values"),
     )
 
 
@@ -99,7 +100,11 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Accepted: file_name, line_no, label, indices, values. Quarantined:
     file_name, line_no, line, reason.
     """
-    c = classify_lines(lines)
+    return split_classified(classify_lines(lines))
+
+
+def split_classified(c: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined rows) of already classified lines."""
     accepted = c.filter(F.col("outcome") == "accepted").select(
         "file_name", F.col("line_no").cast("int"), "label", "indices", "values"
     )

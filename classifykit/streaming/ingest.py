@@ -51,6 +51,18 @@ def start_csv_ingest(
     return src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(table, quarantine, split)).start()
 
 
+def _strip_scheme(path: str) -> str:
+    """A local path without its 'file:' scheme (other schemes are kept)."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            return path[len(prefix):]
+    return path
+
+
+def _local_path(path: F.Column) -> F.Column:
+    return F.regexp_replace(path, r"^file:(//)?", "")
+
+
 def _escape(text: str) -> str:
     out = []
     for ch in text:
@@ -72,7 +84,7 @@ def start_libsvm_ingest(
     )
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     lines = files.select(
-        F.regexp_replace(F.regexp_replace("path", r"^file:(//)?", ""), "^" + _escape(folder.rstrip("/").split("://", 1)[-1]) + "/", "").alias("file_name"),
+        F.regexp_replace(_local_path(F.col("path")), "^" + _escape(_strip_scheme(folder).rstrip("/")) + "/", "").alias("file_name"),
         F.posexplode(F.split(body, "\n")).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(table, quarantine, L.parse_lines)).start()

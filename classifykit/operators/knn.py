@@ -18,8 +18,9 @@ The search never pairs every query with every training row:
    least k training rows, measures a capped sample of that cell and keeps
    the k-th smallest distance ``r`` as an upper bound of its true k-th
    neighbour distance.
-   Queries whose categories are all known try rows with identical
-   categories first; when the bound is below sqrt(2), rows with another
+   Queries whose categories are all known also take a bound from rows with
+   identical categories and keep the tighter one; when the bound is below
+   sqrt(2), rows with another
    known category are provably farther, so the band join below also keys
    on the categories and a hot numeric point shared by many categories is
    never compared across them.
@@ -37,7 +38,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,7 +113,10 @@ def build_index(
     # collapse identical points: only the k smallest (id, label) of each can be neighbours
     w_dup = Window.partitionBy(X, CATS).orderBy(TID, LABEL)
     pts = pts.withColumn("__r", F.row_number().over(w_dup)).filter(F.col("__r") <= k).drop("__r")
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    # a checkpoint in the cluster's checkpoint folder: later phases reuse the
+    # points without recomputing (or re-planning) their lineage, and survive
+    # the loss of an executor
+    pts = pts.checkpoint()
 
     # pivot statistics: robust spreads (1%..99% quantiles) so a few extreme
     # values cannot stretch the grid; one sketch pass over all dimensions
@@ -148,10 +151,10 @@ def build_index(
         "cell", _cell(F.col(X), pivots, widths, F.col("level"), top)
     )
     def keyed(keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        counts = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
+        counts = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
         w_s = Window.partitionBy(*keys).orderBy(F.xxhash64(TID, LABEL), TID)
         sample = exploded.withColumn("__s", F.row_number().over(w_s)).filter(F.col("__s") <= max(sample_cap, k)).drop("__s")
-        return counts, sample
+        return counts, sample.checkpoint()
 
     counts, sample = keyed(["level", "cell"])
     counts_cat, sample_cat = keyed(["level", "cell", CATS]) if cats else (None, None)
@@ -190,7 +193,7 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
     top = index.levels - 1
     q = query.select(
         F.col(QID), F.col(X).alias("q_x"), (F.col(CATS) if index.cats else F.array().cast("array<int>")).alias("q_cats")
-    )
+    ).checkpoint()
     # 1. bound: finest level whose cell around the query holds at least k
     # rows; queries whose categories are all known first try rows with the
     # very same categories, which gives the tightest bound
@@ -209,15 +212,14 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
         return cand.withColumn("__r", F.row_number().over(w_b)).filter(F.col("__r") <= k).groupBy(QID).agg(F.max("d").alias("r"))
 
     seen = F.forall("q_cats", lambda c: c >= 0) if index.cats else F.lit(False)
+    radius = bound(q, index.counts, index.sample, ["level", "cell"])
     if index.cats:
+        # both are upper bounds of the k-th distance; keep the tighter one
         r_cat = bound(q.filter(seen), index.counts_cat, index.sample_cat, ["level", "cell", CATS])
-        rest = q.join(r_cat.select(QID), QID, "left_anti")
-        radius = r_cat.unionByName(bound(rest, index.counts, index.sample, ["level", "cell"]))
-    else:
-        radius = bound(q, index.counts, index.sample, ["level", "cell"])
+        radius = radius.unionByName(r_cat).groupBy(QID).agg(F.min("r").alias("r"))
 
     # 2. band join over the cells the radius box touches
-    qr = q.join(radius, QID)
+    qr = q.join(radius, QID).checkpoint()
     margin = F.col("r") * F.lit(1.0 + 1e-9) + F.lit(1e-12)
     level_ok = F.lit(top)
     # first level whose side is at least r: the box then spans at most three

@@ -366,7 +366,8 @@ def compare_models_same_split(spark: SparkSession, base: str) -> DataFrame:
     knn = fit_table_knn(train, prepared.spec, KEY, TARGET, 5)
     kp = table_predict(knn, test, keep=keep).withColumn("prediction", prepared.classes.encode(F.col("predicted")).cast("double"))
     outs.append(kp.select(F.lit(KNN).alias("model"), LABEL_COL, "prediction"))
-    scored = outs[0].unionByName(outs[1]).unionByName(outs[2])
+    # the metrics read the scored rows several times; materialise them once
+    scored = outs[0].unionByName(outs[1]).unionByName(outs[2]).checkpoint()
     return evaluate(scored, ["model"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
 
 
@@ -381,7 +382,7 @@ def seed_stability_logistic(spark: SparkSession, base: str, seeds: tuple[int, ..
     scored = outs[0]
     for o in outs[1:]:
         scored = scored.unionByName(o)
-    ev = evaluate(scored, ["seed"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
+    ev = evaluate(scored.checkpoint(), ["seed"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
     return ev.select(F.col("seed").cast("int"), "rows_tested", "accuracy", "f1")
 
 

@@ -157,7 +157,7 @@ def libsvm_round_trip_vectors(spark: SparkSession, base: str, width: int = 24, b
         .write.partitionBy("bucket")
         .text(folder)
     )
-    lines = spark.read.option("wholetext", "true").text(folder).select(
+    lines = spark.read.text(folder, wholetext=True).select(
         F.col("bucket").cast("int"), F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line")
     )
     parsed = L.classify_lines(lines.select(F.col("bucket").alias("file_name"), (F.col("pos") + 1).alias("line_no"), "line"))

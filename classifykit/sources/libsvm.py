@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text files of a folder as (file_name, line_no, line), line numbers
     1-based. Each file is read whole by one task, which is what keeps the
     line order; the lines are then exploded and processed in parallel."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(

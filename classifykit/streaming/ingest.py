@@ -76,10 +76,9 @@ def start_libsvm_ingest(
     """Parse LIBSVM files landing in ``folder`` into labelled sparse rows;
     bad lines go to ``quarantine`` with file, line number and reason."""
     files = (
-        spark.readStream.option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     body = F.regexp_replace(F.col("value"), r"\n$", "")

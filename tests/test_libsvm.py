@@ -48,3 +48,21 @@ def test_extension_and_format(spark):
     df = spark.createDataFrame([("a/b.LIBSVM",), ("x.svm",), ("y.xlsx",), ("noext",)], "p string")
     got = {r["p"]: (r["e"], r["f"]) for r in df.select("p", L.extension(F.col("p")).alias("e"), L.upload_format(L.extension(F.col("p"))).alias("f")).collect()}
     assert got == {"a/b.LIBSVM": ("libsvm", "libsvm"), "x.svm": ("svm", None), "y.xlsx": ("xlsx", "excel"), "noext": ("", None)}
+
+
+def test_round_trip_job_returns_the_source_vectors(spark, data_dir):
+    from classifykit.plans.uploads import libsvm_round_trip_vectors
+    from classifykit.plans.vectors import raw_vectors, usable
+
+    base = os.path.join(data_dir, "sf0.001")
+    src = {r["vec_id"]: (r["label"], list(r["features"])) for r in usable(raw_vectors(spark, base)).collect()}
+    got = {r["vec_id"]: (r["label"], list(r["features"])) for r in libsvm_round_trip_vectors(spark, base, buckets=3).collect()}
+    assert got == src
+
+
+def test_folder_reader_numbers_lines(spark):
+    root = tempfile.mkdtemp(prefix="svm-lines-")
+    with open(os.path.join(root, "f.txt"), "w") as fh:
+        fh.write("1 1:1\n\n0 2:1\r\n")
+    got = sorted((r["line_no"], r["line"]) for r in L.read_lines(spark, root).collect())
+    assert got == [(1, "1 1:1"), (2, ""), (3, "0 2:1")]

@@ -28,6 +28,16 @@ WORK_PREFIX = "__ck_"
 LABEL_COL = WORK_PREFIX + "label"
 FEATURES_COL = WORK_PREFIX + "features"
 DEFAULT_CARDINALITY_LIMIT = 1000
+MAX_CLASSES = 10000
+
+
+def distinct_sorted(col_df: DataFrame, limit: int = MAX_CLASSES) -> list:
+    """Distinct values of a one-column DataFrame in ascending order, failing
+    when there are more than ``limit`` (class lists must stay model-sized)."""
+    values = col_df.distinct().orderBy(col_df.columns[0]).limit(limit + 1).collect()
+    if len(values) > limit:
+        raise ValueError(f"more than {limit} distinct classes in {col_df.columns[0]!r}; is the target continuous?")
+    return [r[0] for r in values]
 
 
 def idx_col(c: str) -> str:
@@ -134,7 +144,9 @@ def fit_numeric_label_dictionary(df: DataFrame, target: str) -> LabelDictionary:
     frac = df.filter(c.isNotNull() & ((c != F.floor(c)) | F.isnan(c))).limit(1).count()
     if frac:
         raise ValueError(f"target {target!r} has fractional values; class labels must be whole numbers")
-    values = df.select(c.alias("v"), c.cast("string").alias("t")).distinct().orderBy("v").collect()
+    values = df.select(c.alias("v"), c.cast("string").alias("t")).distinct().orderBy("v").limit(MAX_CLASSES + 1).collect()
+    if len(values) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct classes in {target!r}; is the target continuous?")
     return LabelDictionary(labels=[r["t"] for r in values if r["v"] is not None])
 
 

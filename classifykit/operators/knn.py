@@ -41,6 +41,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classifykit.session import materialize
+
 QID = "qid"
 TID = "tid"
 LABEL = "label"
@@ -116,7 +118,7 @@ def build_index(
     # a checkpoint in the cluster's checkpoint folder: later phases reuse the
     # points without recomputing (or re-planning) their lineage, and survive
     # the loss of an executor
-    pts = pts.checkpoint()
+    pts = materialize(pts)
 
     # pivot statistics: robust spreads (1%..99% quantiles) so a few extreme
     # values cannot stretch the grid; one sketch pass over all dimensions
@@ -151,10 +153,10 @@ def build_index(
         "cell", _cell(F.col(X), pivots, widths, F.col("level"), top)
     )
     def keyed(keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        counts = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+        counts = materialize(exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")))
         w_s = Window.partitionBy(*keys).orderBy(F.xxhash64(TID, LABEL), TID)
         sample = exploded.withColumn("__s", F.row_number().over(w_s)).filter(F.col("__s") <= max(sample_cap, k)).drop("__s")
-        return counts, sample.checkpoint()
+        return counts, materialize(sample)
 
     counts, sample = keyed(["level", "cell"])
     counts_cat, sample_cat = keyed(["level", "cell", CATS]) if cats else (None, None)
@@ -193,10 +195,11 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
     top = index.levels - 1
     q = query.select(
         F.col(QID), F.col(X).alias("q_x"), (F.col(CATS) if index.cats else F.array().cast("array<int>")).alias("q_cats")
-    ).checkpoint()
+    )
+    q = materialize(q)
     # 1. bound: finest level whose cell around the query holds at least k
-    # rows; queries whose categories are all known first try rows with the
-    # very same categories, which gives the tightest bound
+    # rows; queries whose categories are all known also get a bound from rows
+    # with the very same categories, and the tighter one is kept
     def bound(qsel: DataFrame, counts: DataFrame, sample: DataFrame, keys: list[str]) -> DataFrame:
         q_levels = qsel.select(QID, "q_x", "q_cats", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level")).withColumn(
             "cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top)
@@ -219,7 +222,7 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
         radius = radius.unionByName(r_cat).groupBy(QID).agg(F.min("r").alias("r"))
 
     # 2. band join over the cells the radius box touches
-    qr = q.join(radius, QID).checkpoint()
+    qr = materialize(q.join(radius, QID))
     margin = F.col("r") * F.lit(1.0 + 1e-9) + F.lit(1e-12)
     level_ok = F.lit(top)
     # first level whose side is at least r: the box then spans at most three

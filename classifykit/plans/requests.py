@@ -25,7 +25,7 @@ from classifykit.operators.inspect import coefficient_table, tree_table
 from classifykit.operators.knn_table import fit_table_knn, table_neighbors, table_predict
 from classifykit.operators.metrics import confusion_counts, evaluate, full_confusion
 from classifykit.operators.models import KNN, LOGISTIC, TREE, fit_classifier, score
-from classifykit.session import shared_dir
+from classifykit.session import materialize, shared_dir
 from classifykit.sources.csv import write_predictions
 from classifykit.operators.prepare import (
     FeatureSpec,
@@ -367,7 +367,7 @@ def compare_models_same_split(spark: SparkSession, base: str) -> DataFrame:
     kp = table_predict(knn, test, keep=keep).withColumn("prediction", prepared.classes.encode(F.col("predicted")).cast("double"))
     outs.append(kp.select(F.lit(KNN).alias("model"), LABEL_COL, "prediction"))
     # the metrics read the scored rows several times; materialise them once
-    scored = outs[0].unionByName(outs[1]).unionByName(outs[2]).checkpoint()
+    scored = materialize(outs[0].unionByName(outs[1]).unionByName(outs[2]))
     return evaluate(scored, ["model"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
 
 
@@ -382,7 +382,7 @@ def seed_stability_logistic(spark: SparkSession, base: str, seeds: tuple[int, ..
     scored = outs[0]
     for o in outs[1:]:
         scored = scored.unionByName(o)
-    ev = evaluate(scored.checkpoint(), ["seed"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
+    ev = evaluate(materialize(scored), ["seed"], label=LABEL_COL, prediction="prediction", score=None, binary=False)
     return ev.select(F.col("seed").cast("int"), "rows_tested", "accuracy", "f1")
 
 

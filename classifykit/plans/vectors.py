@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from classifykit.functions.columns import split_is_train
 from classifykit.operators import knn as K
+from classifykit.operators.encode import distinct_sorted
 from classifykit.operators.models import KNN, LOGISTIC, TREE
 from classifykit.plans.workflow import classify_vectors
 from classifykit.operators.split import random_split
@@ -66,7 +67,7 @@ def knn_neighbors_vectors(spark: SparkSession, base: str, k: int = 5) -> DataFra
 
 def _class_list(tr: DataFrame) -> list[float]:
     """Distinct training labels in ascending order (a handful of classes)."""
-    return [r[0] for r in tr.select(K.LABEL).distinct().orderBy(K.LABEL).collect()]
+    return distinct_sorted(tr.select(K.LABEL))
 
 
 def _with_class_ids(nb: DataFrame, classes: list[float]) -> DataFrame:

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from classifykit.functions.columns import quote, split_is_train
-from classifykit.operators.encode import LABEL_COL, LabelDictionary, fit_label_dictionary, fit_numeric_label_dictionary
+from classifykit.operators.encode import (
+    LABEL_COL,
+    LabelDictionary,
+    distinct_sorted,
+    fit_label_dictionary,
+    fit_numeric_label_dictionary,
+)
 from classifykit.operators.knn_table import TableKnn, fit_table_knn, table_predict
 from classifykit.operators.models import KNN, TrainedModel, fit_classifier, score
 from classifykit.operators.prepare import FeatureSpec, apply_spec, drop_missing_target, learn_spec
@@ -153,7 +159,7 @@ def classify_vectors(
         k = int(p.get("k", 5))
         first = train.select(quote(features)).first()
         dims = len(first[0]) if first is not None else 0
-        classes = [r[0] for r in train.select(F.col(quote(label)).cast("double")).distinct().orderBy(1).collect()]
+        classes = distinct_sorted(train.select(F.col(quote(label)).cast("double").alias("label")))
         ids = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(c)), F.lit(float(i)))])
         tr = train.select(F.col(quote(key)).alias(K.TID), F.element_at(ids, F.col(quote(label)).cast("double")).alias(K.LABEL), F.col(quote(features)).alias(K.X))
         te = test.select(F.col(quote(key)).alias(K.QID), F.col(quote(features)).alias(K.X))

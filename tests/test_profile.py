@@ -35,3 +35,17 @@ def test_latest_row_per_key_with_ties(spark):
     df = spark.createDataFrame(rows, "id bigint, at timestamp_ntz, decision string, other string")
     got = {r["id"]: (r["decision"], r["other"]) for r in profile.latest_rows(df, "id", "at", "decision", full_ties=True).collect()}
     assert got == {1: ("approved", None), 2: (None, "p")}
+
+
+def test_preview_returns_actual_rows(spark, data_dir):
+    import collections
+    import os
+
+    from classifykit.plans.requests import labelled_requests, preview_requests
+
+    base = os.path.join(data_dir, "odd")
+    shown = [tuple(r) for r in preview_requests(spark, base).collect()]
+    source = collections.Counter(repr(tuple(r)) for r in labelled_requests(spark, base).collect())
+    assert len(shown) == 30
+    for row, n in collections.Counter(repr(r) for r in shown).items():
+        assert source[row] >= n

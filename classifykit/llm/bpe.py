@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from classifykit.llm.storage import read_table
 
+_PUNCTUATION = ".,;:!?'\"()-"
+
 
 class FragmentEncoder:
     """Encodes words with a tokenizer file's vocabulary and merges.
@@ -30,12 +33,15 @@ class FragmentEncoder:
     then start anew, which changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 400_000):
+    def __init__(self, tokenizer_json: str, remember: int = 800_000):
         from tokenizers import Tokenizer, models
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._normalize = self._tokenizer.normalizer.normalize_str
+        self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._plain = self._pieces("Ab.,'") == ["ab", ".,'"]
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         if spec.get("decoder") or spec.get("post_processor") or (model.get("continuing_subword_prefix") or ""):
@@ -64,12 +70,23 @@ class FragmentEncoder:
         cuts = [k + 1 for k in range(len(piece) - 1) if piece[k : k + 2] not in self._joined]
         return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
 
+    def _pieces(self, word: str) -> list[str]:
+        """The tokenizer's pieces of a word, as byte symbols."""
+        return [piece for piece, _ in self._split(self._normalize(word))]
+
+    def _pieces_of(self, word: str) -> list[str]:
+        """The same, without the library for ASCII letters before punctuation, if it treats those as two pieces."""
+        letters = word.rstrip(_PUNCTUATION)
+        if self._plain and letters.isalpha() and letters.isascii():
+            return [letters.lower(), word[len(letters) :]] if len(letters) < len(word) else [letters.lower()]
+        return self._pieces(word)
+
     def _encode(self, word: str) -> list[tuple[int, str]]:
         if any(s in word for s in self._special):
             found = self._tokenizer.encode(word, add_special_tokens=False)
             return list(zip(found.ids, found.tokens))
         out: list[tuple[int, str]] = []
-        for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(word)):
+        for piece in self._pieces_of(word):
             parts = self.fragments(piece)
             for k, part in enumerate(parts):
                 key = (part, k == len(parts) - 1)
@@ -97,9 +114,15 @@ class FragmentEncoder:
         return b" ".join(filter(None, map(self.ids.__getitem__, words))), b" ".join(filter(None, map(self.tokens.__getitem__, words)))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> FragmentEncoder:
+    """The worker's encoder, with the words remembered from its earlier tasks."""
+    return FragmentEncoder(tokenizer_json)
+
+
 def _encode_batches(tokenizer_json, digests: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(tokenizer_json.value)
+        encoder = _encoder(tokenizer_json.value)
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary())
             for at in range(0, max(1, len(texts)), 500):

@@ -102,7 +102,9 @@ class FragmentEncoder:
         if len(self.ids) + len(words) > self._remember:
             self.ids.clear()
             self.tokens.clear()
-        for word in words - self.ids.keys():
+        for word in words:
+            if word in self.ids:
+                continue
             found = self._encode(word.decode())
             self.ids[word] = b" ".join(b"%d" % i for i, _ in found)
             self.tokens[word] = " ".join(t for _, t in found).encode()

@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ class FragmentEncoder:
     then start anew, which changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 800_000):
+    def __init__(self, tokenizer_json: str, remember: int = 700_000):
         from tokenizers import Tokenizer, models
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -51,8 +52,8 @@ class FragmentEncoder:
         self._last = models.BPE(model["vocab"], merges, end_of_word_suffix=self._suffix)
         self._inner = models.BPE(model["vocab"], merges)
         self._special = [t["content"] for t in spec["added_tokens"]]
+        self._mark = os.path.commonprefix(self._special)
         self._joined = self._joined_pairs(model["vocab"])
-        self._fragments: dict[tuple[str, bool], list] = {}
         self._remember = remember
         self.ids: dict[bytes, bytes] = {}
         self.tokens: dict[bytes, bytes] = {}
@@ -67,8 +68,9 @@ class FragmentEncoder:
 
     def fragments(self, piece: str) -> list[str]:
         """Cut a piece of byte symbols wherever no token can span the cut."""
-        cuts = [k + 1 for k in range(len(piece) - 1) if piece[k : k + 2] not in self._joined]
-        return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
+        joined = map(self._joined.__contains__, map(add, piece, piece[1:]))
+        cuts = [k for k, whole in enumerate(joined, 1) if not whole]
+        return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])] if cuts else [piece]
 
     def _pieces(self, word: str) -> list[str]:
         """The tokenizer's pieces of a word, as byte symbols."""
@@ -81,21 +83,17 @@ class FragmentEncoder:
             return [letters.lower(), word[len(letters) :]] if len(letters) < len(word) else [letters.lower()]
         return self._pieces(word)
 
-    def _encode(self, word: str) -> list[tuple[int, str]]:
-        if any(s in word for s in self._special):
+    def _encode(self, word: str) -> tuple[list[int], list[str]]:
+        if self._mark in word and any(s in word for s in self._special):
             found = self._tokenizer.encode(word, add_special_tokens=False)
-            return list(zip(found.ids, found.tokens))
-        out: list[tuple[int, str]] = []
+            return found.ids, found.tokens
+        tokens = []
         for piece in self._pieces_of(word):
-            parts = self.fragments(piece)
-            for k, part in enumerate(parts):
-                key = (part, k == len(parts) - 1)
-                if key not in self._fragments:
-                    if len(self._fragments) >= self._remember:
-                        self._fragments.clear()
-                    self._fragments[key] = [(t.id, t.value) for t in (self._last if key[1] else self._inner).tokenize(part)]
-                out += self._fragments[key]
-        return out
+            *inner, last = self.fragments(piece)
+            for part in inner:
+                tokens += self._inner.tokenize(part)
+            tokens += self._last.tokenize(last)
+        return [t.id for t in tokens], [t.value for t in tokens]
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words not remembered yet."""
@@ -103,11 +101,10 @@ class FragmentEncoder:
             self.ids.clear()
             self.tokens.clear()
         for word in words:
-            if word in self.ids:
-                continue
-            found = self._encode(word.decode())
-            self.ids[word] = b" ".join(b"%d" % i for i, _ in found)
-            self.tokens[word] = " ".join(t for _, t in found).encode()
+            if word not in self.ids:
+                ids, tokens = self._encode(word.decode())
+                self.ids[word] = " ".join(map(str, ids)).encode()
+                self.tokens[word] = " ".join(tokens).encode()
 
     def encode(self, text: bytes) -> tuple[bytes, bytes]:
         """(ids joined by spaces, decoded text) of a whole text."""

@@ -55,7 +55,7 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = words.data
     codes = np.zeros(len(data), np.uint32)
     for k in range(4):
-        codes[: len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
+        codes[: max(len(data) - k, 0)] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
     codes = (codes * np.uint32(2654435761)) >> np.uint32(32 - _CHAR_BITS)
     yield codes.astype(np.int32), words.rows
 

@@ -129,7 +129,7 @@ def _encode_batches(tokenizer_json, digests: bool):
                 for text in texts.slice(at, 500):
                     ids, decoded = encoder.encode(text.as_py() or b"")
                     counts.append(ids.count(b" ") + 1 if ids else 0)
-                    left.append(hashlib.sha256(ids).hexdigest() if digests else np.array(ids.split(), np.int32))
+                    left.append(hashlib.sha256(ids).hexdigest() if digests else np.fromstring(ids, np.int32, sep=" "))
                     right.append(hashlib.sha256(decoded).hexdigest() if digests else decoded.decode())
                 columns = [pa.array(counts, pa.int64()), pa.array(left, pa.string() if digests else pa.list_(pa.int32())), pa.array(right, pa.string())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 500), *columns], names=["doc_id", "n_tokens", "ids_sha256" if digests else "ids", "decoded_sha256" if digests else "decoded"])

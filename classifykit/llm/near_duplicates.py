@@ -28,18 +28,28 @@ _SMALL = 100
 _NONE = np.zeros(0, np.uint64)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram by itself."""
+def shingle_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None) -> Iterator:
+    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram by itself.
+
+    With ``classes`` of words, pairs of the set and its n-grams' classes; an n-gram is as rare as its rarest word.
+    """
     for _, part in text_slices(texts):
         words = Words(part)
         hashes, row = words.hashes(lower=True), words.row_of_words()
         grams, at = ngrams(hashes, row, size)
         cuts = np.searchsorted(at, words.first)
+        if classes is not None:
+            rarity = classes[hashes >> np.uint64(64 - _TABLE_BITS)]
+            levels = np.minimum.reduce([rarity[at + k] for k in range(size)])
         for k, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
             if end - first >= size:
-                yield np.unique(grams[cuts[k] : cuts[k + 1]])
+                found, places = np.unique(grams[cuts[k] : cuts[k + 1]], return_index=True)
+            else:
+                found = ngrams(hashes[first:end], row[first:end], end - first)[0] ^ np.uint64(end - first) if end > first else _NONE
+            if classes is None:
+                yield found
             else:
-                yield ngrams(hashes[first:end], row[first:end], end - first)[0] ^ np.uint64(end - first) if end > first else _NONE
+                yield found, levels[cuts[k] + places] if end - first >= size else np.zeros(len(found), np.uint8)
 
 
 def _describe(size: int):
@@ -58,18 +68,13 @@ def _describe(size: int):
     return run
 
 
-def _count(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _TABLE_BITS, np.uint32)
-        for batch in batches:
-            for s in shingle_sets(batch.column(1), size):
-                counts += np.bincount(s >> np.uint64(64 - _TABLE_BITS), minlength=len(counts)).astype(np.uint32) if len(s) > 50_000 else 0
-                if len(s) <= 50_000:
-                    np.add.at(counts, (s >> np.uint64(64 - _TABLE_BITS)).astype(np.int64), 1)
-        parts = counts.reshape(_PIECES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["piece", "counts"])
-
-    return run
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << _TABLE_BITS, np.int64)
+    for batch in batches:
+        for _, texts in text_slices(batch.column(1)):
+            counts += np.bincount((Words(texts).hashes(lower=True) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64), minlength=len(counts))
+    parts = np.minimum(counts, 2**32 - 1).astype(np.uint32).reshape(_PIECES, -1)
+    yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["piece", "counts"])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -77,26 +82,23 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table({"piece": table["piece"][:1], "counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())})
 
 
-def frequency_classes(rows: DataFrame, size: int) -> np.ndarray:
-    """A class from 0 (rare) upwards for each hash prefix of n-grams, on a log scale above the mean.
+def frequency_classes(rows: DataFrame) -> np.ndarray:
+    """A class for each hash prefix of words, from 0 (rare) to 60 (every word), in half powers of two.
 
     The table has a fixed size, so it can be sent to every worker whatever the
     corpus. It only sets the order and kind of index entries, never a result.
     """
-    counted = rows.mapInArrow(_count(size), "piece int, counts binary").groupBy("piece").applyInArrow(_add_up, "piece int, counts binary")
-    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in sorted(counted.collect()))])
-    if not len(counts):
+    counted = rows.mapInArrow(_count, "piece int, counts binary").groupBy("piece").applyInArrow(_add_up, "piece int, counts binary")
+    counts = np.concatenate([np.zeros(1, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in sorted(counted.collect()))])[1:]
+    if not counts.sum():
         return np.zeros(1 << _TABLE_BITS, np.uint8)
-    mean = counts.mean()
-    excess = np.maximum(counts - mean - 6 * np.sqrt(mean), 0)
-    return np.minimum(np.log2(1 + excess), 40).astype(np.uint8)
+    return np.clip(60 + 2 * np.log2(np.maximum(counts, 1e-9) / counts.sum()), 0, 60).astype(np.uint8)
 
 
-def index_entries(s: np.ndarray, classes: np.ndarray, percent: int, frequent: int) -> np.ndarray:
+def index_entries(s: np.ndarray, level: np.ndarray, percent: int, frequent: int) -> np.ndarray:
     """The entries under which a set is indexed: any two sets that link share one."""
     n = len(s)
     misses = n - -(-percent * n // 100)
-    level = classes[s >> np.uint64(64 - _TABLE_BITS)]
     order = np.lexsort((s, level))
     s, level = s[order], level[order]
     entries = []
@@ -129,8 +131,8 @@ def _index(size: int, percent: int, frequent: int, classes):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             entries, sizes = [], []
-            for s in shingle_sets(batch.column(1), size):
-                entries.append(index_entries(s, classes.value, percent, frequent) if len(s) else _NONE)
+            for s, level in shingle_sets(batch.column(1), size, classes.value):
+                entries.append(index_entries(s, level, percent, frequent) if len(s) else _NONE)
                 sizes.append(len(s))
             counts = [len(e) for e in entries]
             flat = np.concatenate(entries) if entries else _NONE
@@ -167,7 +169,7 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint, common bigint, whole bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 36, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Two documents link when their sets of ``size``-word n-grams (A-Z lower-cased) have a Jaccard
@@ -183,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
     classes = alike.select(F.col("class_id").alias("doc_id"))
     one_each = rows.join(classes, "doc_id", "left_semi")
 
-    order = docs.sparkSession.sparkContext.broadcast(frequency_classes(rows, size))
+    order = docs.sparkSession.sparkContext.broadcast(frequency_classes(rows))
     entries = one_each.mapInArrow(_index(size, percent, frequent, order), "entry bigint, id bigint, n int")
     entries = stored(entries, "near-index")
     shared = entries.groupBy("entry").agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.min_by("n", "id").alias("centre_n")).where("centre != last").drop("last")

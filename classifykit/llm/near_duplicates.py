@@ -25,6 +25,7 @@ _TABLE_BITS = 20
 _PIECES = 64
 _CLASSES = 64
 _SMALL = 100
+_MARK_BITS = 24
 _NONE = np.zeros(0, np.uint64)
 
 
@@ -52,18 +53,19 @@ def shingle_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None)
                 yield found, levels[cuts[k] + places] if end - first >= size else np.zeros(len(found), np.uint8)
 
 
+def _key(s: np.ndarray) -> int:
+    """64 bits that tell equal sets."""
+    return int(mix(s).sum(dtype=np.uint64).astype(np.int64))
+
+
 def _describe(size: int):
-    """For each document: id, set size, and 128 bits that tell equal sets."""
+    """For each document: id, set size and the set's key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, left, right = [], [], []
-            for s in shingle_sets(batch.column(1), size):
-                sizes.append(len(s))
-                left.append(mix(s).sum(dtype=np.uint64))
-                right.append(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-            keys = [pa.array(np.array(k, np.uint64).view(np.int64)) for k in (left, right)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *keys], names=["doc_id", "n_shingles", "left", "right"])
+            found = [(len(s), _key(s)) for s in shingle_sets(batch.column(1), size)]
+            sizes, keys = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], names=["doc_id", "n_shingles", "key"])
 
     return run
 
@@ -127,26 +129,62 @@ def index_entries(s: np.ndarray, level: np.ndarray, percent: int, frequent: int)
 
 
 def _index(size: int, percent: int, frequent: int, classes):
+    """(entry, key, n) of every set, once for each batch that holds it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            entries, sizes = [], []
-            for s, level in shingle_sets(batch.column(1), size, classes.value):
-                entries.append(index_entries(s, level, percent, frequent) if len(s) else _NONE)
-                sizes.append(len(s))
-            counts = [len(e) for e in entries]
-            flat = np.concatenate(entries) if entries else _NONE
-            columns = [flat.view(np.int64), np.repeat(ids, counts), np.repeat(np.array(sizes, np.int32), counts)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "id", "n"])
+            found = {_key(s): (len(s), index_entries(s, level, percent, frequent)) for s, level in shingle_sets(batch.column(0), size, classes.value) if len(s)}
+            counts = [len(e) for _, e in found.values()]
+            flat = np.concatenate([_NONE, *(e for _, e in found.values())])
+            columns = [flat.view(np.int64), np.repeat(np.fromiter(found, np.int64, len(found)), counts), np.repeat(np.array([n for n, _ in found.values()], np.int32), counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "key", "n"])
 
     return run
 
 
-def _sets(size: int):
+def _with_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each entry's first set its centre and return the others; rows come sorted by entry and key."""
+    last, centre = (None, None), (None, None)
+    for batch in batches:
+        if not len(batch):
+            continue
+        entry, key, n = (batch.column(k).to_numpy() for k in range(3))
+        new = np.append(entry[0] != last[0], entry[1:] != entry[:-1])
+        repeated = np.append((entry[0], key[0]) == last, (entry[1:] == entry[:-1]) & (key[1:] == key[:-1]))
+        begins = np.maximum.accumulate(np.where(new, np.arange(len(entry)), -1))
+        centres, sizes = key[begins], n[begins]
+        if centre[0] is not None:
+            centres[begins < 0], sizes = centre[0], np.where(begins < 0, centre[1], sizes)
+        last, centre = (entry[-1], key[-1]), (centres[-1], sizes[-1])
+        rest = ~new & ~repeated
+        yield pa.RecordBatch.from_arrays([pa.array(c[rest]) for c in (entry, key, n, centres, sizes.astype(np.int32))], names=["entry", "id", "n", "centre", "centre_n"])
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(1 << _MARK_BITS, bool)
+    for batch in batches:
+        seen[batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - _MARK_BITS)] = True
+    parts = np.packbits(seen).reshape(_PIECES, -1)
+    yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["piece", "bits"])
+
+
+def _merge_marks(table: pa.Table) -> pa.Table:
+    bits = np.bitwise_or.reduce([np.frombuffer(b.as_buffer(), np.uint8) for b in table["bits"]])
+    return pa.table({"piece": table["piece"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+
+def _marked_sets(size: int, marks):
+    """The sets whose key is marked; a few others pass, since the marks have a fixed size."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(np.frombuffer(marks.value, np.uint8))
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            found = {}
+            for s in shingle_sets(batch.column(0), size):
+                key = _key(s)
+                if len(s) and wanted[(key % (1 << 64)) >> (64 - _MARK_BITS)]:
+                    found[key] = s.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["id", "shingles"])
 
     return run
 
@@ -163,10 +201,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64())], names=["a", "b", "common", "whole"])
 
 
-def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sizes of intersection and union of each pair (a, b)."""
+def _measure(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The sizes of intersection and union of each pair (a, b) of set keys."""
+    pairs = stored(pairs, "near-pairs")
+    keys = pairs.select("a").unionAll(pairs.select("b"))
+    marks = keys.mapInArrow(_mark, "piece int, bits binary").groupBy("piece").applyInArrow(_merge_marks, "piece int, bits binary")
+    bits = b"".join(bytes(r.bits) for r in sorted(marks.collect()))
+    marked = pairs.sparkSession.sparkContext.broadcast(bits or bytes(1 << _MARK_BITS - 3))
+    sets = stored(texts.mapInArrow(_marked_sets(size, marked), "id bigint, shingles binary").dropDuplicates(["id"]), "near-candidates")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint, common bigint, whole bigint")
+    found = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint, common bigint, whole bigint")
+    return stored(found, "near-compared")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 36, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,22 +224,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
     their id and result. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    described = stored(rows.mapInArrow(_describe(size), "doc_id bigint, n_shingles bigint, left bigint, right bigint"), "near-sets")
-    known = described.where("n_shingles > 0 and doc_id is not null")
-    alike = stored(known.groupBy("left", "right", "n_shingles").agg(F.min("doc_id").alias("class_id")), "near-classes")
-    classes = alike.select(F.col("class_id").alias("doc_id"))
-    one_each = rows.join(classes, "doc_id", "left_semi")
-
-    order = docs.sparkSession.sparkContext.broadcast(frequency_classes(rows))
-    entries = one_each.mapInArrow(_index(size, percent, frequent, order), "entry bigint, id bigint, n int")
-    entries = stored(entries, "near-index")
-    shared = entries.groupBy("entry").agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.min_by("n", "id").alias("centre_n")).where("centre != last").drop("last")
-    shared = stored(entries.join(shared, "entry"), "near-shared")
+    described = stored(rows.mapInArrow(_describe(size), "doc_id bigint, n_shingles bigint, key bigint"), "near-sets")
+    alike = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("class_id")), "near-classes")
+
+    send = docs.sparkSession.sparkContext.broadcast
+    texts = rows.select("text")
+    entries = texts.mapInArrow(_index(size, percent, frequent, send(frequency_classes(rows))), "entry bigint, key bigint, n int")
+    shared = entries.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(_with_centres, "entry bigint, id bigint, n int, centre bigint, centre_n int")
+    shared = stored(shared, "near-shared")
     fits = F.lit(100) * F.least("n", "centre_n") >= F.lit(percent) * F.greatest("n", "centre_n")
 
-    sets = stored(rows.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(size), "id bigint, shingles binary").dropDuplicates(["id"]), "near-candidates")
-    first = stored(_measure(shared.where(fits & (F.col("id") != F.col("centre"))).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), sets), "near-compared")
-    far = shared.join(first.select(F.col("a").alias("centre"), F.col("b").alias("id"), "common", "whole"), ["centre", "id"], "left").where("id != centre")
+    near = shared.where(fits).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    first = _measure(near, texts, size)
+    far = shared.join(first.select(F.col("a").alias("centre"), F.col("b").alias("id"), "common", "whole"), ["centre", "id"], "left")
     linked = F.coalesce(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"), F.lit(False))
     far = far.select("entry", "id", "n", linked.alias("linked"), (1 - F.col("common") / F.col("whole")).alias("distance"))
 
@@ -206,11 +248,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
     )
     more = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = more.join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = first.unionAll(_measure(more, sets)).where(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"))
+    links = first.unionAll(_measure(more, texts, size)).where(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"))
 
-    reached = smallest_reachable(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    named = alike.join(reached.withColumnRenamed("u", "class_id"), "class_id", "left").select("left", "right", "n_shingles", F.coalesce("v", "class_id").alias("component_id"))
-    joined = described.join(named, ["left", "right", "n_shingles"], "left")
+    left, right = (alike.select(F.col("key").alias(k), F.col("class_id").alias(c)) for k, c in (("a", "u"), ("b", "v")))
+    reached = smallest_reachable(links.join(left, "a").join(right, "b").select("u", "v"))
+    named = alike.join(reached.withColumnRenamed("u", "class_id"), "class_id", "left").select("key", F.coalesce("v", "class_id").alias("component_id"))
+    joined = described.join(named, "key", "left")
     own = F.col("n_shingles").eqNullSafe(0) | F.col("doc_id").isNull()
     return joined.select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 

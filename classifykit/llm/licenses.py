@@ -30,12 +30,15 @@ TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
 }
 _CUE = re.compile(r"licen[sc]e|copyright|rights reserved|public domain|creative commons|spdx", re.IGNORECASE)
+_CUES = ("license", "licence", "copyright", "rights reserved", "public domain", "creative commons", "spdx")
 _WORD = re.compile(r"[\w.-]*\w")
 
 
 def speaking_lines(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of each line with a word about rights."""
-    at = 0
+    at, lowered = 0, text.lower()
+    if not any(cue in lowered for cue in _CUES):
+        return
     while m := _CUE.search(text, at):
         start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
         at = end if end >= 0 else len(text)

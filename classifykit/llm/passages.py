@@ -129,9 +129,9 @@ def _shared_anchors(rows: DataFrame, size: int) -> np.ndarray:
     """
     found = rows.mapInArrow(_anchors(size), "anchor bigint, low bigint, high bigint").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - _MARK_BITS}) & 63 as int))")
-    marks = found.where("low < high").groupBy(F.shiftrightunsigned("anchor", 64 - _MARK_BITS + 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marks = found.where("low < high").groupBy(F.shiftrightunsigned("anchor", 64 - _MARK_BITS + 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     packed = np.zeros(1 << (_MARK_BITS - 6), np.int64)
-    packed[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    packed[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     return packed.view(np.uint64)
 
 

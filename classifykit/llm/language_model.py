@@ -160,10 +160,10 @@ def learn_language_model(texts: DataFrame) -> LanguageModel:
     counts = stored(texts.mapInArrow(_count_grams(None), shape).groupBy("gram").agg(F.sum("n").alias("n")), "lm-words")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = F.col("n") >= n / _COMMON_SHARE
-    found = counts.where(is_common).toPandas()
-    hashes = found["gram"].to_numpy(np.int64).view(np.uint64)
+    found = counts.where(is_common).toArrow()
+    hashes = found["gram"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    common = CommonWords(hashes[order], found["n"].to_numpy(np.int64)[order])
+    common = CommonWords(hashes[order], found["n"].to_numpy()[order])
 
     shared = texts.sparkSession.sparkContext.broadcast(common)
     pairs = texts.mapInArrow(_count_grams(shared), shape).groupBy("place", "gram").agg(F.sum("n").alias("n"))

@@ -109,7 +109,7 @@ def _anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for start, texts in text_slices(batch.column(2), 16 << 20):
+            for start, texts in text_slices(batch.column(2), 4 << 20):
                 row, _, _, anchor = _segments(Words(texts), size)
                 docs = ids[start + row]
                 order = np.lexsort((docs, anchor))
@@ -141,7 +141,7 @@ def _cut(size: int, marks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, contents = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for start, texts in text_slices(batch.column(2), 16 << 20):
+            for start, texts in text_slices(batch.column(2), 4 << 20):
                 words = Words(texts)
                 row, first, end, anchor = _segments(words, size)
                 place = anchor >> np.uint64(64 - _MARK_BITS)

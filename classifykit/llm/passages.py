@@ -153,15 +153,17 @@ def _cut(size: int, marks):
                 segment = words.hash_spans(words.starts[first], words.ends[end - 1]).view(np.int64)
                 order = np.lexsort((docs, segment))
                 new = np.flatnonzero(np.append(True, segment[order[1:]] != segment[order[:-1]]))
-                one, top = order[new], order[np.append(new[1:], len(order)) - 1]
-                hashes = words.hashes()
-                held = pa.array([hashes[a:b].tobytes() for a, b in zip(first[one], end[one])], pa.binary())
+                one, low, high = order[new], docs[order[new]], docs[order[np.append(new[1:], len(order)) - 1]]
+                in_text = np.argsort(one)
+                one, low, high = one[in_text], low[in_text], high[in_text]
+                data = words.data.tobytes()
+                held = pa.array([data[a:b] for a, b in zip(words.starts[first[one]], words.ends[end[one] - 1])], pa.binary())
                 places = [docs, contents[start + row], (first - words.first[row]).astype(np.int32), segment]
                 no = lambda n, kind: pa.nulls(n, kind)
                 n, m, long = len(row), len(one), pa.int64()
                 names = ["doc_id", "content", "first", "segment", "anchor", "low", "high", "words"]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, places), no(n, long), no(n, long), no(n, long), no(n, pa.binary())], names=names)
-                yield pa.RecordBatch.from_arrays([no(m, long), no(m, long), no(m, pa.int32()), *map(pa.array, (segment[one], anchor[one].view(np.int64), docs[one], docs[top])), held], names=names)
+                yield pa.RecordBatch.from_arrays([no(m, long), no(m, long), no(m, pa.int32()), *map(pa.array, (segment[one], anchor[one].view(np.int64), low, high)), held], names=names)
 
     return run
 
@@ -174,19 +176,19 @@ def _search_shard(rows: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
     least, most = np.full(len(names), np.iinfo(np.int64).max), np.full(len(names), np.iinfo(np.int64).min)
     np.minimum.at(least, which, low)
     np.maximum.at(most, which, high)
-    held = table["words"].take(pa.array(one)).to_pylist()
-    lengths = np.array([len(w) // 8 for w in held])
-    ids = np.unique(np.frombuffer(b"".join(held), np.uint64), return_inverse=True)[1] + 1
+    words = Words(table["words"].cast(pa.large_binary()).combine_chunks().take(pa.array(one)))
+    lengths = words.counts()
+    ids = np.unique(words.hashes(), return_inverse=True)[1] + 1
     begins = np.cumsum(lengths + 1) - lengths - 1
-    text = np.zeros(len(ids) + len(held), np.int64)
-    owner = np.repeat(np.arange(len(held)), lengths + 1)
+    text = np.zeros(len(ids) + len(lengths), np.int64)
+    owner = np.repeat(np.arange(len(lengths)), lengths + 1)
     inside = np.ones(len(text), bool)
     inside[begins + lengths] = False
     text[inside] = ids
 
     counts = lengths - size + 1
     bounds = np.append(0, np.cumsum(counts))
-    of = np.repeat(np.arange(len(held)), counts)
+    of = np.repeat(np.arange(len(lengths)), counts)
     at = begins[of] + np.arange(len(of)) - bounds[of]
     index, found, lo, hi = shared_windows(text, at, size)
     earliest = least[of]
@@ -199,22 +201,22 @@ def _search_shard(rows: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(names[wanted]), lists], names=["segment", "earliest"])
 
 
-def _search(size: int, shard_words: int):
-    """Shards of about ``shard_words`` from rows sorted by anchor, never cut inside one."""
+def _search(size: int, shard_bytes: int):
+    """Shards of about ``shard_bytes`` of text from rows sorted by anchor, never cut inside one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch in batches:
             if not len(batch):
                 continue
-            if total >= shard_words:
+            if total >= shard_bytes:
                 anchor = batch.column(1).to_numpy()
                 cut = int(np.argmax(np.append(anchor, anchor[-1] ^ 1) != held[-1].column(1)[-1].as_py()))
                 if cut < len(batch):
                     yield _search_shard([*held, batch.slice(0, cut)], size)
                     held, total, batch = [], 0, batch.slice(cut)
             held.append(batch)
-            total += batch.column(4).nbytes // 8
+            total += batch.column(4).nbytes
         if held:
             yield _search_shard(held, size)
 
@@ -248,7 +250,7 @@ def _remove(size: int):
     return run
 
 
-def remove_shared_passages(docs: DataFrame, size: int = 13, shard_words: int = 1 << 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_shared_passages(docs: DataFrame, size: int = 13, shard_bytes: int = 8 << 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256 (of the words left, joined by spaces).
 
     A word goes if it stands in a run of ``size`` words that also starts in a document with a
@@ -262,7 +264,7 @@ def remove_shared_passages(docs: DataFrame, size: int = 13, shard_words: int = 1
     found = stored(named.mapInArrow(_cut(size, marks), _FOUND), "passage-segments")
 
     segments = found.where("words is not null").select("segment", "anchor", "low", "high", "words")
-    earliest = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(size, shard_words), "segment bigint, earliest array<bigint>")
+    earliest = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(size, shard_bytes), "segment bigint, earliest array<bigint>")
     places = found.where("doc_id is not null").select("doc_id", "content", "first", "segment").join(earliest, "segment")
     starts = F.expr("filter(transform(earliest, (d, k) -> if(d < doc_id, first + k, -1)), x -> x >= 0)")
     shared = places.select("doc_id", "content", starts.alias("starts")).where(F.size("starts") > 0).groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))

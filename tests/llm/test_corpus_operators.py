@@ -1,13 +1,16 @@
 """Corpus operators against brute force, on small made-up texts with awkward rows."""
 
 import hashlib
+import math
 import os
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classifykit.llm import bpe, exact_dedup, licenses, mixing, near_duplicates, personal_data
+from classifykit.llm import bpe, exact_dedup, language_model, licenses, mixing, near_duplicates, passages, personal_data
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"word{k % 97} other{k}" for k in range(3000))
@@ -96,10 +99,47 @@ def test_personal_data_and_notices(docs):
     assert [(r.doc_id, r.license) for r in licenses.find_notices(docs).collect()] == [(15, "MIT")]
 
 
+@pytest.mark.parametrize("shard_bytes", [8 << 20, 1])
+def test_passage_removal_equals_brute_force(docs, shard_bytes):
+    first, want = {}, {(None, 2, 0, hashlib.sha256(b"no id").hexdigest())}
+    for i, t in sorted((i, t) for i, t in TEXTS if i is not None):
+        words = WORD.findall(t or "")
+        gone = {k + j for k in range(len(words) - 12) if first.setdefault(tuple(words[k : k + 13]), i) < i for j in range(13)}
+        want.add((i, len(words), len(gone), hashlib.sha256(" ".join(w for k, w in enumerate(words) if k not in gone).encode()).hexdigest()))
+    assert any(n for _, _, n, _ in want)
+    assert {tuple(r) for r in passages.remove_shared_passages(docs, shard_bytes=shard_bytes).collect()} == want
+
+
+def test_index_finds_every_repeated_window():
+    text = np.append(np.random.default_rng(3).integers(1, 4, 400), 0)
+    at = np.arange(len(text) - 5)
+    _, which, low, high = passages.shared_windows(text, at, 5)
+    seen = Counter(tuple(text[k : k + 5]) for k in at)
+    assert {int(k): int(h - l) for k, l, h in zip(which, low, high)} == {k: seen[tuple(text[k : k + 5])] for k in at if seen[tuple(text[k : k + 5])] > 1}
+
+
+@pytest.mark.parametrize("part_bytes", [128 << 20, 1])
+def test_language_model_counts_and_scores(docs, part_bytes):
+    tokens = [(i, [*WORD.findall((t or "").lower()), None]) for i, t in TEXTS]
+    counts = Counter(w for i, ws in tokens if i is not None and i % 2 for w in ws)
+    pairs = Counter(p for i, ws in tokens if i is not None and i % 2 for p in zip([None, *ws], ws))
+    total = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    model = language_model.learn_language_model(docs.where("doc_id % 2 = 1").select("text"))
+    found = {r.doc_id: r for r in language_model.score_texts(docs.unionAll(docs), model, part_bytes=part_bytes).collect()}
+    assert len(found) == len(TEXTS)
+    for i, ws in tokens:
+        base = sum(math.log10((counts[w] + 0.1) / total) for w in ws)
+        exact = sum(math.log10((pairs[p] + 100 * (counts[p[1]] + 0.1) / total) / (counts[p[0]] + 100)) for p in zip([None, *ws], ws))
+        assert (found[i].n_tokens, found[i].n_known) == (len(ws), sum(counts[w] > 0 for w in ws))
+        assert found[i].base_score == pytest.approx(base)
+        assert abs(found[i].score - exact) < 0.2 * len(ws)
+
+
 def test_empty_tables(nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (
         exact_dedup.exact_copies(nothing), near_duplicates.near_duplicate_groups(nothing), mixing.mix_sources(nothing),
         bpe.encode_texts(nothing, path), personal_data.find_personal_data(nothing), licenses.find_notices(nothing),
+        passages.remove_shared_passages(nothing), language_model.score_texts(nothing, language_model.learn_language_model(nothing.select("text"))),
     ):
         assert result.count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +39,10 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     """Committed versions of a versioned table, from its file listing."""
     try:
         files = spark.read.parquet(root).inputFiles()
-    except Exception:  # no committed version yet
-        return []
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it yet
+            return []
+        raise
     found = set()
     for f in files:
         for part in f.split("/"):

@@ -4,6 +4,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from classifykit.plans.ingest import ingest_csv_uploads, merge_by_key
 from classifykit.sources.csv import read_csv, write_csv, write_predictions
 
@@ -69,3 +71,12 @@ def test_predictions_export_and_merge(spark):
     merge_by_key(spark, root, second, ["run_id", "request_id"])
     again = merge_by_key(spark, root, second, ["run_id", "request_id"])
     assert sorted(tuple(r) for r in again.collect()) == [(1, 1, 0.5), (1, 2, 0.9), (2, 1, 0.3)]
+
+
+def test_merge_fails_on_an_unreadable_table_instead_of_starting_anew(spark, tmp_path):
+    # A file that is no Parquet, made up to stand for a damaged table.
+    (tmp_path / "version=0").mkdir()
+    (tmp_path / "version=0" / "part-0.parquet").write_bytes(b"not a table" * 10)
+    with pytest.raises(Exception):
+        merge_by_key(spark, str(tmp_path), spark.createDataFrame([(1, "a")], "id int, v string"), ["id"])
+    assert [p.name for p in tmp_path.iterdir()] == ["version=0"]

@@ -5,7 +5,8 @@ similar enough, few n-grams of either are missing in the other, so a short
 prefix already shares one. Frequent n-grams say little alone: prefixes are
 extended until they must share a pair of them, and pairs are indexed instead.
 Documents under one index entry are compared with the entry's centre; the
-distances to it rule out most other pairs, and what is left is compared too.
+distances to it rule out many other pairs. Of the rest, those whose parity
+bits differ too much can't link either, and what is left is compared too.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classifykit.llm.components import smallest_reachable
@@ -26,6 +27,7 @@ _PIECES = 64
 _CLASSES = 64
 _SMALL = 100
 _MARK_BITS = 24
+_PARITY_BITS = 10
 _NONE = np.zeros(0, np.uint64)
 
 
@@ -173,6 +175,12 @@ def _merge_marks(table: pa.Table) -> pa.Table:
     return pa.table({"piece": table["piece"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
 
+def parity(s: np.ndarray) -> np.ndarray:
+    """Whether each hash prefix occurs an odd number of times; two sets differ in at least as many n-grams as in these bits."""
+    odd = np.bincount((s >> np.uint64(64 - _PARITY_BITS)).astype(np.int64), minlength=1 << _PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _marked_sets(size: int, marks):
     """The sets whose key is marked; a few others pass, since the marks have a fixed size."""
 
@@ -183,8 +191,10 @@ def _marked_sets(size: int, marks):
             for s in shingle_sets(batch.column(0), size):
                 key = _key(s)
                 if len(s) and wanted[(key % (1 << 64)) >> (64 - _MARK_BITS)]:
-                    found[key] = s.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["id", "shingles"])
+                    found[key] = (len(s), parity(s), s.tobytes())
+            n, odd, sets = zip(*found.values()) if found else ((), (), ())
+            columns = [pa.array(found.keys(), pa.int64()), pa.array(n, pa.int64()), pa.array(odd, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "odd", "shingles"])
 
     return run
 
@@ -201,14 +211,24 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64())], names=["a", "b", "common", "whole"])
 
 
-def _measure(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The sizes of intersection and union of each pair (a, b) of set keys."""
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and parity bits leave a similarity of ``percent`` % possible."""
+    left, right = (sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("odd").alias(f"odd_{c}")) for c in "ab")
+    differing = F.expr("aggregate(zip_with(odd_a, odd_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
+    fits = differing * F.lit(100 + percent) <= (F.col("n_a") + F.col("n_b")) * F.lit(100 - percent)
+    return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b")
+
+
+def _measure(pairs: DataFrame, texts: DataFrame, size: int, percent: int = 0) -> DataFrame:
+    """The sizes of intersection and union of each pair (a, b) of set keys; pairs surely below ``percent`` % may be missing."""
     pairs = stored(pairs, "near-pairs")
     keys = pairs.select("a").unionAll(pairs.select("b"))
     marks = keys.mapInArrow(_mark, "piece int, bits binary").groupBy("piece").applyInArrow(_merge_marks, "piece int, bits binary")
     bits = b"".join(bytes(r.bits) for r in sorted(marks.collect()))
     marked = pairs.sparkSession.sparkContext.broadcast(bits or bytes(1 << _MARK_BITS - 3))
-    sets = stored(texts.mapInArrow(_marked_sets(size, marked), "id bigint, shingles binary").dropDuplicates(["id"]), "near-candidates")
+    sets = stored(texts.mapInArrow(_marked_sets(size, marked), "id bigint, n bigint, odd array<bigint>, shingles binary").dropDuplicates(["id"]), "near-candidates")
+    if percent:
+        pairs = stored(_close(pairs, sets, percent), "near-close")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     found = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint, common bigint, whole bigint")
     return stored(found, "near-compared")
@@ -238,17 +258,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
     first = _measure(near, texts, size)
     far = shared.join(first.select(F.col("a").alias("centre"), F.col("b").alias("id"), "common", "whole"), ["centre", "id"], "left")
     linked = F.coalesce(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"), F.lit(False))
-    far = far.select("entry", "id", "n", linked.alias("linked"), (1 - F.col("common") / F.col("whole")).alias("distance"))
+    previous = Window.partitionBy("centre", "id").orderBy("entry")
+    earlier = F.array(*(F.lag("entry", k).over(previous) for k in (1, 2, 3)))
+    far = far.select("entry", "id", "n", linked.alias("linked"), (1 - F.col("common") / F.col("whole")).alias("distance"), earlier.alias("earlier"))
 
     x, y = far.where("not linked").alias("x"), far.alias("y")
     possible = (
         (F.col("x.entry") == F.col("y.entry")) & (F.col("y.linked") | (F.col("x.id") < F.col("y.id")))
         & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
         & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+        & ~F.coalesce(F.arrays_overlap("x.earlier", "y.earlier"), F.lit(False))  # an earlier entry of the same centre has the pair
     )
     more = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = more.join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = first.unionAll(_measure(more, texts, size)).where(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"))
+    links = first.unionAll(_measure(more, texts, size, percent)).where(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"))
 
     left, right = (alike.select(F.col("key").alias(k), F.col("class_id").alias(c)) for k, c in (("a", "u"), ("b", "v")))
     reached = smallest_reachable(links.join(left, "a").join(right, "b").select("u", "v"))

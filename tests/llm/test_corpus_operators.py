@@ -59,21 +59,42 @@ def test_encoding_equals_the_library(docs):
         assert (row.ids, row.n_tokens, row.decoded) == (ids, len(ids), library.decode(ids, skip_special_tokens=False))
 
 
-def test_near_duplicates_equal_brute_force(docs):
+def linked_groups(texts):
+    """Size and smallest linked id of each text, from all pairs of three-word sets at a similarity of 0.9."""
     def shingles(text):
         w = WORD.findall((text or "").lower())
         return {tuple(w[k : k + 3]) for k in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} - {()}
 
-    sets = {i: shingles(t) for i, t in TEXTS if i is not None}
-    name = {i: i for i in sets}
-    for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 90 * len(x | y):
-                    name[a] = name[b] = min(name[a], name[b])
+    sets = {i: shingles(t) for i, t in texts if i is not None}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and y and 100 * len(x & y) >= 90 * len(x | y)]
+    name, before = {i: i for i in sets}, None
+    while name != before:
+        before = dict(name)
+        for a, b in links:
+            name[a] = name[b] = min(name[a], name[b])
+    return {i: (len(s), name[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_equal_brute_force(docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, percent=90, size=3).collect()}
     assert found.pop(None) == (1, None)
-    assert found == {i: (len(s), name[i]) for i, s in sets.items()}
+    assert found == linked_groups(TEXTS)
+
+
+def test_edited_copies_link_as_in_brute_force(spark):
+    """Made-up copies with one to twelve changed words: some link with the first, some only with each other, some not at all."""
+    rng, texts = np.random.default_rng(5), []
+    for group in range(3):
+        words = [f"g{group}w{k}" for k in range(300)]
+        for copy in range(50):
+            edited = list(words)
+            for at in rng.integers(0, 300, copy % 12 + 1):
+                edited[at] = f"x{rng.integers(40)}"
+            texts.append((group * 50 + copy, " ".join(edited)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id bigint, text string"), percent=90, size=3)
+    want = linked_groups(texts)
+    assert 3 < len({name for _, name in want.values()}) < 150
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == want
 
 
 def test_highest_quotients_equal_seat_by_seat_allocation(spark):

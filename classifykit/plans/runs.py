@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from classifykit.operators import metrics as M
 from classifykit.operators.profile import latest_rows
+from classifykit.session import shared_dir
 from classifykit.sources.tables import read_table
 
 RUN = "run_id"
@@ -96,9 +97,13 @@ def confusion_matrix_by_run(spark: SparkSession, base: str) -> DataFrame:
 
 def confusion_matrix_wide(spark: SparkSession, base: str, max_classes: int = 3) -> DataFrame:
     """One row per (run, actual class id) with one count column per
-    predicted class id; columns past the run's class count are null."""
+    predicted class id; columns past the run's class count are null. Fails
+    if a run has more than ``max_classes``, whose counts would have no column."""
     counts = M.confusion_counts(scores(spark, base), [RUN])
     settings = run_settings(spark, base).select(RUN, "label_names", F.size("label_names").alias("m"))
+    most = settings.agg(F.max("m")).first()[0] or 0
+    if most > max_classes:
+        raise ValueError(f"a run has {most} classes; the table has columns for {max_classes}")
     ids = settings.select(RUN, "label_names", "m", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("actual"))
     whole = counts.filter(F.col("actual") == F.floor(F.col("actual")))
     wide = whole.groupBy(RUN, F.col("actual").cast("int").alias("actual")).pivot(
@@ -188,9 +193,15 @@ def split_valid_scores(df: DataFrame, settings: DataFrame) -> tuple[DataFrame, D
     return checked.filter(~any_bad).select(*cols), checked.filter(any_bad).select(*cols, reasons.alias("reason"))
 
 
-def validate_holdout_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Per run: rows, re-deliveries and counts of each kind of bad row."""
-    checked = score_checks(raw_scores(spark, base), run_settings(spark, base))
+def validate_holdout_scores(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Per run: rows, re-deliveries and counts of each kind of bad row.
+
+    Bad rows are first written to ``quarantine`` with the reasons they failed
+    (by default a new folder under the shared checkpoint folder)."""
+    delivered, settings = raw_scores(spark, base), run_settings(spark, base)
+    _, failed = split_valid_scores(delivered, settings)
+    failed.write.parquet(quarantine or shared_dir(spark, "score-quarantine"))
+    checked = score_checks(delivered, settings)
     per_pair = checked.groupBy(RUN, REQ).agg(F.count(F.lit(1)).alias("c"))
     dups = per_pair.groupBy(RUN).agg(F.sum(F.col("c") - 1).alias("duplicates"))
     agg = checked.groupBy(RUN).agg(

@@ -28,13 +28,14 @@ def svm_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "svm_lines")
 
 
-def parse_libsvm_lines(spark: SparkSession, base: str) -> DataFrame:
+def parse_libsvm_lines(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Accepted LIBSVM lines as labelled sparse rows (0-based indices);
-    rejected lines go to a quarantine table with file, line and reason."""
+    rejected lines go to ``quarantine`` with file, line and reason (by default
+    a new folder under the shared checkpoint folder)."""
     # parse once: the quarantine write and the accepted rows share the result
     classified = L.classify_lines(svm_lines(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
     accepted, quarantined = L.split_classified(classified)
-    quarantined.write.mode("overwrite").parquet(shared_dir(spark, "libsvm-quarantine"))
+    quarantined.write.parquet(quarantine or shared_dir(spark, "libsvm-quarantine"))
     return accepted
 
 
@@ -65,7 +66,7 @@ def detect_upload_format(spark: SparkSession, base: str) -> DataFrame:
 def _fit_file(train: DataFrame, test: DataFrame, n_classes: int) -> tuple[int, float | None]:
     """Fit one file's logistic model and return (test rows, accuracy)."""
     rows_tested = test.count()
-    if rows_tested == 0 or n_classes < 2:
+    if rows_tested == 0 or n_classes < 2 or train.isEmpty():
         return rows_tested, None
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0)
     model = lr.fit(train)
@@ -81,11 +82,14 @@ def classify_libsvm_lines(spark: SparkSession, lines: DataFrame, work: str, para
     and read back with Spark's LIBSVM reader at the file's width. Models are
     fitted concurrently from a thread pool, each a distributed Spark job
     that reads only its own file's folder. Returns (per-file report,
-    unsupported files).
+    unsupported files); the unsupported ones are also written under ``work``.
+    A file without an accepted line is reported with no rows and no width.
     """
     ext = L.extension(F.col("file_name"))
     fmt = L.upload_format(ext)
     unsupported = lines.filter(fmt.isNull() | (fmt != "libsvm")).select("file_name", ext.alias("extension")).distinct()
+    unsupported.write.parquet(f"{work}/unsupported")
+    unsupported = spark.read.parquet(f"{work}/unsupported")
     readable = lines.filter(fmt == "libsvm")
     accepted, quarantined = L.parse_lines(readable)
     classes = L.label_classes(accepted)
@@ -106,27 +110,24 @@ def classify_libsvm_lines(spark: SparkSession, lines: DataFrame, work: str, para
     files = usable.groupBy("file_name", "file_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.array_max("indices") + 1).alias("width"),
-        F.countDistinct(F.when(F.col("side") == "train", F.col("class_id"))).alias("train_classes"),
-        F.max("class_id").alias("max_class"),
+        F.countDistinct("class_id").alias("classes"),
     ).collect()
-    if not files:
-        empty = spark.createDataFrame([], "file_name string, rows bigint, width int, rows_tested bigint, accuracy double")
-        return empty, unsupported
-    max_width = max(int(r["width"] or 1) for r in files)
-    back = L.read_libsvm(spark, f"{work}/libsvm", max_width)
+    max_width = max((int(r["width"] or 1) for r in files), default=1)
+    back = L.read_libsvm(spark, f"{work}/libsvm", max_width) if files else None
 
     def run(r):
         width = int(r["width"] or 1)
         part = back.filter(F.col("file_key") == r["file_key"]).select(
             "side", "label", array_to_vector(F.slice(vector_to_array("features"), 1, width)).alias("features")
         )
-        tested, acc = _fit_file(part.filter(F.col("side") == "train"), part.filter(F.col("side") == "test"), int(r["train_classes"]))
+        tested, acc = _fit_file(part.filter(F.col("side") == "train"), part.filter(F.col("side") == "test"), int(r["classes"]))
         return (r["file_name"], int(r["rows"]), width, tested, acc)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, files))
     report = spark.createDataFrame(results, "file_name string, rows bigint, width int, rows_tested bigint, accuracy double")
-    return report, unsupported
+    whole = readable.select("file_name").distinct().join(report, "file_name", "left")
+    return whole.fillna(0, ["rows", "rows_tested"]), unsupported
 
 
 def classify_libsvm_uploads(spark: SparkSession, base: str) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from classifykit.streaming.files import file_stream
+
 KEYS = ["run_id", "request_id"]
 
 
-def score_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def score_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet score files landing in ``folder`` as a de-duplicated stream."""
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    src = file_stream(spark, files_per_batch).schema(schema).parquet(folder)
     return src.dropDuplicates(KEYS)
 
 

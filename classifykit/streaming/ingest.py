@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classifykit.sources import libsvm as L
 from classifykit.sources.csv import CORRUPT, read_options, restore_empty
+from classifykit.streaming.files import file_stream
 
 
 def _per_batch(table: str, quarantine: str, split):
@@ -28,15 +29,14 @@ def _per_batch(table: str, quarantine: str, split):
 
 
 def start_csv_ingest(
-    spark: SparkSession, folder: str, schema: T.StructType, checkpoint: str, table: str, quarantine: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, checkpoint: str, table: str, quarantine: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append CSV request files landing in ``folder`` to ``table``."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     src = (
-        spark.readStream.options(**read_options())
+        file_stream(spark, files_per_batch).options(**read_options())
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("maxFilesPerTrigger", files_per_batch)
         .schema(with_corrupt)
         .csv(folder)
         .withColumn("_file", F.col("_metadata.file_path"))
@@ -71,12 +71,12 @@ def _escape(text: str) -> str:
 
 
 def start_libsvm_ingest(
-    spark: SparkSession, folder: str, checkpoint: str, table: str, quarantine: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, checkpoint: str, table: str, quarantine: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Parse LIBSVM files landing in ``folder`` into labelled sparse rows;
     bad lines go to ``quarantine`` with file, line number and reason."""
     files = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        file_stream(spark, files_per_batch)
         .option("recursiveFileLookup", "true")
         .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")

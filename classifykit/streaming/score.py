@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from classifykit.operators.models import TrainedModel, score
+from classifykit.streaming.files import file_stream
 
 
 def start_scoring(
@@ -25,9 +26,9 @@ def start_scoring(
     checkpoint: str,
     table: str,
     key: str = "request_id",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Score parquet request files landing in ``folder`` into ``table``."""
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder).dropDuplicates([key])
+    src = file_stream(spark, files_per_batch).schema(schema).parquet(folder).dropDuplicates([key])
     scored = score(model, src, keep=[key], cleaned=False).select(F.col(key), "predicted", "probability")
     return scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", table).outputMode("append").start()

@@ -4,7 +4,8 @@ Every 13-word window belongs to the smallest hash among its six-word runs, so
 equal windows always meet in one shard. Neighbouring windows with the same
 smallest hash travel as one segment, and only if several documents have that
 hash. Each shard indexes its segments in a wavelet matrix and searches it
-backwards with the windows of the same segments as they stream by.
+backwards with the windows of the same segments as they stream by. Only texts
+that lose words are shuffled to meet the places found; the others stay put.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from classifykit.llm.words import Words, ngrams, text_slices
 
 _RUN = 6
 _MARK_BITS = 27
+_TEXT_BITS = 24
 _FOUND = "doc_id bigint, content bigint, first int, segment bigint, anchor bigint, low bigint, high bigint, words binary"
 
 
@@ -121,20 +123,30 @@ def _anchors(size: int):
     return run
 
 
-def _shared_anchors(rows: DataFrame, size: int) -> np.ndarray:
-    """Marks by hash prefix for anchors of two documents or more.
+def _marks(rows: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bit for each prefix of the hashes in a column.
 
-    The marks have a fixed size, whatever the corpus. Where they collide, segments travel in vain;
-    no shared one is lost.
+    The marks have a fixed size, whatever the corpus. Where they collide, rows travel in vain; none
+    is lost.
     """
-    found = rows.mapInArrow(_anchors(size), "anchor bigint, low bigint, high bigint").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - _MARK_BITS}) & 63 as int))")
-    marks = found.where("low < high").groupBy(F.shiftrightunsigned("anchor", 64 - _MARK_BITS + 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    packed = np.zeros(1 << (_MARK_BITS - 6), np.int64)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")
+    marks = rows.groupBy(F.shiftrightunsigned(column, 64 - bits + 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    packed = np.zeros(1 << (bits - 6), np.int64)
     packed[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     return packed.view(np.uint64)
 
 
+def _is_marked(marks: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    place = hashes >> np.uint64(64 - bits)
+    return (marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _shared_anchors(rows: DataFrame, size: int) -> np.ndarray:
+    """Marks for anchors of two documents or more."""
+    found = rows.mapInArrow(_anchors(size), "anchor bigint, low bigint, high bigint").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return _marks(found.where("low < high"), "anchor", _MARK_BITS)
+
+
 def _cut(size: int, marks):
     """For each marked segment its place in a document, and once for each slice of texts its words."""
 
@@ -144,8 +156,7 @@ def _cut(size: int, marks):
             for start, texts in text_slices(batch.column(2), 4 << 20):
                 words = Words(texts)
                 row, first, end, anchor = _segments(words, size)
-                place = anchor >> np.uint64(64 - _MARK_BITS)
-                marked = (marks.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                marked = _is_marked(marks.value, anchor, _MARK_BITS)
                 row, first, end, anchor = (a[marked] for a in (row, first, end, anchor))
                 if not len(row):
                     continue
@@ -223,6 +234,17 @@ def _search(size: int, shard_bytes: int):
     return run
 
 
+def _texts(marks, losing: bool):
+    """The rows whose text is marked as losing words, or the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = _is_marked(marks.value, batch.column(1).to_numpy().view(np.uint64), _TEXT_BITS)
+            yield batch.filter(pa.array(marked == losing))
+
+    return run
+
+
 def _remove(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,7 +290,11 @@ def remove_shared_passages(docs: DataFrame, size: int = 13, shard_bytes: int = 8
     places = found.where("doc_id is not null").select("doc_id", "content", "first", "segment").join(earliest, "segment")
     starts = F.expr("filter(transform(earliest, (d, k) -> if(d < doc_id, first + k, -1)), x -> x >= 0)")
     shared = places.select("doc_id", "content", starts.alias("starts")).where(F.size("starts") > 0).groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))
-    return rows.join(shared, ["doc_id", "content"], "left").select("doc_id", "text", F.flatten("starts").alias("starts")).mapInArrow(_remove(size), "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
+    shared = stored(shared.withColumn("starts", F.flatten("starts")), "passage-places")
+    losing = docs.sparkSession.sparkContext.broadcast(_marks(shared, "content", _TEXT_BITS))
+    moved = rows.mapInArrow(_texts(losing, True), rows.schema).join(shared, ["doc_id", "content"], "left").select("doc_id", "text", "starts")
+    still = rows.mapInArrow(_texts(losing, False), rows.schema).select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("starts"))
+    return moved.unionAll(still).mapInArrow(_remove(size), "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
 
 
 def remove_from_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,12 +40,12 @@ def split_is_train(key: Column | str, ratio: float | Column = 0.7, seed: int | C
 
 def numeric_or_null(c: Column) -> Column:
     """Cast to double, turning NaN into null so it counts as missing."""
-    d = c.cast("double")
+    d = c.try_cast("double")
     return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
 
 
 def is_missing_number(c: Column) -> Column:
-    d = c.cast("double")
+    d = c.try_cast("double")
     return d.isNull() | F.isnan(d)
 
 

@@ -163,8 +163,8 @@ def drop_missing_target(df: DataFrame, target: str) -> DataFrame:
 
 
 def cast_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Cast the given columns to double in one projection (NaN kept)."""
-    return df.withColumns({c: F.col(quote(c)).cast("double") for c in cols})
+    """Cast the given columns to double in one projection (NaN kept, text that is no number becomes null)."""
+    return df.withColumns({c: F.col(quote(c)).try_cast("double") for c in cols})
 
 
 def column_medians(df: DataFrame, cols: list[str], relative_error: float = 0.01) -> dict[str, float]:

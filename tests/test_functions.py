@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from classifykit.functions.columns import split_fraction, split_is_train
+from classifykit.functions.columns import numeric_or_null, split_fraction, split_is_train
 from classifykit.operators.split import random_split
 
 
@@ -55,3 +55,8 @@ def test_read_dataset_dispatch(spark, tmp_path):
     p.write_text("1 1:0.5\n0 2:1.5\n")
     df = read_dataset(spark, str(p), num_features=2)
     assert df.count() == 2
+
+
+def test_text_that_is_no_number_reads_as_missing(spark):
+    rows = spark.createDataFrame([("1.5",), ("n/a",), (None,)], "v string")
+    assert [r[0] for r in rows.select(numeric_or_null(F.col("v"))).collect()] == [1.5, None, None]

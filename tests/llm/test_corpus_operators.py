@@ -120,6 +120,16 @@ def test_personal_data_and_notices(docs):
     assert [(r.doc_id, r.license) for r in licenses.find_notices(docs).collect()] == [(15, "MIT")]
 
 
+def test_every_notice_has_its_own_span(spark):
+    """Made-up texts: two notices in one line, one wrapped over comment lines, and a long text without line breaks."""
+    texts = ["Released under the MIT License. All rights reserved.", "x\n# Licensed under the\n# Apache License,\n# Version 2.0.", "Released under the MIT License. and so on " * 30]
+    found = {}
+    for r in licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.license, texts[r.doc_id][r.start : r.end]))
+    mit = ("MIT", "Released under the MIT License")
+    assert found == {0: [mit, ("all-rights-reserved", "All rights reserved")], 1: [("Apache-2.0", texts[1][4:-1])], 2: [mit] * 30}
+
+
 @pytest.mark.parametrize("shard_bytes", [8 << 20, 1])
 def test_passage_removal_equals_brute_force(docs, shard_bytes):
     first, want = {}, {(None, 2, 0, hashlib.sha256(b"no id").hexdigest())}

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classifykit.llm import bpe, exact_dedup, language_model, licenses, mixing, near_duplicates, passages, personal_data
+from classifykit.llm import bpe, exact_dedup, language_model, license_templates, licenses, mixing, near_duplicates, passages, personal_data
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"word{k % 97} other{k}" for k in range(3000))
@@ -130,6 +130,14 @@ def test_every_notice_has_its_own_span(spark):
     assert found == {0: [mit, ("all-rights-reserved", "All rights reserved")], 1: [("Apache-2.0", texts[1][4:-1])], 2: [mit] * 30}
 
 
+def test_every_license_wording_is_found():
+    templates = license_templates.license_templates()
+    matcher = licenses.NoticeMatcher(templates)
+    assert {"MIT", "ISC", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "GPL-2.0"} <= {spdx for spdx, _, _ in templates}
+    for spdx, wording, _ in templates:
+        assert [(n[2], n[4]) for n in matcher.notices(f"Some words before. {wording}\nAnd after.")] == [(spdx, 0)], wording[:80]
+
+
 @pytest.mark.parametrize("shard_bytes", [8 << 20, 1])
 def test_passage_removal_equals_brute_force(docs, shard_bytes):
     first, want = {}, {(None, 2, 0, hashlib.sha256(b"no id").hexdigest())}

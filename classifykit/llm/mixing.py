@@ -114,17 +114,45 @@ def _is_small(sources: DataFrame, most: int = 100_000) -> bool:
     return sources.count() <= most
 
 
+def whole_copies(taken: DataFrame) -> DataFrame:
+    """Add ``copies`` to rows of source, doc_id, size and taken, one per document.
+
+    The copies of a source hold as many words as it gives to the mix, give or
+    take half its longest text. Only the last document that a shard's quota
+    reaches is wanted in part, so a source has at most one such row for each of
+    its shards. They are rounded in a seeded order, and what one leaves over or
+    takes too much is carried to the next.
+    """
+    part = F.col("taken") % F.col("size")
+    rows = F.array_sort(F.collect_list(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "size", part.alias("part"))))
+    start = F.struct(F.lit(0).cast("bigint").alias("left"), F.array().cast("array<boolean>").alias("more"))
+
+    def carry(state: Column, row: Column) -> Column:
+        left = state["left"] + row["part"]
+        more = 2 * left >= row["size"]
+        return F.struct((left - F.when(more, row["size"]).otherwise(0)).alias("left"), F.concat(state["more"], F.array(more)).alias("more"))
+
+    parts = taken.where(part > 0).groupBy("source").agg(rows.alias("rows")).withColumn("more", F.aggregate("rows", start, carry)["more"])
+    parts = parts.select(F.col("source").alias("__source"), F.explode(F.arrays_zip("rows", "more")).alias("row")).where("row.more")
+    rounded = parts.select("__source", F.col("row.rows.doc_id").alias("__doc_id"), F.lit(1).alias("__more"))
+    same = F.col("source").eqNullSafe(F.col("__source")) & F.col("doc_id").eqNullSafe(F.col("__doc_id"))
+    copies = F.floor(F.col("taken") / F.col("size")) + F.coalesce("__more", F.lit(0))
+    return taken.join(rounded, same, "left").select(*taken.columns, copies.cast("int").alias("copies"))
+
+
 def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with their own columns.
 
-    A document is repeated as often as its taken words fill it, rounded, so one
-    that is wanted twice appears twice and one that is not wanted is left out.
+    Each appears in whole copies: one that is wanted twice appears twice, and
+    one that is not wanted is left out. The copies of each source add up to its
+    target, as near as whole documents come to it.
     """
-    doc_id = options.get("doc_id", "doc_id")
-    taken = mix_sources(docs, **options).where("size > 0").groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__copies"))
-    taken = taken.where("__copies > 0").withColumnRenamed("doc_id", "__mixed_id")
-    joined = docs.join(taken, F.col(doc_id).cast("bigint").eqNullSafe(F.col("__mixed_id")))
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies", "__copy", "__mixed_id")
+    doc_id, source = options.get("doc_id", "doc_id"), options.get("source", "source")
+    taken = mix_sources(docs, **options).where("size > 0").groupBy("source", "doc_id").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    mixed = whole_copies(stored(taken, "mix-taken")).where("copies > 0").select(F.col("source").alias("__mixed_source"), F.col("doc_id").alias("__mixed_id"), F.col("copies").alias("__copies"))
+    same = F.col(doc_id).cast("bigint").eqNullSafe(F.col("__mixed_id")) & F.col(source).cast("string").eqNullSafe(F.col("__mixed_source"))
+    joined = docs.join(mixed, same)
+    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies", "__copy", "__mixed_id", "__mixed_source")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

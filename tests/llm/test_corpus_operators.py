@@ -113,6 +113,18 @@ def test_mix_stays_within_bounds(docs):
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t or "")) for i, t in TEXTS}
 
 
+@pytest.mark.parametrize("share", [0.4, 0.6, 1.4])
+def test_a_mix_of_long_texts_meets_its_target(spark, share):
+    """Made-up texts that each fill a shard."""
+    texts = spark.range(60).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (900 + F.col("id") * 7).cast("int")).alias("text"), F.when(F.col("id") % 3 > 0, "long").alias("source"))
+    options = {"weights": (1,), "share": share, "shard_words": 1000}
+    wanted = {r.source: r.target for r in mixing.mix_sources(texts, **options).select("source", "target").distinct().collect()}
+    drawn = mixing.draw_mix(texts, **options).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("word"))).alias("words"))
+    found = {r.source: r.words for r in drawn.collect()}
+    assert found.keys() == wanted.keys()
+    assert all(abs(found[s] - wanted[s]) <= 1313 / 2 + 64 for s in wanted)
+
+
 def test_personal_data_and_notices(docs):
     rows = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     assert tuple(rows[14][1:5]) == (1, 1, 1, 1)

@@ -2,8 +2,8 @@
 
 The patterns find well-formed e-mail and IP addresses, card and phone numbers.
 The semi-Markov conditional random field reads runs of words that hold a digit
-or an at sign. It scores whole candidate spans of up to four words, and dynamic
-programming picks the boundaries and types together. It learns from the
+or an at sign. It scores whole candidate spans, up to the longest written form of
+a number, and dynamic programming picks the boundaries and types together. It learns from the
 patterns' own finds, and adds spans that look alike but break a pattern's rule.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from classifykit.llm.storage import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_WORDS = 4
+# A card number has up to 19 digits, and each may stand alone.
+MAX_WORDS = 19
 _PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
@@ -61,21 +62,20 @@ def _features(span: str, words: int) -> np.ndarray:
     parts = span.split(".")
     plain = not re.search(r"[^0-9+(). -]", span)
     seen = [1, n == 0, 0 < n < 7, 7 <= n < 10, 10 <= n < 14, 14 <= n < 20, n >= 20, plain, plain and span.startswith("+"), "@" in span, bool(re.search(r"@[^@.]+\.[^@]+$", span))]
-    seen += [len(parts) == 4 and all(p.isdigit() and len(p) < 4 for p in parts), n > 13 and plain and luhn(digits), words == 1, words == 2, words > 2, "(" in span, span.count("@") > 1]
+    seen += [len(parts) == 4 and all(p.isdigit() and len(p) < 4 for p in parts), n > 13 and plain and luhn(digits), words == 1, words == 2, words > 2, words > 4, words > 7, "(" in span, span.count("@") > 1]
     return np.array(seen, float)
 
 
-def _candidates(run: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarray]:
-    """(number of words, spans as (first word, end word, start, end), features) of a run."""
-    words = [m.span() for m in _WORD.finditer(run)]
+def _candidates(run: str, words: list[tuple[int, int]], first: int = 0, last: int | None = None) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
+    """(spans as (first word, end word, start, end), features) of a run, for spans that begin at the words from ``first`` to ``last``."""
     spans, seen = [], []
-    for i, (start, _) in enumerate(words):
+    for i, (start, _) in enumerate(words[first:last], first):
         for j in range(i, min(i + MAX_WORDS, len(words))):
             end = start + len(run[start : words[j][1]].rstrip(".,;:!?)\"'"))
             begin = start + len(run[start:end]) - len(run[start:end].lstrip("\"'"))
             spans.append((i, j + 1, begin, end))
             seen.append(_features(run[begin:end], j + 1 - i))
-    return len(words), spans, np.array(seen)
+    return spans, np.array(seen)
 
 
 def _forward(n: int, spans: list, scores: np.ndarray, reverse: bool = False) -> np.ndarray:
@@ -98,7 +98,8 @@ def train_field(texts: list[str], steps: int = 60, rate: float = 0.5, most: int
         for m in _RUN.finditer(text):
             if m.end() - m.start() > 300 or len(lessons) == most:
                 continue
-            n, spans, seen = _candidates(m[0])
+            words = [w.span() for w in _WORD.finditer(m[0])]
+            n, (spans, seen) = len(words), _candidates(m[0], words)
             gold, at = [], 0
             while at < n:
                 here = [(k, known[m.start() + s[2], m.start() + s[3]]) for k, s in enumerate(spans) if s[0] == at and (m.start() + s[2], m.start() + s[3]) in known]
@@ -106,7 +107,7 @@ def train_field(texts: list[str], steps: int = 60, rate: float = 0.5, most: int
                 gold.append((k, kind))
                 at = spans[k][1]
             lessons.append((n, spans, seen, gold))
-    weights = np.zeros((18, len(KINDS) + 1))
+    weights = np.zeros((20, len(KINDS) + 1))
     history = np.full_like(weights, 1e-6)
     for _ in range(steps if lessons else 0):
         slope = -0.001 * weights
@@ -126,22 +127,20 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
     """The best joint choice of boundaries and types in every run of the text."""
     found = []
     for m in _RUN.finditer(text):
-        words = list(_WORD.finditer(m[0]))
+        words = [w.span() for w in _WORD.finditer(m[0])]
+        best: list = [(0.0, 0, 0, 0, 0)] + [(-np.inf, 0, 0, 0, 0)] * len(words)
         for at in range(0, len(words), 64):
-            part = words[at : at + 64]
-            n, spans, seen = _candidates(m[0][part[0].start() : part[-1].end()])
+            spans, seen = _candidates(m[0], words, at, at + 64)
             scores = seen @ weights
-            best: list = [(0.0, None)] + [(-np.inf, None)] * n
-            for k, (i, j, *_) in enumerate(spans):
-                kind = int(scores[k].argmax())
-                if best[i][0] + scores[k, kind] > best[j][0]:
-                    best[j] = (best[i][0] + scores[k, kind], (k, kind))
-            while n:
-                k, kind = best[n][1]
-                base = m.start() + part[0].start()
-                if kind:
-                    found.append((base + spans[k][2], base + spans[k][3], KINDS[kind - 1]))
-                n = spans[k][0]
+            for (i, j, start, end), score, kind in zip(spans, scores.max(1).tolist(), scores.argmax(1).tolist()):
+                if best[i][0] + score > best[j][0]:
+                    best[j] = (best[i][0] + score, i, start, end, kind)
+        n = len(words)
+        while n:
+            _, before, start, end, kind = best[n]
+            if kind:
+                found.append((m.start() + start, m.start() + end, KINDS[kind - 1]))
+            n = before
     return found
 
 

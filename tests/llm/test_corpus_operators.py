@@ -132,6 +132,15 @@ def test_personal_data_and_notices(docs):
     assert [(r.doc_id, r.license) for r in licenses.find_notices(docs).collect()] == [(15, "MIT")]
 
 
+def test_long_numbers_are_found_whole_in_long_lists():
+    """Made-up phone numbers in six groups, at every place around the 64th word of a line."""
+    numbers = [f"+33 {k % 9 + 1} {k + 10} {k + 20} {k + 30} {k + 40}" for k in range(40)]
+    weights = personal_data.train_field([f"call {number} or room {k} 12a 7b" for k, number in enumerate(numbers)])
+    for before in range(56, 68):
+        text = "7b " * before + numbers[5] + " 12a" * 80
+        assert personal_data.field_spans(text, weights) == [(3 * before, 3 * before + len(numbers[5]), "phone")]
+
+
 def test_every_notice_has_its_own_span(spark):
     """Made-up texts: two notices in one line, one wrapped over comment lines, and a long text without line breaks."""
     texts = ["Released under the MIT License. All rights reserved.", "x\n# Licensed under the\n# Apache License,\n# Version 2.0.", "Released under the MIT License. and so on " * 30]

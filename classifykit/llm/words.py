@@ -62,16 +62,17 @@ class Words:
 
     ``data``: its bytes; ``rows``: byte offset of each row; ``starts`` and
     ``ends``: byte positions of each word; ``first``: the index of each row's
-    first word, with the number of words at the end.
+    first word, with the number of words at the end. ``gaps``: which bytes
+    separate words.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, gaps: np.ndarray = SPACE):
         n = len(texts)
         rows = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + n + 1]
         size = int(rows[-1] - rows[0])
         self.data = np.frombuffer(texts.buffers()[2], np.uint8)[rows[0] : rows[-1]] if size else np.zeros(0, np.uint8)
         self.rows = rows - rows[0]
-        space = SPACE[self.data]
+        space = gaps[self.data]
         edge = np.ones(size + 1, bool)
         edge[1:-1] = space[1:] != space[:-1]
         edge[self.rows] = True

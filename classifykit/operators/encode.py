@@ -27,7 +27,7 @@ from classifykit.operators.prepare import FeatureSpec
 WORK_PREFIX = "__ck_"
 LABEL_COL = WORK_PREFIX + "label"
 FEATURES_COL = WORK_PREFIX + "features"
-DEFAULT_CARDINALITY_LIMIT = 1000
+DEFAULT_CARDINALITY_LIMIT = 10000
 MAX_CLASSES = 10000
 
 

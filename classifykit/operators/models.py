@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from classifykit.functions.columns import quote
 from classifykit.operators.encode import (
+    DEFAULT_CARDINALITY_LIMIT,
     FEATURES_COL,
     LABEL_COL,
     FeatureEncoder,
@@ -129,7 +130,7 @@ def fit_classifier(
     classes: LabelDictionary,
     model: str = LOGISTIC,
     params: dict | None = None,
-    cardinality_limit: int = 1000,
+    cardinality_limit: int = DEFAULT_CARDINALITY_LIMIT,
 ) -> TrainedModel:
     """Fit feature encoders and the classifier on cleaned training rows.
 

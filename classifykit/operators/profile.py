@@ -88,7 +88,7 @@ def category_values(df: DataFrame, cols: list[str], limit: int = 200, fill: str
     return ranked.select("column", "position", "value").unionByName(empty)
 
 
-def exact_cardinality(df: DataFrame, cols: list[str], limit: int = 1000, fill: str = "Unknown") -> DataFrame:
+def exact_cardinality(df: DataFrame, cols: list[str], limit: int = 10000, fill: str = "Unknown") -> DataFrame:
     """Exact distinct filled values per feature and whether it exceeds ``limit``."""
     pairs = text_pairs(df, cols, fill).distinct()
     counts = pairs.groupBy("column").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values"))

@@ -3,7 +3,8 @@
 The keyed split hashes each row's key with the seed, so a row's side never
 depends on partitioning, row order or how many copies of it exist. The
 keyless split is Spark's ``randomSplit`` on a persisted input, so both sides
-come from one draw.
+come from one draw. Tables without a key can also get stored row numbers, which
+then serve as one.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classifykit.functions.columns import split_fraction, split_is_train
+from classifykit.session import shared_dir
 
 IN_TRAIN = "in_train"
+ROW_KEY = "__ck_row"
 
 
 def hash_split(df: DataFrame, key: str, ratio: float = 0.7, seed: int = 42, with_u: bool = False) -> DataFrame:
@@ -41,3 +44,16 @@ def random_split(df: DataFrame, ratio: float = 0.7, seed: int = 42) -> tuple[Dat
     stable = df.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = stable.randomSplit([ratio, 1.0 - ratio], seed=int(seed))
     return train, test
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``__ck_row``.
+
+    Numbers depend on partitioning, so they are drawn once and written to the
+    shared checkpoint folder: whoever reads the rows again, after a lost
+    executor too, finds the same numbers.
+    """
+    folder = shared_dir(df.sparkSession, "keyed-rows")
+    numbered = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder)

@@ -20,10 +20,11 @@ from classifykit.operators.encode import (
     fit_feature_pipeline,
     frequency_index,
 )
-from classifykit.operators.encode import LABEL_COL, LabelDictionary
+from classifykit.operators.encode import DEFAULT_CARDINALITY_LIMIT, LABEL_COL, LabelDictionary
 from classifykit.operators.inspect import coefficient_table, tree_table
 from classifykit.operators.knn_table import fit_table_knn, table_neighbors, table_predict
 from classifykit.operators.metrics import confusion_counts, evaluate, full_confusion
+from classifykit.operators.model_store import load_model, save_model
 from classifykit.operators.models import KNN, LOGISTIC, TREE, fit_classifier, score
 from classifykit.session import materialize, shared_dir
 from classifykit.sources.csv import write_predictions
@@ -71,10 +72,20 @@ def _prediction_rows(scored: DataFrame) -> DataFrame:
     )
 
 
-def classify_requests_logistic(spark: SparkSession, base: str) -> DataFrame:
+def classify_requests_logistic(spark: SparkSession, base: str, model_folder: str | None = None) -> DataFrame:
     """Logistic regression holdout: every test request with actual and
-    predicted decision and one probability per class."""
-    return _prediction_rows(_holdout(spark, base, LOGISTIC, FEATURES).scored)
+    predicted decision and one probability per class. The fitted model stays
+    in ``model_folder``, by default a new one under the checkpoint folder."""
+    run = _holdout(spark, base, LOGISTIC, FEATURES)
+    save_model(run.model, model_folder or shared_dir(spark, "request-model"))
+    return _prediction_rows(run.scored)
+
+
+def classify_keyless_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The logistic holdout job for an upload without a key column: each row
+    is drawn into one side of the split, and exact repeats may part."""
+    upload = labelled_requests(spark, base).drop(KEY)
+    return classify_table(upload, None, TARGET, FEATURES, LOGISTIC).scored.select(F.col("actual").cast("string"), "predicted", "probability")
 
 
 def classify_requests_tree(spark: SparkSession, base: str) -> DataFrame:
@@ -242,9 +253,9 @@ def category_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_cardinality(spark: SparkSession, base: str) -> DataFrame:
-    """Exact distinct values per categorical feature, flagged above 1000."""
+    """Exact distinct values per categorical feature, flagged above 10,000."""
     df = drop_missing_target(labelled_requests(spark, base), TARGET)
-    return profile.exact_cardinality(df, CARDINALITY_FEATURES, 1000)
+    return profile.exact_cardinality(df, CARDINALITY_FEATURES, DEFAULT_CARDINALITY_LIMIT)
 
 
 def approx_category_cardinality(spark: SparkSession, base: str) -> DataFrame:
@@ -283,17 +294,28 @@ def _distinct_new(spark: SparkSession, base: str) -> DataFrame:
     return new_requests(spark, base).dropDuplicates([KEY])
 
 
+def stored_request_model(spark: SparkSession, base: str, model: str, params: dict | None = None, folder: str | None = None) -> str:
+    """Fit a model on all labelled requests and store it with its fill values and categories; returns its folder."""
+    prepared, trained = fit_on_all(labelled_requests(spark, base), KEY, TARGET, FEATURES, model, params)
+    path = save_model(trained, folder or shared_dir(spark, "request-model"))
+    prepared.release()
+    return path
+
+
+def _score_new(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    model = load_model(spark, folder)
+    return score(model, _distinct_new(spark, base), keep=[KEY], cleaned=False).select(KEY, "predicted", "probability")
+
+
 def score_new_requests(spark: SparkSession, base: str) -> DataFrame:
     """Score every new request with logistic regression fitted on all
-    labelled requests, using the stored fill values and categories."""
-    _, model = fit_on_all(labelled_requests(spark, base), KEY, TARGET, FEATURES, LOGISTIC)
-    return score(model, _distinct_new(spark, base), keep=[KEY], cleaned=False).select(KEY, "predicted", "probability")
+    labelled requests, as loaded from storage with its fill values and categories."""
+    return _score_new(spark, base, stored_request_model(spark, base, LOGISTIC))
 
 
 def score_new_requests_tree(spark: SparkSession, base: str) -> DataFrame:
     """Score every new request with a depth-5 tree fitted on all labelled requests."""
-    _, model = fit_on_all(labelled_requests(spark, base), KEY, TARGET, FEATURES, TREE, {"max_depth": 5, "seed": 42})
-    return score(model, _distinct_new(spark, base), keep=[KEY], cleaned=False).select(KEY, "predicted", "probability")
+    return _score_new(spark, base, stored_request_model(spark, base, TREE, {"max_depth": 5, "seed": 42}))
 
 
 def score_new_requests_knn(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -493,7 +515,7 @@ CATEGORY_CARDINALITY_SQL = _LABELLED_TEXT_PAIRS_SQL.format(
   UNION SELECT 'received_at', coalesce(received_at::VARCHAR, 'Unknown') FROM r
   UNION SELECT 'notes', coalesce(notes, 'Unknown') FROM r"""
 ) + """
-SELECT "column", count(*)::BIGINT AS distinct_values, count(*) > 1000 AS over_limit FROM pairs GROUP BY "column"
+SELECT "column", count(*)::BIGINT AS distinct_values, count(*) > 10000 AS over_limit FROM pairs GROUP BY "column"
 """
 
 NUMERIC_FILL_VALUES_EXACT_SQL = "\nUNION ALL\n".join(

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from classifykit.functions.columns import split_is_train
 from classifykit.operators import knn as K
 from classifykit.operators.encode import distinct_sorted
+from classifykit.operators.model_store import load_model, save_model
 from classifykit.operators.models import KNN, LOGISTIC, TREE
-from classifykit.plans.workflow import classify_vectors
 from classifykit.operators.split import random_split
+from classifykit.operators.vector_models import fit_vectors, predict_vectors
+from classifykit.plans.workflow import classify_vectors
+from classifykit.session import shared_dir
 from classifykit.sources.tables import read_table
 
 KEY = "vec_id"
@@ -94,6 +97,22 @@ def classify_vectors_knn(spark: SparkSession, base: str, k: int = 5) -> DataFram
     return classify_vectors(raw_vectors(spark, base), KEY, model=KNN, params={"k": k})
 
 
+def score_unlabelled_vectors(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The class that each of the three models predicts for every vector
+    without a label. The models learn from all labelled vectors, are stored
+    under ``folder`` and predict as loaded from there. A vector with a missing
+    feature keeps its row, with no prediction."""
+    df = raw_vectors(spark, base)
+    folder = folder or shared_dir(spark, "vector-models")
+    out = df.filter(F.col("label").isNull() | F.isnan("label"))
+    models = {LOGISTIC: {"family": "multinomial", "max_iter": 100}, TREE: {"max_depth": 5, "seed": SEED, "max_bins": 32}, KNN: {"k": 5}}
+    for name, params in models.items():
+        save_model(fit_vectors(df, KEY, model=name, params=params), f"{folder}/{name}")
+        scored = predict_vectors(load_model(spark, f"{folder}/{name}"), out, KEY, keep=[c for c in out.columns if c != KEY])
+        out = scored.withColumnRenamed("prediction", name).drop("probability")
+    return out.select(KEY, *models)
+
+
 def knn_vote_shares(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Each test vector's votes and vote share for every training class."""
     votes, classes, _ = _knn_votes(spark, base, k)

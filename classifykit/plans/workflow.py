@@ -19,13 +19,14 @@ from classifykit.functions.columns import quote, split_is_train
 from classifykit.operators.encode import (
     LABEL_COL,
     LabelDictionary,
-    distinct_sorted,
     fit_label_dictionary,
     fit_numeric_label_dictionary,
 )
 from classifykit.operators.knn_table import TableKnn, fit_table_knn, table_predict
 from classifykit.operators.models import KNN, TrainedModel, fit_classifier, score
 from classifykit.operators.prepare import FeatureSpec, apply_spec, drop_missing_target, learn_spec
+from classifykit.operators.split import ROW_KEY, with_row_key
+from classifykit.operators.vector_models import fit_vectors, labelled_vectors, predict_vectors
 
 
 @dataclass
@@ -36,13 +37,15 @@ class PreparedTable:
     spec: FeatureSpec
     classes: LabelDictionary
     key: str
+    cached: DataFrame
 
     def split(self, ratio: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
         flag = split_is_train(self.key, ratio, seed)
         return self.rows.filter(flag), self.rows.filter(~flag)
 
     def release(self) -> None:
-        self.rows.unpersist()
+        """Free the cached input; rows that are still read come from the source again."""
+        self.cached.unpersist()
 
 
 def prepare_labelled(
@@ -72,7 +75,7 @@ def prepare_labelled(
         else:
             classes = fit_label_dictionary(cleaned, target)
     labelled = cleaned.withColumn(LABEL_COL, classes.encode(F.col(quote(target))))
-    return PreparedTable(rows=labelled, spec=spec, classes=classes, key=key)
+    return PreparedTable(rows=labelled, spec=spec, classes=classes, key=key, cached=base)
 
 
 @dataclass
@@ -84,7 +87,7 @@ class HoldoutRun:
 
 def classify_table(
     df: DataFrame,
-    key: str,
+    key: str | None,
     target: str,
     features: list[str],
     model: str = "logistic_regression",
@@ -92,9 +95,16 @@ def classify_table(
     ratio: float = 0.7,
     seed: int = 42,
 ) -> HoldoutRun:
-    """Hash-split holdout run for a table with a key. ``scored`` holds
-    key, actual (target text), label (class id), prediction, predicted and
-    probability for every test row."""
+    """Hash-split holdout run. ``scored`` holds key, actual (target text),
+    label (class id), prediction, predicted and probability for every test row.
+
+    A table without a key (None) gets row numbers first, written once to
+    shared storage; the split draws on them, so it is random whatever the rows
+    hold, and exact repeats may part. ``scored`` has no key then."""
+    if key is None:
+        run = classify_table(with_row_key(df.select(*map(quote, [target, *features]))), ROW_KEY, target, features, model, params, ratio, seed)
+        run.scored = run.scored.drop(ROW_KEY)
+        return run
     prepared = prepare_labelled(df, key, target, features)
     train, test = prepared.split(ratio, seed)
     keep = [key, target, LABEL_COL]
@@ -137,44 +147,14 @@ def classify_vectors(
     ratio: float = 0.7,
     seed: int = 42,
 ) -> DataFrame:
-    """Holdout run on existing label and feature-array columns, without
-    cleaning or encoding (the LIBSVM path). Rows with a null label or a NaN
-    element are left out. Class values are used as they are; k-NN votes are
-    over the training classes in ascending order.
+    """Holdout run on existing label and feature columns (arrays or ML
+    vectors), without cleaning or encoding. Rows with a missing label or
+    feature are left out; labels may be any class values.
 
     Returns key, label, prediction and probability for every test row.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    from classifykit.operators import knn as K
-    from classifykit.operators.models import make_classifier
-
-    usable = df.filter(
-        F.col(quote(label)).isNotNull() & ~F.isnan(F.col(quote(label))) & ~F.exists(F.col(quote(features)), lambda x: F.isnan(x))
-    )
+    usable = labelled_vectors(df, label, features)
     flag = split_is_train(key, ratio, seed)
-    train, test = usable.filter(flag), usable.filter(~flag)
-    p = dict(params or {})
-    if model == KNN:
-        k = int(p.get("k", 5))
-        first = train.select(quote(features)).first()
-        dims = len(first[0]) if first is not None else 0
-        classes = distinct_sorted(train.select(F.col(quote(label)).cast("double").alias("label")))
-        ids = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(c)), F.lit(float(i)))])
-        tr = train.select(F.col(quote(key)).alias(K.TID), F.element_at(ids, F.col(quote(label)).cast("double")).alias(K.LABEL), F.col(quote(features)).alias(K.X))
-        te = test.select(F.col(quote(key)).alias(K.QID), F.col(quote(features)).alias(K.X))
-        votes = K.vote(K.neighbors(te, K.build_index(tr, k, dims), k), k, len(classes))
-        decode = F.array(*[F.lit(float(c)) for c in classes])
-        return test.select(quote(key), quote(label)).join(votes.withColumnRenamed(K.QID, key), key).select(
-            quote(key), F.col(quote(label)).cast("double").alias("label"),
-            F.element_at(decode, F.col("prediction").cast("int") + 1).alias("prediction"), "probability"
-        )
-    clf = make_classifier(model, p, label_col="__ck_y", features_col="__ck_x")
-
-    def as_vectors(d: DataFrame) -> DataFrame:
-        return d.select(quote(key), F.col(quote(label)).cast("double").alias("__ck_y"), array_to_vector(F.col(quote(features))).alias("__ck_x"))
-
-    fitted = clf.fit(as_vectors(train))
-    return fitted.transform(as_vectors(test)).select(
-        quote(key), F.col("__ck_y").alias("label"), F.col("prediction").cast("double"), vector_to_array("probability", "float64").alias("probability")
-    )
+    fitted = fit_vectors(usable.filter(flag), key, label, features, model, params)
+    scored = predict_vectors(fitted, usable.filter(~flag), key, features, keep=[label])
+    return scored.select(quote(key), F.col(quote(label)).cast("double").alias("label"), "prediction", "probability")

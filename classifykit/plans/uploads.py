@@ -7,21 +7,21 @@ same jobs run on files read from a folder with
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classifykit.functions.columns import split_fraction
-from classifykit.session import shared_dir
+from classifykit.operators.grouped_logistic import fit_logistic_groups, score_logistic_groups
+from classifykit.operators.grouped_tree import fit_tree_groups, score_tree_groups
+from classifykit.operators.models import LOGISTIC, TREE
+from classifykit.session import materialize, shared_dir
 from classifykit.sources import libsvm as L
 from classifykit.sources.tables import read_table
 
 RATIO = 0.7
 SEED = 42
+GROUPED = {LOGISTIC: (fit_logistic_groups, score_logistic_groups), TREE: (fit_tree_groups, score_tree_groups)}
 
 
 def svm_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -63,78 +63,66 @@ def detect_upload_format(spark: SparkSession, base: str) -> DataFrame:
     return paths.select("path", ext.alias("extension"), L.upload_format(ext).alias("format"))
 
 
-def _fit_file(train: DataFrame, test: DataFrame, n_classes: int) -> tuple[int, float | None]:
-    """Fit one file's logistic model and return (test rows, accuracy)."""
-    rows_tested = test.count()
-    if rows_tested == 0 or n_classes < 2 or train.isEmpty():
-        return rows_tested, None
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0)
-    model = lr.fit(train)
-    acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return rows_tested, float(acc)
+def _sparse(vectors: Column) -> list[Column]:
+    """``indices`` and ``values`` of an ML vector column."""
+    v = F.unwrap_udt(vectors)
+    dense = F.sequence(F.lit(0), F.size(v["values"]) - 1)
+    return [F.coalesce(v["indices"], dense).alias("indices"), v["values"].alias("values")]
 
 
-def classify_libsvm_lines(spark: SparkSession, lines: DataFrame, work: str, parallelism: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Train one logistic model per LIBSVM upload file on its hash split.
+def classify_libsvm_lines(spark: SparkSession, lines: DataFrame, work: str, model: str = LOGISTIC) -> tuple[DataFrame, DataFrame]:
+    """Train one model per LIBSVM upload file on its hash split, for all files in the same jobs.
 
-    Lines are parsed (bad ones quarantined under ``work``), labels mapped to
-    class ids per file, each file's accepted lines written as LIBSVM text
-    and read back with Spark's LIBSVM reader at the file's width. Models are
-    fitted concurrently from a thread pool, each a distributed Spark job
-    that reads only its own file's folder. Returns (per-file report,
-    unsupported files); the unsupported ones are also written under ``work``.
-    A file without an accepted line is reported with no rows and no width.
+    Lines are parsed (bad ones quarantined under ``work``), each file's accepted
+    lines written as LIBSVM text with the file's own labels and read back with
+    Spark's LIBSVM reader. Returns (per-file report, unsupported files); the
+    unsupported ones are also written under ``work``. A file without an accepted
+    line is reported with no rows and no width. accuracy is null where a file has
+    no test lines, no training lines or fewer than two labels; a test line whose
+    label no training line has counts as wrong.
     """
     ext = L.extension(F.col("file_name"))
     fmt = L.upload_format(ext)
-    unsupported = lines.filter(fmt.isNull() | (fmt != "libsvm")).select("file_name", ext.alias("extension")).distinct()
-    unsupported.write.parquet(f"{work}/unsupported")
-    unsupported = spark.read.parquet(f"{work}/unsupported")
+    lines.filter(fmt.isNull() | (fmt != "libsvm")).select("file_name", ext.alias("extension")).distinct().write.parquet(f"{work}/unsupported")
     readable = lines.filter(fmt == "libsvm")
-    accepted, quarantined = L.parse_lines(readable)
-    classes = L.label_classes(accepted)
-    fractional = accepted.join(classes.filter(~F.col("valid")).select("file_name", "label"), ["file_name", "label"], "left_semi")
-    quarantined.unionByName(
-        fractional.select("file_name", "line_no", F.lit(None).cast("string").alias("line"), F.lit("fractional label").alias("reason"))
-    ).write.mode("overwrite").parquet(f"{work}/quarantine")
-
-    usable = accepted.join(classes.filter("valid").select("file_name", "label", "class_id"), ["file_name", "label"])
+    classified = L.classify_lines(readable, whole_labels=True).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, quarantined = L.split_classified(classified)
+    quarantined.write.parquet(f"{work}/quarantine")
     key = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    usable = usable.withColumn("side", F.when(split_fraction(key, SEED) < RATIO, "train").otherwise("test")).withColumn(
-        "file_key", F.md5("file_name")
-    )
-    usable.select("file_key", "side", L.to_text(F.col("class_id").cast("double"), F.col("indices"), F.col("values")).alias("value")).write.mode(
-        "overwrite"
-    ).partitionBy("file_key", "side").text(f"{work}/libsvm")
-
-    files = usable.groupBy("file_name", "file_key").agg(
+    side = F.when(split_fraction(key, SEED) < RATIO, "train").otherwise("test")
+    text = L.to_text(F.col("label"), F.col("indices"), F.col("values")).alias("value")
+    accepted.select(F.md5("file_name").alias("file_key"), side.alias("side"), text).write.partitionBy("file_key", "side").text(f"{work}/libsvm")
+    sizes = accepted.groupBy("file_name", F.md5("file_name").alias("file_key")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.array_max("indices") + 1).alias("width"),
-        F.countDistinct("class_id").alias("classes"),
-    ).collect()
-    max_width = max((int(r["width"] or 1) for r in files), default=1)
-    back = L.read_libsvm(spark, f"{work}/libsvm", max_width) if files else None
-
-    def run(r):
-        width = int(r["width"] or 1)
-        part = back.filter(F.col("file_key") == r["file_key"]).select(
-            "side", "label", array_to_vector(F.slice(vector_to_array("features"), 1, width)).alias("features")
-        )
-        tested, acc = _fit_file(part.filter(F.col("side") == "train"), part.filter(F.col("side") == "test"), int(r["classes"]))
-        return (r["file_name"], int(r["rows"]), width, tested, acc)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, files))
-    report = spark.createDataFrame(results, "file_name string, rows bigint, width int, rows_tested bigint, accuracy double")
-    whole = readable.select("file_name").distinct().join(report, "file_name", "left")
-    return whole.fillna(0, ["rows", "rows_tested"]), unsupported
+        F.sum((side == "test").cast("long")).alias("rows_tested"),
+        (F.countDistinct("label") > 1).alias("several"),
+    )
+    sizes = materialize(readable.select("file_name").distinct().join(sizes, "file_name", "left"))
+    classified.unpersist()
+
+    width = sizes.agg(F.max("width")).first()[0]
+    report = sizes.withColumn("accuracy", F.lit(None).cast("double"))
+    if width is not None:
+        several = sizes.filter("several").select("file_key")
+        rows = L.read_libsvm(spark, f"{work}/libsvm", width).join(several, "file_key").select("file_key", "side", "label", *_sparse(F.col("features")))
+        fit, predict = GROUPED[model]
+        scored = predict(fit(rows.filter("side = 'train'"), "file_key", "label"), rows.filter("side = 'test'"), "file_key")
+        right = scored.groupBy("file_key").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+        report = sizes.join(right, "file_key", "left")
+    report = report.select("file_name", F.coalesce("rows", F.lit(0)).alias("rows"), F.col("width").cast("int"), F.coalesce("rows_tested", F.lit(0)).alias("rows_tested"), "accuracy")
+    return report, spark.read.schema("file_name string, extension string").parquet(f"{work}/unsupported")
 
 
 def classify_libsvm_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Per LIBSVM upload file: accepted rows, width, test rows and test
     accuracy of a logistic model trained on the file's own split."""
-    report, _ = classify_libsvm_lines(spark, svm_lines(spark, base), shared_dir(spark, "libsvm-uploads"))
-    return report
+    return classify_libsvm_lines(spark, svm_lines(spark, base), shared_dir(spark, "libsvm-uploads"))[0]
+
+
+def classify_libsvm_uploads_tree(spark: SparkSession, base: str) -> DataFrame:
+    """The same report for a decision tree of depth 5 per file."""
+    return classify_libsvm_lines(spark, svm_lines(spark, base), shared_dir(spark, "libsvm-uploads"), TREE)[0]
 
 
 def libsvm_round_trip_vectors(spark: SparkSession, base: str, width: int = 24, buckets: int | None = None) -> DataFrame:

@@ -40,14 +40,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _number(text: Column) -> Column:
-    """A finite double from text, else null."""
-    v = text.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    """A finite double from decimal text, else null; Java's type suffixes and hexadecimal forms are no numbers here."""
+    v = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, whole_labels: bool = False) -> DataFrame:
     """Add ``outcome`` (skipped, rejected or accepted), ``reason``, and for
-    accepted lines ``label``, ``indices`` (0-based) and ``values``.
+    accepted lines ``label``, ``indices`` (0-based) and ``values``. With
+    ``whole_labels``, lines with a fractional label are rejected too.
 
     The token shape is checked with one regular expression per line; index
     and value arrays are then built once and checked with single passes.
@@ -79,6 +80,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~idx_ok, F.lit("index below 1"))
         .when(~val_ok, F.lit("value is not a number"))
         .when(~increasing, F.lit("indices not strictly increasing"))
+        .when(F.lit(whole_labels) & (F.col("__label") != F.floor("__label")), F.lit("fractional label"))
     )
     out = staged.withColumn("reason", reason)
     outcome = F.when(F.col("__skip"), "skipped").when(F.col("reason").isNotNull(), "rejected").otherwise("accepted")

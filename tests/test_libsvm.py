@@ -1,9 +1,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from classifykit.plans.uploads import classify_libsvm_lines
 from classifykit.sources import libsvm as L
 
 
@@ -36,6 +38,29 @@ def test_parse_rules(spark):
     assert classes == {-1.0: (0, True), 1.0: (1, True), 2.5: (None, False)}
 
 
+def test_only_decimal_text_is_a_number(spark):
+    # made-up lines; Java would read each of the bad ones as a number
+    good = ["1 1:2", "+1. 1:.5", "-1e0 2:1E-3"]
+    bad = ["1d 1:2", "1 1:2f", "0x1p3 1:1", "1 1:NaN", "1 1:Infinity", "1 1:1e999"]
+    acc, rejected = L.parse_lines(lines_df(spark, good + bad))
+    assert sorted((r["label"], r["values"]) for r in acc.collect()) == [(-1.0, [0.001]), (1.0, [0.5]), (1.0, [2.0])]
+    assert rejected.count() == len(bad)
+
+
+@pytest.mark.parametrize("model", ["logistic_regression", "decision_tree"])
+def test_a_model_for_each_upload(spark, model):
+    # made-up uploads: two that can be learned, one with a single label, one of bad lines only, one of another kind
+    rows = [("a/x.libsvm", i, f"{1 if i % 9 > 4 else -1} 1:{i % 9}") for i in range(1, 301)]
+    rows += [("b.TXT", i, f"{i % 3} {i % 3 + 1}:1 9:{i % 5 + 1}") for i in range(1, 201)]
+    rows += [("one.data", i, "3 1:1") for i in range(1, 30)] + [("bad.txt", 1, "1 0:1"), ("bad.txt", 2, "0.5 1:1"), ("x.csv", 1, "1 1:1")]
+    work = os.path.join(tempfile.mkdtemp(prefix="svm-"), "work")
+    report, unsupported = classify_libsvm_lines(spark, spark.createDataFrame(rows, "file_name string, line_no int, line string"), work, model)
+    got = {r["file_name"]: (r["rows"], r["width"], r["accuracy"]) for r in report.collect()}
+    assert got == {"a/x.libsvm": (300, 1, 1.0), "b.TXT": (200, 9, 1.0), "one.data": (29, 1, None), "bad.txt": (0, None, None)}
+    assert [r["file_name"] for r in unsupported.collect()] == ["x.csv"]
+    assert sorted(r["reason"] for r in spark.read.parquet(f"{work}/quarantine").collect()) == ["fractional label", "index below 1"]
+
+
 def test_write_then_read_with_declared_width(spark):
     acc, _ = L.parse_lines(lines_df(spark, ["-1 1:0.5 3:2", "1 2:1.5"]))
     folder = os.path.join(tempfile.mkdtemp(prefix="svm-"), "out")

@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classifykit.functions.columns import as_category_text, numeric_or_null, quote
+from classifykit.operators.running import running_totals
 
 DEFAULT_FEATURE_COUNT = 8
 MISSING_CATEGORY = "Unknown"
@@ -184,53 +185,22 @@ def column_medians(df: DataFrame, cols: list[str], relative_error: float = 0.01)
     return fills
 
 
-def exact_lower_medians(df: DataFrame, cols: list[str], band_limit: int = 200000, relative_error: float = 0.001) -> DataFrame:
+def exact_lower_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact lower median (value at rank ceil(n/2)) and n per column.
 
-    No task ever holds a whole column: each pass asks the quantile sketch for
-    two values around the target rank (the sketch guarantees the exact
-    median lies between them), counts the rows below the band and keeps only
-    the band, which shrinks about 250-fold per pass. Once a band is small,
-    its values are ranked exactly. Output: column, fill, n (fill 0.0 when n
-    is 0).
+    Counts of distinct values, with running totals over ranges of values, tell
+    which value holds the rank; no task ever holds a whole column. Output:
+    column, fill, n (fill 0.0 when n is 0).
     """
-    spark = df.sparkSession
-    rows = []
-    for c in cols:
-        values = df.select(numeric_or_null(F.col(quote(c))).alias("v")).filter(F.col("v").isNotNull())
-        n = values.count()
-        if n == 0:
-            rows.append((c, 0.0, 0))
-            continue
-        target = math.ceil(0.5 * n)
-        below, lo, hi, band_n = 0, None, None, n
-        band = values
-        while band_n > band_limit:
-            p = (target - below) / band_n
-            q = band.approxQuantile("v", [max(0.0, p - 2 * relative_error), min(1.0, p + 2 * relative_error)], relative_error)
-            new_lo, new_hi = q[0], q[1]
-            if new_lo == new_hi:
-                # the target rank sits inside one repeated value
-                lo = hi = new_lo
-                break
-            stats = band.agg(
-                F.sum((F.col("v") < new_lo).cast("long")).alias("below"),
-                F.sum(((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).cast("long")).alias("inside"),
-            ).first()
-            if stats["inside"] >= band_n:
-                break
-            below += int(stats["below"] or 0)
-            band_n = int(stats["inside"] or 0)
-            lo, hi = new_lo, new_hi
-            band = values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-        if lo is not None and lo == hi:
-            rows.append((c, float(lo), n))
-            continue
-        # the band is small now: rank it exactly in one task
-        w = Window.orderBy("v")
-        pick = band.withColumn("r", F.row_number().over(w)).filter(F.col("r") == target - below).select("v").first()
-        rows.append((c, float(pick["v"]), n))
-    return spark.createDataFrame(rows, "column string, fill double, n bigint")
+    names = [F.struct(F.lit(c).alias("column"), numeric_or_null(F.col(quote(c))).alias("v")) for c in cols]
+    values = df.select(F.explode(F.array(*names)).alias("c")).select("c.*").filter("v is not null")
+    counts = values.groupBy("column", "v").agg(F.count("v").alias("k"))
+    ranked = running_totals(counts, ["column"], "v", ["k"])
+    totals = ranked.groupBy("column").agg(F.sum("k").alias("n"))
+    rank = F.ceil(F.col("n") / 2)
+    middle = ranked.join(totals, "column").filter((F.col("k_before") < rank) & (rank <= F.col("k_before") + F.col("k")))
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return every.join(middle, "column", "left").select("column", F.coalesce("v", F.lit(0.0)).alias("fill"), F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def fill_numeric(df: DataFrame, fills: dict[str, float]) -> DataFrame:

@@ -79,6 +79,13 @@ def roc_auc_binned_by_run(spark: SparkSession, base: str) -> DataFrame:
     return M.binned_auc(sc.join(binary_runs, RUN, "left_semi"), [RUN], F.element_at("probability", 2), "label", num_bins=1000)
 
 
+def roc_curve_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Every point of each two-class run's ROC curve, from which a user picks
+    the score that counts as approved."""
+    binary_runs = run_settings(spark, base).filter(F.size("label_names") == 2).select(RUN)
+    return M.roc_curve(scores(spark, base).join(binary_runs, RUN, "left_semi"), [RUN], F.element_at("probability", 2), "label")
+
+
 def confusion_matrix_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Confusion counts per run over the union of its classes, zeros
     included, with class names decoded from the run's label_names."""
@@ -355,3 +362,17 @@ SELECT h.run_id, h.request_id,
        CASE WHEN len(h.probability) >= 2 THEN h.probability[2] END AS p_class_1
 FROM holdout_scores h LEFT JOIN (SELECT run_id, label_names FROM run_settings) r USING (run_id)
 """
+
+ROC_CURVE_BY_RUN_SQL = """
+WITH s AS (
+    SELECT DISTINCT run_id, request_id, label, probability[2] AS score FROM holdout_scores
+    WHERE run_id IN (SELECT run_id FROM run_settings WHERE len(label_names) = 2)
+), c AS (
+    SELECT run_id, score, sum((label = 1)::INT) AS p, sum((label <> 1)::INT) AS q FROM s GROUP BY run_id, score
+), t AS (
+    SELECT run_id, score AS threshold,
+           sum(p) OVER w AS tp, sum(q) OVER w AS fp, sum(p) OVER (PARTITION BY run_id) AS np, sum(q) OVER (PARTITION BY run_id) AS nq
+    FROM c WINDOW w AS (PARTITION BY run_id ORDER BY score DESC)
+)
+SELECT run_id, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, tp / np AS tpr, fp / nq AS fpr FROM t WHERE np > 0 AND nq > 0
+"""

@@ -65,14 +65,21 @@ def test_no_features_is_an_error(spark):
         select_features(df, "y", [])
 
 
-def test_exact_median_narrows_large_columns(spark):
+def test_exact_medians_of_every_kind_of_column(spark):
+    rows = [(float(i % 1009), 1.0 if i < 2001 else 2.0, None, float("nan") if i % 3 else 5.0) for i in range(4001)]
+    df = spark.createDataFrame(rows, "many double, `two values` double, none double, one double").repartition(7)
+    got = {r["column"]: (r["fill"], r["n"]) for r in exact_lower_medians(df, df.columns).collect()}
+    assert got == {"many": (sorted(r[0] for r in rows)[2000], 4001), "two values": (1.0, 4001), "none": (0.0, 0), "one": (5.0, 1334)}
+    assert [tuple(r) for r in exact_lower_medians(df.where("false"), ["many"]).collect()] == [("many", 0.0, 0)]
+
+
+def test_exact_median_of_a_heavily_repeated_value(spark):
     import random
 
     rnd = random.Random(2)
-    # a heavy repeated value plus noise, so bands contain ties
     vals = [float(rnd.randint(0, 1000)) for _ in range(5000)] + [500.0] * 1500 + [None] * 30
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    got = exact_lower_medians(df, ["x"], band_limit=100).first()
+    got = exact_lower_medians(df, ["x"]).first()
     present = sorted(v for v in vals if v is not None)
     assert got["n"] == len(present)
     assert got["fill"] == present[math.ceil(0.5 * len(present)) - 1]

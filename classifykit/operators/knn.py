@@ -11,32 +11,23 @@ The search never pairs every query with every training row:
 1. Identical training points are collapsed, keeping the k smallest
    (id, label) rows of each, so heavily repeated points cost no more than k
    rows.
-2. The highest-variance numeric dimensions (the pivots) are cut into a grid
-   at several levels, each twice as coarse as the one below; the coarsest
-   level is one cell holding everything.
-3. Bound: each query takes the finest level whose cell around it holds at
-   least k training rows, measures a capped sample of that cell and keeps
-   the k-th smallest distance ``r`` as an upper bound of its true k-th
-   neighbour distance.
-   Queries whose categories are all known also take a bound from rows with
-   identical categories and keep the tighter one; when the bound is below
-   sqrt(2), rows with another
-   known category are provably farther, so the band join below also keys
-   on the categories and a hot numeric point shared by many categories is
-   never compared across them.
-4. Band join: every true neighbour lies within ``r`` on each pivot, so the
-   query visits only the cells (at most three per pivot) of the first level
-   whose cells are at least ``r`` wide, computes exact distances there and
-   keeps the k smallest by (distance, id, label) with a per-query limit that
-   Spark applies before the shuffle.
+2. The points form a partition tree. A node with more than ``capacity`` rows is
+   cut at quantiles of its widest feature, so crowded regions are split further
+   and on other features. Every node knows the bounds of its points.
+3. Each query first goes down to the nearest leaf with at least k rows; its k-th
+   distance there is an upper bound ``r`` of the one it looks for.
+4. Then it visits every node whose bounds come within ``r``, level by level,
+   computes exact distances in the leaves that remain, and keeps the k smallest
+   by (distance, id, label) with a per-query limit that Spark applies before the
+   shuffle.
 
 The result is the same as a brute-force scan, ties included.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +40,10 @@ LABEL = "label"
 X = "x"
 CATS = "cats"
 
-DEFAULT_CELL_TARGET = 8
-DEFAULT_SAMPLE_CAP = 256
-MAX_PIVOTS = 4
+NODE = "node"
+
+DEFAULT_CAPACITY = 256
+FAN_OUT = 8
 
 
 def squared_distance(qx: Column, tx: Column, dims: int, qc: Column | None = None, tc: Column | None = None, cats: int = 0) -> Column:
@@ -74,105 +66,69 @@ def squared_distance(qx: Column, tx: Column, dims: int, qc: Column | None = None
 class KnnIndex:
     """Training points prepared for search.
 
-    ``rows``: tid, label, x, cats, level, cell (one row per level).
+    ``rows``: tid, label, x, cats, node (the leaf); ``inner``: node, children
+    (id, rows, lo, hi) of every node that was split. No leaf has more rows than
+    ``capacity``.
     """
 
     rows: DataFrame
-    sample: DataFrame
-    counts: DataFrame
+    inner: DataFrame
+    depth: int
     dims: int
     cats: int
-    pivots: list[int]
-    widths: list[float]
-    levels: int
     size: int
-    sample_cat: DataFrame | None = None
-    counts_cat: DataFrame | None = None
-
-
-def _cell(x: Column, pivots: list[int], widths: list[float], level: Column | int, top_level: int) -> Column:
-    """Grid cell of a point at a level (array of bigint; the top level is one cell)."""
-    lv = level if isinstance(level, Column) else F.lit(level)
-    parts = []
-    for p, w in zip(pivots, widths):
-        scale = F.pow(F.lit(2.0), lv.cast("double")) * F.lit(w)
-        parts.append(F.when(lv >= top_level, F.lit(0)).otherwise(F.floor(x.getItem(p) / scale)).cast("bigint"))
-    return F.array(*parts) if parts else F.array(F.lit(0).cast("bigint"))
-
-
-def build_index(
-    train: DataFrame,
-    k: int,
-    dims: int,
-    cats: int = 0,
-    cell_target: int = DEFAULT_CELL_TARGET,
-    sample_cap: int = DEFAULT_SAMPLE_CAP,
-) -> KnnIndex:
+    capacity: int
+
+
+def _coordinates(dims: int, cats: int) -> Column:
+    """A point's features as one array, categories after the numbers."""
+    return F.concat(F.slice(X, 1, dims), F.slice(CATS, 1, cats).cast("array<double>"))
+
+
+def build_index(train: DataFrame, k: int, dims: int, cats: int = 0, capacity: int = DEFAULT_CAPACITY) -> KnnIndex:
     """Prepare training points (tid, label, x, cats) for exact search."""
     if k < 1:
         raise ValueError("k must be at least 1")
+    # A node is cut into at most 2 * FAN_OUT - 1 children, one of which must have k rows.
+    capacity = max(capacity, 2 * FAN_OUT * k)
     pts = train.select(TID, LABEL, X, (F.col(CATS) if cats else F.array().cast("array<int>")).alias(CATS))
     # collapse identical points: only the k smallest (id, label) of each can be neighbours
     w_dup = Window.partitionBy(X, CATS).orderBy(TID, LABEL)
     pts = pts.withColumn("__r", F.row_number().over(w_dup)).filter(F.col("__r") <= k).drop("__r")
-    # a checkpoint in the cluster's checkpoint folder: later phases reuse the
-    # points without recomputing (or re-planning) their lineage, and survive
-    # the loss of an executor
-    pts = materialize(pts)
-
-    # pivot statistics: robust spreads (1%..99% quantiles) so a few extreme
-    # values cannot stretch the grid; one sketch pass over all dimensions
-    n = pts.count()
+    held = materialize(pts.withColumn(NODE, F.lit(0).cast("bigint")))
+    n = held.count()
     if n < k:
         raise ValueError(f"k = {k} exceeds the {n} training rows")
-    spreads: list[tuple[float, int]] = []
-    if dims:
-        cols = pts.select(*[F.col(X).getItem(i).alias(f"x{i}") for i in range(dims)])
-        qs = cols.approxQuantile([f"x{i}" for i in range(dims)], [0.01, 0.99], 0.001)
-        spreads = sorted(((float(q[1] - q[0]) if len(q) == 2 else 0.0, i) for i, q in enumerate(qs)), reverse=True)
-    chosen = [(s, i) for s, i in spreads[:MAX_PIVOTS] if s > 0]
-    # cells are cubes (the search radius is the same in every dimension) whose
-    # side gives about ``cell_target`` points per cell; a pivot narrower than
-    # one side cannot separate points and is dropped
-    side = 0.0
-    while chosen:
-        volume = 1.0
-        for s, _ in chosen:
-            volume *= s
-        side = (volume * cell_target / float(n)) ** (1.0 / len(chosen))
-        if chosen[-1][0] >= side or len(chosen) == 1:
+
+    leaves, inner, depth = [], [], 0
+    width = dims + cats
+    while True:
+        at = [_coordinates(dims, cats).getItem(i) for i in range(width)]
+        bounds = [F.array(*[f(c) for c in at]).cast("array<double>").alias(name) for f, name in ((F.min, "lo"), (F.max, "hi"))]
+        nodes = materialize(held.groupBy(NODE).agg(F.count("*").alias("n"), *bounds))
+        if depth:
+            parent = F.floor((F.col(NODE) - 1) / (2 * FAN_OUT)).cast("bigint")
+            inner.append(nodes.groupBy(parent.alias(NODE)).agg(F.collect_list(F.struct(F.col(NODE).alias("id"), "n", "lo", "hi")).alias("children")))
+        # differing categories are sqrt(2) apart, however far their codes are
+        spread = [F.get("hi", i) - F.get("lo", i) if i < dims else F.when(F.get("hi", i) > F.get("lo", i), 2**0.5).otherwise(0.0) for i in range(width)]
+        widest = F.array_max(F.array(*[F.struct(s.alias("s"), F.lit(i).alias("i")) for i, s in enumerate(spread)]))["i"] if width else F.lit(0)
+        large = nodes.filter(F.col("n") > capacity).select(NODE, widest.alias("axis"))
+        if not depth and nodes.filter(F.col("n") > capacity).isEmpty():
+            leaves.append(held)
             break
-        chosen = chosen[:-1]
-    pivots = [i for _, i in chosen]
-    widths = [side for _ in chosen]
-    # levels 0..top-1 double the side each time; the top level is one cell
-    levels = 2 + int(math.ceil(math.log2(max(1.0, chosen[0][0] / side)))) if chosen else 1
-    top = levels - 1
-
-    exploded = pts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top)))).withColumn(
-        "cell", _cell(F.col(X), pivots, widths, F.col("level"), top)
-    )
-    def keyed(keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        counts = materialize(exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")))
-        w_s = Window.partitionBy(*keys).orderBy(F.xxhash64(TID, LABEL), TID)
-        sample = exploded.withColumn("__s", F.row_number().over(w_s)).filter(F.col("__s") <= max(sample_cap, k)).drop("__s")
-        return counts, materialize(sample)
-
-    counts, sample = keyed(["level", "cell"])
-    counts_cat, sample_cat = keyed(["level", "cell", CATS]) if cats else (None, None)
-    return KnnIndex(
-        rows=exploded,
-        sample=sample,
-        counts=counts,
-        dims=dims,
-        cats=cats,
-        pivots=pivots,
-        widths=widths,
-        levels=levels,
-        size=n,
-        sample_cat=sample_cat,
-        counts_cat=counts_cat,
-    )
+        leaves.append(held.join(nodes.filter(F.col("n") <= capacity).select(NODE), NODE))
+        split = held.join(large, NODE).withColumn("__v", F.get(_coordinates(dims, cats), F.col("axis")))
+        cuts = split.groupBy(NODE).agg(F.array_distinct(F.percentile_approx("__v", [i / FAN_OUT for i in range(1, FAN_OUT)], 1000)).alias("cuts"))
+        # a cut's own value is a side of its own, so that every cut makes progress
+        side = F.size(F.filter("cuts", lambda c: c < F.col("__v"))) + F.size(F.filter("cuts", lambda c: c <= F.col("__v")))
+        held = materialize(split.join(cuts, NODE).withColumn(NODE, F.col(NODE) * (2 * FAN_OUT) + side + 1).select(*held.columns))
+        if held.isEmpty():
+            break
+        depth += 1
+    rows = materialize(reduce(DataFrame.unionByName, leaves))
+    empty = "node bigint, children array<struct<id: bigint, n: bigint, lo: array<double>, hi: array<double>>>"
+    tree = materialize(reduce(DataFrame.unionByName, inner)) if inner else train.sparkSession.createDataFrame([], empty)
+    return KnnIndex(rows, tree, depth, dims, cats, n, capacity)
 
 
 def _dist(index: KnnIndex) -> Column:
@@ -181,9 +137,17 @@ def _dist(index: KnnIndex) -> Column:
     )
 
 
-def _extend_with(values: Column):
-    """Lambda appending each of ``values`` to a partial cell."""
-    return lambda c: F.transform(values, lambda b: F.concat(c, F.array(b)))
+def _nearest_possible(index: KnnIndex, child: Column) -> Column:
+    """Squared distance from a query to the bounds of a node."""
+    acc: Column = F.lit(0.0)
+    for i in range(index.dims):
+        q = F.col("q_x").getItem(i)
+        gap = F.greatest(child["lo"].getItem(i) - q, q - child["hi"].getItem(i), F.lit(0.0))
+        acc = acc + gap * gap
+    for j in range(index.cats):
+        q, low, high = F.col("q_cats").getItem(j), child["lo"].getItem(index.dims + j), child["hi"].getItem(index.dims + j)
+        acc = acc + F.when(q < 0, 1.0).when((low == high) & (low != q), 2.0).otherwise(0.0)
+    return acc
 
 
 def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
@@ -192,69 +156,29 @@ def neighbors(query: DataFrame, index: KnnIndex, k: int) -> DataFrame:
     ``query``: qid, x, cats. Output: qid, rank (1..k), tid, label, distance.
     Equal distances are ordered by tid, then label.
     """
-    top = index.levels - 1
     q = query.select(
         F.col(QID), F.col(X).alias("q_x"), (F.col(CATS) if index.cats else F.array().cast("array<int>")).alias("q_cats")
     )
-    q = materialize(q)
-    # 1. bound: finest level whose cell around the query holds at least k
-    # rows; queries whose categories are all known also get a bound from rows
-    # with the very same categories, and the tighter one is kept
-    def bound(qsel: DataFrame, counts: DataFrame, sample: DataFrame, keys: list[str]) -> DataFrame:
-        q_levels = qsel.select(QID, "q_x", "q_cats", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level")).withColumn(
-            "cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top)
-        )
-        if CATS in keys:
-            q_levels = q_levels.withColumn(CATS, F.col("q_cats"))
-        chosen = q_levels.join(counts.filter(F.col("cnt") >= k), keys).groupBy(QID).agg(F.min("level").alias("level"))
-        q_bound = qsel.join(chosen, QID).withColumn("cell", _cell(F.col("q_x"), index.pivots, index.widths, F.col("level"), top))
-        if CATS in keys:
-            q_bound = q_bound.withColumn(CATS, F.col("q_cats"))
-        cand = q_bound.join(sample, keys).select(QID, _dist(index).alias("d"))
-        w_b = Window.partitionBy(QID).orderBy("d")
-        return cand.withColumn("__r", F.row_number().over(w_b)).filter(F.col("__r") <= k).groupBy(QID).agg(F.max("d").alias("r"))
-
-    seen = F.forall("q_cats", lambda c: c >= 0) if index.cats else F.lit(False)
-    radius = bound(q, index.counts, index.sample, ["level", "cell"])
-    if index.cats:
-        # both are upper bounds of the k-th distance; keep the tighter one
-        r_cat = bound(q.filter(seen), index.counts_cat, index.sample_cat, ["level", "cell", CATS])
-        radius = radius.unionByName(r_cat).groupBy(QID).agg(F.min("r").alias("r"))
-
-    # 2. band join over the cells the radius box touches
-    qr = materialize(q.join(radius, QID))
-    margin = F.col("r") * F.lit(1.0 + 1e-9) + F.lit(1e-12)
-    level_ok = F.lit(top)
-    # first level whose side is at least r: the box then spans at most three
-    # cells per pivot
-    for lv in range(top - 1, -1, -1):
-        ok = F.lit(True)
-        for w in index.widths:
-            ok = ok & (F.lit(w * (2.0**lv)) >= margin)
-        level_ok = F.when(ok, F.lit(lv)).otherwise(level_ok)
-    qr = qr.withColumn("level", level_ok)
-    ranges = []
-    for p, w in zip(index.pivots, index.widths):
-        scale = F.pow(F.lit(2.0), F.col("level").cast("double")) * F.lit(w)
-        lo = F.floor((F.col("q_x").getItem(p) - margin) / scale).cast("bigint")
-        hi = F.floor((F.col("q_x").getItem(p) + margin) / scale).cast("bigint")
-        ranges.append(F.when(F.col("level") >= top, F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(lo, hi)))
-    if ranges:
-        cells = F.transform(ranges[0], lambda a: F.array(a))
-        for r in ranges[1:]:
-            cells = F.flatten(F.transform(cells, _extend_with(r)))
-    else:
-        cells = F.array(F.array(F.lit(0).cast("bigint")))
-    q_cells = qr.select(QID, "q_x", "q_cats", "r", "level", F.explode(cells).alias("cell"))
-    # a row whose known category differs adds at least 2 to the squared
-    # distance, so below that bound only rows with the same categories count
-    # and the join key can include them
-    same_cats = seen & (margin * margin < F.lit(2.0))
-    plain = q_cells.filter(~same_cats).join(index.rows, ["level", "cell"])
-    pairs = plain.select(QID, TID, LABEL, "r", _dist(index).alias("distance"))
-    if index.cats:
-        matched = q_cells.filter(same_cats).withColumn(CATS, F.col("q_cats")).join(index.rows, ["level", "cell", CATS])
-        pairs = pairs.unionByName(matched.select(QID, TID, LABEL, "r", _dist(index).alias("distance")))
+    # few queries make small partitions, which Spark would join into one task before they meet the leaves' rows
+    parts = int(query.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q = materialize(q.repartition(parts, QID))
+    # 1. bound: the k-th distance in the nearest leaf that has k rows
+    near = q.withColumn(NODE, F.lit(0).cast("bigint"))
+    for _ in range(index.depth):
+        filled = F.filter("children", lambda c: c["n"] >= k)
+        best = F.array_min(F.transform(filled, lambda c: F.struct(_nearest_possible(index, c).alias("d"), c["id"].alias("id"))))["id"]
+        near = near.join(index.inner, NODE, "left").withColumn(NODE, F.coalesce(best, NODE)).drop("children")
+    measured = near.join(index.rows, NODE).select(QID, _dist(index).alias("d"))
+    w_b = Window.partitionBy(QID).orderBy("d")
+    radius = measured.withColumn("__r", F.row_number().over(w_b)).filter(F.col("__r") <= k).groupBy(QID).agg(F.max("d").alias("r"))
+
+    # 2. every leaf whose bounds come within that distance
+    found = materialize(q.join(radius, QID).repartition(parts, QID)).withColumn(NODE, F.lit(0).cast("bigint"))
+    reach = F.col("r") * F.lit(1.0 + 1e-9) + F.lit(1e-12)
+    for _ in range(index.depth):
+        close = F.transform(F.filter("children", lambda c: _nearest_possible(index, c) <= reach * reach), lambda c: c["id"])
+        found = found.join(index.inner, NODE, "left").withColumn(NODE, F.explode(F.when(F.col("children").isNull(), F.array(NODE)).otherwise(close))).drop("children")
+    pairs = found.join(index.rows, NODE).select(QID, TID, LABEL, "r", _dist(index).alias("distance"))
     pairs = pairs.filter(F.col("distance") <= F.col("r"))
     w = Window.partitionBy(QID).orderBy("distance", TID, LABEL)
     return (

@@ -25,7 +25,7 @@ Model = TrainedModel | TableKnn | VectorModel
 
 
 def _points(index: K.KnnIndex) -> DataFrame:
-    return index.rows.filter(F.col("level") == 0).select(K.TID, K.LABEL, K.X, K.CATS)
+    return index.rows.select(K.TID, K.LABEL, K.X, K.CATS)
 
 
 def save_model(model: Model, folder: str) -> str:

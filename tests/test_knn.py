@@ -87,3 +87,19 @@ def test_hot_point_across_categories(spark):
     queries += [(100 + j, [rnd.uniform(0, 50), rnd.uniform(0, 50)], [rnd.randint(-1, 39), rnd.randint(0, 2)]) for j in range(40)]
     for k in (3, 20):
         assert run(spark, train, queries, k, 2, 2) == brute(train, queries, k, cats=True)
+
+
+@pytest.mark.parametrize("k", [1, 6])
+def test_crowded_regions_are_split_until_leaves_are_small(spark, k):
+    rnd = random.Random(21)
+    # nine tenths of the rows share the first coordinate, and most of those the second too
+    train = [(i, float(i % 2), [0.0 if i % 10 else rnd.uniform(-9, 9), 5.0 if i % 4 else rnd.gauss(0, 1), rnd.gauss(0, 3)], [i % 5 if i % 7 else 0]) for i in range(3000)]
+    queries = [(j, [rnd.choice([0.0, rnd.uniform(-20, 20)]), rnd.choice([5.0, 0.1]), rnd.gauss(0, 4)], [rnd.randint(-1, 5)]) for j in range(60)]
+    tdf = spark.createDataFrame(train, "tid bigint, label double, x array<double>, cats array<int>")
+    index = K.build_index(tdf, k, 3, 1, capacity=20)
+    assert index.rows.count() == 3000 and index.depth > 1
+    assert index.rows.groupBy("node").count().agg(F.max("count")).first()[0] <= index.capacity <= max(20, 16 * k)
+    got = {}
+    for r in K.neighbors(spark.createDataFrame(queries, "qid bigint, x array<double>, cats array<int>"), index, k).orderBy("qid", "rank").collect():
+        got.setdefault(r["qid"], []).append((r["tid"], r["label"]))
+    assert got == brute(train, queries, k, cats=True)

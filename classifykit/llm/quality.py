@@ -41,7 +41,9 @@ class QualityModel:
         """The probability that each row's text is good."""
         total = np.zeros(len(words.rows) - 1)
         for weights, (codes, rows) in zip((self.words, self.pairs, self.chars), _features(words)):
-            total += row_sums(weights[codes], rows) / np.maximum(np.diff(rows), 1)
+            counts = np.diff(rows)
+            # Each row's sum starts from zero, so neighbours in the batch don't even change its rounding.
+            total += np.bincount(np.repeat(np.arange(len(counts)), counts), weights[codes], len(counts)) / np.maximum(counts, 1)
         return sigmoid(self.slope * total + self.offset)
 
 
@@ -57,7 +59,10 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for k in range(4):
         codes[: max(len(data) - k, 0)] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
     codes = (codes * np.uint32(2654435761)) >> np.uint32(32 - _CHAR_BITS)
-    yield codes.astype(np.int32), words.rows
+    whole = np.ones(len(data) + 3, bool)
+    for k in range(1, 4):
+        whole[words.rows[1:] - k] = False
+    yield codes[whole[: len(data)]].astype(np.int32), np.append(0, np.cumsum(np.maximum(np.diff(words.rows) - 3, 0)))
 
 
 def train_quality(sample: pd.DataFrame, steps: int = 200, rate: float = 0.5, penalty: float = 1e-5) -> QualityModel:

@@ -23,12 +23,16 @@ from classifykit.llm.storage import read_table
 KINDS = ("email", "ip", "card", "phone")
 # A card number has up to 19 digits, and each may stand alone.
 MAX_WORDS = 19
+# An address can only begin where a run of its characters does, or right after another one.
+# Trying nothing else keeps long runs from taking quadratic time.
+_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_NEXT_EMAIL = re.compile(_EMAIL)
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _RUN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*(?:\x20[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*)*")
 _WORD = re.compile(r"[^\x20]+")
@@ -49,9 +53,20 @@ def _valid(kind: str, found: str) -> bool:
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """The leftmost matches of a pattern that don't overlap."""
+    if kind != "email":
+        yield from _PATTERNS[kind].finditer(text)
+        return
+    found = _PATTERNS[kind].search(text)
+    while found:
+        yield found
+        found = _NEXT_EMAIL.match(text, found.end()) or _PATTERNS[kind].search(text, found.end())
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(start, end, kind) of the valid matches of each pattern, in code points."""
-    spans = [(m.start(), m.end(), k) for k, p in _PATTERNS.items() if _NEEDS[k] in text for m in p.finditer(text) if _valid(k, m[0])]
+    spans = [(m.start(), m.end(), k) for k in _PATTERNS if _NEEDS[k] in text for m in _matches(k, text) if _valid(k, m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -169,12 +184,15 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 4000, doc_id: str = "
     """One row per document: doc_id, pattern counts, base_sha256 of the patterns' spans, and all spans.
 
     The field learns from at most ``sample_rows`` texts of up to 20,000 characters that hold an at or plus sign,
-    in a fixed pseudo-random order. Null texts count as empty and have no spans. Rows are read
+    in a fixed pseudo-random order; repeated rows count once there. Null texts count as empty and have no spans. Rows are read
     one by one, repeated ones alike; other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    sample = rows.where(F.col("text").rlike("[@+]") & (F.length("text") <= 20_000)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    weights = docs.sparkSession.sparkContext.broadcast(train_field([r.text for r in sample.select("text").collect()]))
+    # Rows are chosen by number first, so that only chosen texts leave the executors.
+    numbered = rows.where(F.col("text").rlike("[@+]") & (F.length("text") <= 20_000)).select(F.xxhash64("doc_id", "text").alias("number"), "text")
+    chosen = numbered.select("number").distinct().orderBy("number").limit(sample_rows)
+    sample = numbered.join(F.broadcast(chosen), "number").dropDuplicates(["number"]).collect()
+    weights = docs.sparkSession.sparkContext.broadcast(train_field([r.text for r in sorted(sample)]))
     return rows.mapInArrow(_find(weights), "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
 
 

@@ -5,8 +5,9 @@ similar enough, few n-grams of either are missing in the other, so a short
 prefix already shares one. Frequent n-grams say little alone: prefixes are
 extended until they must share a pair of them, and pairs are indexed instead.
 Documents under one index entry are compared with the entry's centre; the
-distances to it rule out many other pairs. Of the rest, those whose parity
-bits differ too much can't link either, and what is left is compared too.
+links found so join most documents into components, and only pairs of different
+components are left to compare. The distances to the centre rule out many of
+them, and parity bits that differ too much rule out others.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classifykit.llm.components import smallest_reachable
-from classifykit.llm.storage import read_table, stored
+from classifykit.llm.marks import split_marked
+from classifykit.llm.storage import read_table, settled, stored
 from classifykit.llm.words import Words, mix, ngrams, text_slices
 
 _TABLE_BITS = 20
@@ -34,7 +36,8 @@ _NONE = np.zeros(0, np.uint64)
 def shingle_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None) -> Iterator:
     """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram by itself.
 
-    With ``classes`` of words, pairs of the set and its n-grams' classes; an n-gram is as rare as its rarest word.
+    With ``classes`` of words and n-grams, pairs of the set and its n-grams' classes. An n-gram is at
+    least as rare as its rarest word and as all n-grams that share its place in the table.
     """
     for _, part in text_slices(texts):
         words = Words(part)
@@ -42,8 +45,8 @@ def shingle_sets(texts: pa.Array, size: int, classes: np.ndarray | None = None)
         grams, at = ngrams(hashes, row, size)
         cuts = np.searchsorted(at, words.first)
         if classes is not None:
-            rarity = classes[hashes >> np.uint64(64 - _TABLE_BITS)]
-            levels = np.minimum.reduce([rarity[at + k] for k in range(size)])
+            rarity = classes[0][_places(hashes)]
+            levels = np.minimum.reduce([classes[1][_places(grams)], *(rarity[at + k] for k in range(size))])
         for k, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
             if end - first >= size:
                 found, places = np.unique(grams[cuts[k] : cuts[k + 1]], return_index=True)
@@ -72,31 +75,46 @@ def _describe(size: int):
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _TABLE_BITS, np.int64)
-    for batch in batches:
-        for _, texts in text_slices(batch.column(1)):
-            counts += np.bincount((Words(texts).hashes(lower=True) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64), minlength=len(counts))
-    parts = np.minimum(counts, 2**32 - 1).astype(np.uint32).reshape(_PIECES, -1)
-    yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["piece", "counts"])
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+
+def _count(size: int):
+    """Occurrences of words and of n-grams by hash prefix; the bytes of each number lie apart, as most are 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << _TABLE_BITS), np.int64)
+        for batch in batches:
+            for _, texts in text_slices(batch.column(1)):
+                words = Words(texts)
+                hashes = words.hashes(lower=True)
+                for table, found in zip(counts, (hashes, ngrams(hashes, words.row_of_words(), size)[0])):
+                    table += np.bincount(_places(found), minlength=len(table))
+        parts = np.minimum(counts, 2**32 - 1).astype(np.uint32).reshape(_PIECES, -1)
+        split = [p.view(np.uint8).reshape(-1, 4).T.tobytes() for p in parts]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array(split, pa.binary())], names=["piece", "counts"])
+
+    return run
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in table["counts"])
+    total = sum(np.frombuffer(c.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.uint64) for c in table["counts"])
     return pa.table({"piece": table["piece"][:1], "counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())})
 
 
-def frequency_classes(rows: DataFrame) -> np.ndarray:
-    """A class for each hash prefix of words, from 0 (rare) to 60 (every word), in half powers of two.
+def frequency_classes(rows: DataFrame, size: int) -> np.ndarray:
+    """Classes of words and of n-grams by hash prefix, from 0 (rare) to 60 (every one), in half powers of two.
 
-    The table has a fixed size, so it can be sent to every worker whatever the
-    corpus. It only sets the order and kind of index entries, never a result.
+    The two tables have a fixed size, so they can be sent to every worker whatever
+    the corpus. They only set the order and kind of index entries, never a result.
     """
-    counted = rows.mapInArrow(_count, "piece int, counts binary").groupBy("piece").applyInArrow(_add_up, "piece int, counts binary")
-    counts = np.concatenate([np.zeros(1, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in sorted(counted.collect()))])[1:]
+    counted = rows.mapInArrow(_count(size), "piece int, counts binary").groupBy("piece").applyInArrow(_add_up, "piece int, counts binary")
+    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in sorted(counted.collect()))])
     if not counts.sum():
-        return np.zeros(1 << _TABLE_BITS, np.uint8)
-    return np.clip(60 + 2 * np.log2(np.maximum(counts, 1e-9) / counts.sum()), 0, 60).astype(np.uint8)
+        return np.zeros((2, 1 << _TABLE_BITS), np.uint8)
+    counts = counts.reshape(2, -1)
+    share = np.maximum(counts, 1e-9) / np.maximum(counts.sum(1, keepdims=True), 1)
+    return np.clip(60 + 2 * np.log2(share), 0, 60).astype(np.uint8)
 
 
 def index_entries(s: np.ndarray, level: np.ndarray, percent: int, frequent: int) -> np.ndarray:
@@ -234,7 +252,7 @@ def _measure(pairs: DataFrame, texts: DataFrame, size: int, percent: int = 0) ->
     return stored(found, "near-compared")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 36, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 28, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Two documents link when their sets of ``size``-word n-grams (A-Z lower-cased) have a Jaccard
@@ -249,43 +267,55 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
 
     send = docs.sparkSession.sparkContext.broadcast
     texts = rows.select("text")
-    entries = texts.mapInArrow(_index(size, percent, frequent, send(frequency_classes(rows))), "entry bigint, key bigint, n int")
+    entries = texts.mapInArrow(_index(size, percent, frequent, send(frequency_classes(rows, size))), "entry bigint, key bigint, n int")
     shared = entries.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(_with_centres, "entry bigint, id bigint, n int, centre bigint, centre_n int")
     shared = stored(shared, "near-shared")
     fits = F.lit(100) * F.least("n", "centre_n") >= F.lit(percent) * F.greatest("n", "centre_n")
 
+    similar = F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole")
     near = shared.where(fits).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     first = _measure(near, texts, size)
-    far = shared.join(first.select(F.col("a").alias("centre"), F.col("b").alias("id"), "common", "whole"), ["centre", "id"], "left")
-    linked = F.coalesce(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"), F.lit(False))
+    joined = smallest_reachable(first.where(similar).select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+    distances = first.select(F.col("a").alias("centre"), F.col("b").alias("id"), (1 - F.col("common") / F.col("whole")).alias("distance"))
+    far = shared.join(distances, ["centre", "id"], "left")
+    for c in ("centre", "id"):
+        far = far.join(joined.select(F.col("u").alias(c), F.col("v").alias(f"{c}_group")), c, "left").withColumn(f"{c}_group", F.coalesce(f"{c}_group", c))
     previous = Window.partitionBy("centre", "id").orderBy("entry")
     earlier = F.array(*(F.lag("entry", k).over(previous) for k in (1, 2, 3)))
-    far = far.select("entry", "id", "n", linked.alias("linked"), (1 - F.col("common") / F.col("whole")).alias("distance"), earlier.alias("earlier"))
+    far = far.select("entry", "id", "n", "distance", F.col("id_group").alias("group"), (F.col("id_group") != F.col("centre_group")).alias("apart"), earlier.alias("earlier"))
 
-    x, y = far.where("not linked").alias("x"), far.alias("y")
+    x, y = far.where("apart").alias("x"), far.alias("y")
     possible = (
-        (F.col("x.entry") == F.col("y.entry")) & (F.col("y.linked") | (F.col("x.id") < F.col("y.id")))
+        (F.col("x.entry") == F.col("y.entry")) & (F.col("x.group") != F.col("y.group")) & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
         & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
         & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
         & ~F.coalesce(F.arrays_overlap("x.earlier", "y.earlier"), F.lit(False))  # an earlier entry of the same centre has the pair
     )
     more = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = more.join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = first.unionAll(_measure(more, texts, size, percent)).where(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole"))
+    links = _measure(more, texts, size, percent).where(similar).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
-    left, right = (alike.select(F.col("key").alias(k), F.col("class_id").alias(c)) for k, c in (("a", "u"), ("b", "v")))
-    reached = smallest_reachable(links.join(left, "a").join(right, "b").select("u", "v"))
-    named = alike.join(reached.withColumnRenamed("u", "class_id"), "class_id", "left").select("key", F.coalesce("v", "class_id").alias("component_id"))
+    reached = smallest_reachable(joined.unionAll(links))
+    placed = stored(alike.join(reached.withColumnRenamed("u", "key"), "key", "left").select("key", "class_id", F.coalesce("v", "key").alias("group")), "near-placed")
+    named = placed.join(placed.groupBy("group").agg(F.min("class_id").alias("component_id")), "group").select("key", "component_id")
     joined = described.join(named, "key", "left")
     own = F.col("n_shingles").eqNullSafe(0) | F.col("doc_id").isNull()
     return joined.select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """One document of each group stays, the one with the smallest id, with its own columns."""
-    groups = near_duplicate_groups(docs, doc_id=doc_id, **options)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.col(doc_id).cast("bigint") == F.col("__gone"), "left_anti")
+    """One document of each group stays, the one with the smallest id, with its own columns.
+
+    Documents with a null id and those without words stay, and so do all rows that share the id
+    that stays. An empty table stays empty.
+    """
+    key = F.xxhash64(F.col(doc_id).cast("bigint")).alias("__key")
+    groups = lambda: near_duplicate_groups(docs, doc_id=doc_id, **options).where("doc_id != component_id").select(F.xxhash64("doc_id").alias("__key"), F.col("doc_id").alias("__gone")).distinct()
+    gone = settled(groups, "near-gone")
+    doubtful, others = split_marked(docs.select("*", key), "__key", gone)
+    kept = doubtful.join(gone.drop("__key"), F.col(doc_id).cast("bigint") == F.col("__gone"), "left_anti")
+    return kept.unionAll(others).drop("__key")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

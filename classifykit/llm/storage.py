@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from classifykit.session import ensure_checkpoint_dir, shared_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
@@ -27,7 +32,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     made it, and read only the columns they use. A temporary folder stands in
     only where everything runs in one local process and no folder is set.
     """
-    _ready(df.sparkSession)
-    path = shared_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    _ready(spark)
+    path = shared_dir(spark, purpose)
+    if _written.get() is not None:
+        _written.get().append(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")  # the table replaces the shuffles it came from
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the table that ``make`` returns, then remove the tables that ``make`` itself stored on the way."""
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        made = make()
+    finally:
+        _written.reset(outer)
+    kept = stored(made, purpose)
+    hadoop = made.sparkSession._jvm.org.apache.hadoop.fs
+    for path in map(hadoop.Path, written):
+        path.getFileSystem(made.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    return kept

@@ -29,6 +29,7 @@ _SLICE_WORDS = 1 << 17
 _BITS_PER_ENTRY = 12
 _COMMON_SHARE = 1 << 20
 _BUFFER = 1 << 22
+_PLACE_BITS = 24
 
 
 @dataclass
@@ -64,11 +65,15 @@ def _level(counts: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(common):
-    """(place, gram, n) of tokens, or with ``common`` of token pairs, added up over many texts at a time."""
+    """(place, gram, n) of tokens, or with ``common`` of token pairs, added up over many texts at a time.
+
+    Only the first bits of a place travel; they tell up to 2^24 slices apart.
+    """
 
     def added(parts: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
         grams, first, n = np.unique(np.concatenate(parts), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)) for a in (np.concatenate(places)[first], grams, n)], names=["place", "gram", "n"])
+        place = (np.concatenate(places)[first] >> np.uint64(64 - _PLACE_BITS)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(place), pa.array(grams.view(np.int64)), pa.array(n)], names=["place", "gram", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, places, held = [], [], 0
@@ -156,7 +161,7 @@ class LanguageModel:
 
 def learn_language_model(texts: DataFrame) -> LanguageModel:
     """Count all tokens and token pairs of a one-column table of texts and build the filter."""
-    shape = "place bigint, gram bigint, n bigint"
+    shape = "place int, gram bigint, n bigint"
     counts = stored(texts.mapInArrow(_count_grams(None), shape).groupBy("gram").agg(F.sum("n").alias("n")), "lm-words")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = F.col("n") >= n / _COMMON_SHARE
@@ -167,10 +172,10 @@ def learn_language_model(texts: DataFrame) -> LanguageModel:
 
     shared = texts.sparkSession.sparkContext.broadcast(common)
     pairs = texts.mapInArrow(_count_grams(shared), shape).groupBy("place", "gram").agg(F.sum("n").alias("n"))
-    grams = stored(pairs.unionAll(counts.where(~is_common).select(F.col("gram").alias("place"), "gram", "n")), "lm-grams")
+    grams = stored(pairs.unionAll(counts.where(~is_common).select(F.shiftrightunsigned("gram", 64 - _PLACE_BITS).cast("int").alias("place"), "gram", "n")), "lm-grams")
     entries = grams.agg(F.sum(1 + F.floor(2 * F.log2("n")))).first()[0] or 0
-    n_slices = 1 << max(1, int(np.ceil(np.log2(max(entries, 1) * _BITS_PER_ENTRY / (64 * _SLICE_WORDS)))))
-    numbered = grams.select(F.shiftrightunsigned("place", 64 - (n_slices.bit_length() - 1)).alias("slice"), "gram", "n")
+    n_slices = 1 << min(_PLACE_BITS, max(1, int(np.ceil(np.log2(max(entries, 1) * _BITS_PER_ENTRY / (64 * _SLICE_WORDS))))))
+    numbered = grams.select(F.shiftrightunsigned("place", _PLACE_BITS - (n_slices.bit_length() - 1)).cast("bigint").alias("slice"), "gram", "n")
     slices = stored(numbered.groupBy("slice").applyInArrow(_fill_slice, "slice bigint, bits binary"), "lm-filter")
     return LanguageModel(counts, common, slices, n_slices, n, v)
 

@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classifykit.llm.storage import read_table, stored
+from classifykit.llm.marks import is_marked, marks_of, split_marked
+from classifykit.llm.storage import read_table, settled, stored
 from classifykit.llm.words import Words, ngrams, text_slices
 
 _RUN = 6
 _MARK_BITS = 27
-_TEXT_BITS = 24
 _FOUND = "doc_id bigint, content bigint, first int, segment bigint, anchor bigint, low bigint, high bigint, words binary"
 
 
@@ -111,7 +111,7 @@ def _anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for start, texts in text_slices(batch.column(2), 4 << 20):
+            for start, texts in text_slices(batch.column(2)):
                 row, _, _, anchor = _segments(Words(texts), size)
                 docs = ids[start + row]
                 order = np.lexsort((docs, anchor))
@@ -123,28 +123,10 @@ def _anchors(size: int):
     return run
 
 
-def _marks(rows: DataFrame, column: str, bits: int) -> np.ndarray:
-    """A bit for each prefix of the hashes in a column.
-
-    The marks have a fixed size, whatever the corpus. Where they collide, rows travel in vain; none
-    is lost.
-    """
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")
-    marks = rows.groupBy(F.shiftrightunsigned(column, 64 - bits + 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    packed = np.zeros(1 << (bits - 6), np.int64)
-    packed[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    return packed.view(np.uint64)
-
-
-def _is_marked(marks: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    place = hashes >> np.uint64(64 - bits)
-    return (marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _shared_anchors(rows: DataFrame, size: int) -> np.ndarray:
     """Marks for anchors of two documents or more."""
     found = rows.mapInArrow(_anchors(size), "anchor bigint, low bigint, high bigint").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return _marks(found.where("low < high"), "anchor", _MARK_BITS)
+    return marks_of(stored(found.where("low < high").select("anchor"), "passage-anchors"), "anchor", _MARK_BITS)
 
 
 def _cut(size: int, marks):
@@ -153,10 +135,10 @@ def _cut(size: int, marks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, contents = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for start, texts in text_slices(batch.column(2), 4 << 20):
+            for start, texts in text_slices(batch.column(2)):
                 words = Words(texts)
                 row, first, end, anchor = _segments(words, size)
-                marked = _is_marked(marks.value, anchor, _MARK_BITS)
+                marked = is_marked(marks.value, anchor, _MARK_BITS)
                 row, first, end, anchor = (a[marked] for a in (row, first, end, anchor))
                 if not len(row):
                     continue
@@ -234,17 +216,6 @@ def _search(size: int, shard_bytes: int):
     return run
 
 
-def _texts(marks, losing: bool):
-    """The rows whose text is marked as losing words, or the others."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marked = _is_marked(marks.value, batch.column(1).to_numpy().view(np.uint64), _TEXT_BITS)
-            yield batch.filter(pa.array(marked == losing))
-
-    return run
-
-
 def _remove(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,18 +253,22 @@ def remove_shared_passages(docs: DataFrame, size: int = 13, shard_bytes: int = 8
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("content"), F.col(text).alias("text"))
     named = rows.where("doc_id is not null")
-    marks = docs.sparkSession.sparkContext.broadcast(_shared_anchors(named, size))
-    found = stored(named.mapInArrow(_cut(size, marks), _FOUND), "passage-segments")
-
-    segments = found.where("words is not null").select("segment", "anchor", "low", "high", "words")
-    earliest = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(size, shard_bytes), "segment bigint, earliest array<bigint>")
-    places = found.where("doc_id is not null").select("doc_id", "content", "first", "segment").join(earliest, "segment")
-    starts = F.expr("filter(transform(earliest, (d, k) -> if(d < doc_id, first + k, -1)), x -> x >= 0)")
-    shared = places.select("doc_id", "content", starts.alias("starts")).where(F.size("starts") > 0).groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))
-    shared = stored(shared.withColumn("starts", F.flatten("starts")), "passage-places")
-    losing = docs.sparkSession.sparkContext.broadcast(_marks(shared, "content", _TEXT_BITS))
-    moved = rows.mapInArrow(_texts(losing, True), rows.schema).join(shared, ["doc_id", "content"], "left").select("doc_id", "text", "starts")
-    still = rows.mapInArrow(_texts(losing, False), rows.schema).select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("starts"))
+
+    def places() -> DataFrame:
+        marks = docs.sparkSession.sparkContext.broadcast(_shared_anchors(named, size))
+        found = stored(named.mapInArrow(_cut(size, marks), _FOUND), "passage-segments")
+        segments = found.where("words is not null").select("segment", "anchor", "low", "high", "words")
+        searched = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(size, shard_bytes), "segment bigint, earliest array<bigint>")
+        earliest = stored(searched, "passage-earliest")
+        repeated, _ = split_marked(found.where("doc_id is not null").select("doc_id", "content", "first", "segment"), "segment", earliest)
+        starts = F.expr("filter(transform(earliest, (d, k) -> if(d < doc_id, first + k, -1)), x -> x >= 0)")
+        shared = repeated.join(earliest, "segment").select("doc_id", "content", starts.alias("starts")).where(F.size("starts") > 0)
+        return shared.groupBy("doc_id", "content").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+    shared = settled(places, "passage-places")
+    losing, others = split_marked(rows, "content", shared)
+    moved = losing.join(shared, ["doc_id", "content"], "left").select("doc_id", "text", "starts")
+    still = others.select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("starts"))
     return moved.unionAll(still).mapInArrow(_remove(size), "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
 
 

@@ -9,7 +9,7 @@ as its worst window. Training and scoring are numpy; every window of every text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,7 +159,7 @@ def _gather(inputs: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarra
     return inputs[np.where(places < end, places, len(inputs) - 1)]
 
 
-def _evidence(sample: list[Words], labels: np.ndarray) -> tuple[list[np.ndarray], list[list[np.ndarray]]]:
+def _evidence(sample: Iterable[Words], labels: np.ndarray) -> tuple[list[np.ndarray], list[list[np.ndarray]]]:
     """Log-odds of a toxic text given a word or n-gram, and the same as seen without the text itself.
 
     A sampled text must not vote on its own words while the network trains, so the
@@ -190,12 +190,13 @@ def train_toxicity(sample: pd.DataFrame, epochs: int = 24, rate: float = 0.02, b
     network = Network(sizes)
     if len(set(labels)) < 2:
         return ToxicityModel([np.zeros(1 << _BITS, np.float32)] * (1 + len(_GRAMS)), network, 0.0, 20.0 if len(labels) and labels.all() else -20.0)
-    texts = [Words(part) for text in sample["text"] for _, part in text_slices(pa.array([text], pa.string()))]
-    tables, without = _evidence(texts, labels)
+    texts = [part for text in sample["text"] for _, part in text_slices(pa.array([text], pa.string()))]
+    tables, without = _evidence(map(Words, texts), labels)
     model = ToxicityModel(tables, network, 1.0, 0.0)
-    inputs = [(_word_inputs(words, without[label]), *_windows(words)[1:]) for words, label in zip(texts, labels)]
+    inputs = [(_word_inputs(words, without[label]), *_windows(words)[1:]) for words, label in zip(map(Words, texts), labels)]
     owner = np.repeat(np.arange(len(texts)), [len(first) for _, first, _ in inputs])
     windows = np.concatenate([_gather(*x) for x in inputs], 1)
+    del inputs
     starts = np.searchsorted(owner, np.arange(len(texts)))
     spare = np.arange(len(texts)) % 5 == 4
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}

@@ -33,7 +33,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = n + n // 8
         for k, base in enumerate((_BASE, _INVERSE)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
@@ -90,7 +90,9 @@ class Words:
         power, inverse = _power_tables(len(self.data) + 1)
         if lower not in self._sums:
             sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum((_LOWER_CODES if lower else _CODES)[self.data] * power[: len(self.data)], out=sums[1:])
+            np.take(_LOWER_CODES if lower else _CODES, self.data, out=sums[1:], mode="clip")
+            sums[1:] *= power[: len(self.data)]
+            np.cumsum(sums, out=sums)
             self._sums[lower] = sums
         sums = self._sums[lower]
         return mix((sums[ends] - sums[starts]) * inverse[starts])

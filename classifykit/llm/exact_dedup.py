@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classifykit.llm.storage import stored
+from classifykit.llm.marks import split_marked
+from classifykit.llm.storage import settled, stored
 from classifykit.llm.words import SPACE_BYTES
 
 _FOUND = "doc_id bigint, fold bigint, text_sha256 string, bucket bigint, n_rows bigint, best_length bigint, best_id bigint, content binary"
@@ -200,12 +201,20 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bu
 
 
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with their own columns; of repeated rows, one."""
-    key = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-(1 << 63)))
+    """The documents that stay, with their own columns; of repeated rows, one.
+
+    Null and empty texts are copies of each other. Of rows with equal ids and texts that differ in
+    other columns or in spaces, any one may stay. Only texts that occur more than once are shuffled.
+    An empty table stays empty.
+    """
     content = F.sha2(F.translate(F.coalesce(F.col(text), F.lit("")), SPACE_BYTES.decode(), ""), 256)
-    kept = exact_copies(docs, doc_id, text).where("kept").select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("__key"), F.col("text_sha256").alias("__content"))
-    marked = docs.withColumns({"__key": key, "__content": content})
-    return marked.join(kept, ["__key", "__content"], "left_semi").dropDuplicates(["__key", "__content"]).drop("__key", "__content")
+    repeated = settled(lambda: exact_copies(docs, doc_id, text).where("kept and group_size > 1").select(F.xxhash64("text_sha256").alias("__content"), "text_sha256", "keep_id").distinct(), "exact-repeated")
+    doubtful, others = split_marked(docs.select("*", F.xxhash64(content).alias("__content")), "__content", repeated)
+    marked = doubtful.withColumns({"__text": content, "__id": F.col(doc_id).cast("bigint")})
+    found = repeated.select(F.col("text_sha256").alias("__same"), F.col("keep_id").alias("__keep"))
+    gone = (F.col("__text") == F.col("__same")) & ~F.col("__id").eqNullSafe(F.col("__keep"))
+    kept = marked.join(found, gone, "left_anti").dropDuplicates(["__id", "__text"])
+    return kept.drop("__text", "__id").unionAll(others).drop("__content")
 
 
 def find_exact_copies(spark, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classifykit.llm.storage import read_table, stored
+from classifykit.llm.storage import read_table, settled, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -140,19 +140,38 @@ def whole_copies(taken: DataFrame) -> DataFrame:
     return taken.join(rounded, same, "left").select(*taken.columns, copies.cast("int").alias("copies"))
 
 
-def draw_mix(docs: DataFrame, **options) -> DataFrame:
+def draw_mix(docs: DataFrame, shard_words: int = 50_000, max_shards: int = 4096, seed: int = 1, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The documents of the mix, with their own columns.
 
     Each appears in whole copies: one that is wanted twice appears twice, and
-    one that is not wanted is left out. The copies of each source add up to its
-    target, as near as whole documents come to it.
+    one that is not wanted is left out, as are null and empty texts. The copies
+    of each source add up to its target, as near as whole documents come to it.
+    An empty table stays empty.
+
+    In the seeded order of a shard, documents up to some place get one copy more
+    than those after it. Those places are all that documents have to meet.
     """
-    doc_id, source = options.get("doc_id", "doc_id"), options.get("source", "source")
-    taken = mix_sources(docs, **options).where("size > 0").groupBy("source", "doc_id").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
-    mixed = whole_copies(stored(taken, "mix-taken")).where("copies > 0").select(F.col("source").alias("__mixed_source"), F.col("doc_id").alias("__mixed_id"), F.col("copies").alias("__copies"))
-    same = F.col(doc_id).cast("bigint").eqNullSafe(F.col("__mixed_id")) & F.col(source).cast("string").eqNullSafe(F.col("__mixed_source"))
-    joined = docs.join(mixed, same)
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies", "__copy", "__mixed_id", "__mixed_source")
+    order, spread = (lambda key, k=k: F.xxhash64(key, F.lit(seed + k)) for k in (0, 1))
+
+    def cuts() -> DataFrame:
+        sizes = mix_sources(docs, shard_words=shard_words, max_shards=max_shards, seed=seed, doc_id=doc_id, text=text, source=source, **options)
+        taken = sizes.where("size > 0").groupBy("source", "doc_id").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"), F.first("source_size").alias("source_size"))
+        shards = F.least(F.lit(max_shards), F.ceil(F.col("source_size") / shard_words) + 1)
+        placed = whole_copies(stored(taken, "mix-taken")).select("source", "copies", shards.alias("shards"), order("doc_id").alias("order"), spread("doc_id").alias("spread"))
+        most = F.max(F.struct("copies", "order"))
+        return placed.groupBy("source", "shards", F.pmod("spread", "shards").alias("shard")).agg(F.min("copies").alias("fewest"), most.alias("most"))
+
+    found = settled(cuts, "mix-cuts").select(*(F.col(c).alias(f"__{c}") for c in ("source", "shards", "shard", "fewest", "most")))
+    sources = found.select("__source", "__shards").distinct()
+    found = found.drop("__shards").withColumnRenamed("__source", "__of")
+    if _is_small(found):
+        sources, found = F.broadcast(sources), F.broadcast(found)
+    key = F.col(doc_id).cast("bigint")
+    full = docs.where(F.coalesce(F.col(text), F.lit("")).rlike(WORD))
+    joined = full.join(sources, F.col(source).cast("string").eqNullSafe(F.col("__source")))
+    joined = joined.join(found, F.col("__source").eqNullSafe(F.col("__of")) & (F.pmod(spread(key), "__shards") == F.col("__shard")))
+    copies = F.when(order(key) <= F.col("__most.order"), F.col("__most.copies")).otherwise(F.col("__fewest"))
+    return joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

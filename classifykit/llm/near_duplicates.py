@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classifykit.llm.components import smallest_reachable
@@ -229,16 +229,20 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64())], names=["a", "b", "common", "whole"])
 
 
+def _parity_fits(a: str, b: str, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether the parity bits of two sets leave a similarity of ``percent`` % possible."""
+    differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return differing * F.lit(100 + percent) <= (F.col(n_a) + F.col(n_b)) * F.lit(100 - percent)
+
+
 def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sizes and parity bits leave a similarity of ``percent`` % possible."""
     left, right = (sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("odd").alias(f"odd_{c}")) for c in "ab")
-    differing = F.expr("aggregate(zip_with(odd_a, odd_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
-    fits = differing * F.lit(100 + percent) <= (F.col("n_a") + F.col("n_b")) * F.lit(100 - percent)
-    return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_parity_fits("odd_a", "odd_b", "n_a", "n_b", percent)).select("a", "b")
 
 
-def _measure(pairs: DataFrame, texts: DataFrame, size: int, percent: int = 0) -> DataFrame:
-    """The sizes of intersection and union of each pair (a, b) of set keys; pairs surely below ``percent`` % may be missing."""
+def _measure(pairs: DataFrame, texts: DataFrame, size: int, percent: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The sizes of intersection and union of each pair (a, b) of set keys, and the sets; pairs surely below ``percent`` % may be missing."""
     pairs = stored(pairs, "near-pairs")
     keys = pairs.select("a").unionAll(pairs.select("b"))
     marks = keys.mapInArrow(_mark, "piece int, bits binary").groupBy("piece").applyInArrow(_merge_marks, "piece int, bits binary")
@@ -249,7 +253,7 @@ def _measure(pairs: DataFrame, texts: DataFrame, size: int, percent: int = 0) ->
         pairs = stored(_close(pairs, sets, percent), "near-close")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     found = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint, common bigint, whole bigint")
-    return stored(found, "near-compared")
+    return stored(found, "near-compared"), sets
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 28, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -274,7 +278,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
 
     similar = F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole")
     near = shared.where(fits).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    first = _measure(near, texts, size)
+    first, sets = _measure(near, texts, size)
     joined = smallest_reachable(first.where(similar).select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     distances = first.select(F.col("a").alias("centre"), F.col("b").alias("id"), (1 - F.col("common") / F.col("whole")).alias("distance"))
@@ -284,6 +288,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
     previous = Window.partitionBy("centre", "id").orderBy("entry")
     earlier = F.array(*(F.lag("entry", k).over(previous) for k in (1, 2, 3)))
     far = far.select("entry", "id", "n", "distance", F.col("id_group").alias("group"), (F.col("id_group") != F.col("centre_group")).alias("apart"), earlier.alias("earlier"))
+    far = stored(far, "near-far")
+    far = far.join(far.where("apart").select("entry").distinct(), "entry", "left_semi").join(sets.select("id", "odd"), "id", "left")
 
     x, y = far.where("apart").alias("x"), far.alias("y")
     possible = (
@@ -291,10 +297,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
         & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
         & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
         & ~F.coalesce(F.arrays_overlap("x.earlier", "y.earlier"), F.lit(False))  # an earlier entry of the same centre has the pair
+        & F.coalesce(_parity_fits("x.odd", "y.odd", "x.n", "y.n", percent), F.lit(True))
     )
     more = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = more.join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = _measure(more, texts, size, percent).where(similar).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    links = _measure(more, texts, size, percent)[0].where(similar).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
     reached = smallest_reachable(joined.unionAll(links))
     placed = stored(alike.join(reached.withColumnRenamed("u", "key"), "key", "left").select("key", "class_id", F.coalesce("v", "key").alias("group")), "near-placed")

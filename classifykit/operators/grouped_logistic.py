@@ -1,16 +1,18 @@
 """Logistic regression for every group of a table, all fitted in the same jobs.
 
 One model per file, branch or run would cost one series of Spark jobs each. Here
-a step of the optimiser is a single job for all groups: every task adds up its
-rows' share of the loss and gradient of each group, Spark sums the shares, and
-the driver moves all coefficients at once. No group has to fit into a task, and
-the number of jobs doesn't depend on the number of groups.
+Spark brings the rows of each small group together, and one job fits all of them
+where they lie. Groups too large for a task share their jobs as well: a step of
+the optimiser is a single job, in which every task adds up its rows' share of the
+loss and gradient of each group, Spark sums the shares, and the driver moves the
+coefficients. The number of jobs doesn't depend on the number of groups, and what
+reaches the driver depends on the large groups alone.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +22,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from classifykit.functions.columns import quote
+from classifykit.session import materialize
 
 MAX_PARAMETERS = 5_000_000
+TASK_NUMBERS = 4_000_000
 _HISTORY = 10
+_BLOCK = 200_000
+_BLOCK_TYPES = {"g": np.int32, "y": np.int32, "row": np.int32, "f": np.int32, "v": np.float64}
+_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
 
 
 @dataclass
@@ -42,12 +49,29 @@ class _Layout:
         return vector[self.start[g] : self.start[g] + self.classes[g] * (self.width[g] + 1)].reshape(self.classes[g], -1)
 
 
+def _numbers(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """Class of each row, then row, feature and value of each stored value."""
+    features, values = (pa.concat_arrays(c.chunks) if isinstance(c, pa.ChunkedArray) else c for c in (batch["i"], batch["v"]))
+    row = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    return batch["y"].to_numpy(), row, features.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows as blocks of plain numbers, which every later pass reads without converting them again."""
+    for batch in batches:
+        stored = max(1, len(batch["i"].flatten()))
+        step = max(1, len(batch) * _BLOCK // stored)
+        for start in range(0, len(batch), step):
+            part = batch.slice(start, step)
+            arrays = (part["g"].to_numpy(), *_numbers(part))
+            yield pa.RecordBatch.from_pydict({name: pa.array([a.astype(kind).tobytes()], pa.binary()) for a, (name, kind) in zip(arrays, _BLOCK_TYPES.items())})
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """(group, class, row of each stored value, its feature, the value) of each batch."""
+    """(group, class, row of each stored value, its feature, the value) of each block."""
     for batch in batches:
-        group, label, features, values = batch.columns
-        row = np.repeat(np.arange(len(batch)), features.value_lengths().to_numpy())
-        yield group.to_numpy(), label.to_numpy(), row, features.flatten().to_numpy(), values.flatten().to_numpy()
+        for k in range(len(batch)):
+            yield tuple(np.frombuffer(batch[name][k].as_buffer(), kind) for name, kind in _BLOCK_TYPES.items())
 
 
 def _summed(found: np.ndarray) -> pa.RecordBatch:
@@ -76,17 +100,18 @@ def _moments(layout: _Layout, group, label, row, feature, value) -> np.ndarray:
     return np.concatenate([np.bincount(group, minlength=len(layout.start)).astype(float), np.bincount(at, value, places), np.bincount(at, value * value, places)])
 
 
-def _losses(theta):
-    """Loss of each group and its gradient at ``theta``."""
+def _losses(coefficients: np.ndarray):
+    """Loss of each group and its gradient at these coefficients."""
 
     def work(layout: _Layout, group, label, row, feature, value) -> np.ndarray:
-        coefficients, n = theta.value, len(group)
+        n = len(group)
         start, width, classes = layout.start[group], layout.width[group] + 1, layout.classes[group]
         margins = np.full((n, int(classes.max())), -np.inf)
         places = []
         for k in range(margins.shape[1]):
             has = k < classes
-            stored = has[row]
+            has = slice(None) if has.all() else has
+            stored = has if isinstance(has, slice) else has[row]
             at = (start + k * width)[row[stored]] + feature[stored]
             places.append((has, stored, at))
             margins[has, k] = coefficients[(start + (k + 1) * width - 1)[has]] + np.bincount(row[stored], value[stored] * coefficients[at], n)[has]
@@ -141,42 +166,79 @@ def _minimise(size: int, max_iter: int, tol: float) -> Generator[np.ndarray, tup
     return x, max_iter, False
 
 
-def fit_logistic_groups(df: DataFrame, group: str, label: str, indices: str = "indices", values: str = "values", max_iter: int = 100, tol: float = 1e-6, max_parameters: int = MAX_PARAMETERS) -> DataFrame:
+def fit_logistic_groups(df: DataFrame, group: str, label: str, indices: str = "indices", values: str = "values", max_iter: int = 100, tol: float = 1e-6, max_parameters: int = MAX_PARAMETERS, task_numbers: int = TASK_NUMBERS) -> DataFrame:
     """One unpenalised multinomial model for each group: group, labels, coefficients, iterations, converged.
 
     Rows hold sparse features as 0-based ``indices`` and ``values``. ``labels``
     are the group's own label values in ascending order; ``coefficients`` has an
     array for each of them, with one number a feature and the intercept last. A
-    group with one label always predicts it. Only coefficients reach the driver,
-    ``max_parameters`` at a time: beyond that, groups are fitted in turns, and a
-    single group with more is an error. Rows without a label are left out.
+    group with one label always predicts it. A group is fitted in one task if its
+    labels times its stored values and features are at most ``task_numbers``. Only
+    coefficients of larger groups reach the driver, ``max_parameters`` at a time:
+    beyond that, groups are fitted in turns, and a single group with more is an
+    error. Rows without a label are left out.
     """
     spark = df.sparkSession
     rows = df.select(F.col(quote(group)).alias("group"), F.col(quote(label)).alias("label"), F.col(quote(indices)).cast("array<int>").alias("i"), F.col(quote(values)).cast("array<double>").alias("v")).filter("label is not null")
-    sizes = rows.groupBy("group").agg(F.array_sort(F.collect_set("label")).alias("labels"), F.coalesce(F.max(F.array_max("i")) + 1, F.lit(0)).alias("width"))
-    groups = sizes.orderBy("group").collect()
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    width = F.coalesce(F.max(F.array_max("i")) + 1, F.lit(0))
+    sizes = rows.groupBy("group").agg(F.array_sort(F.collect_set("label")).alias("labels"), width.alias("width"), F.sum(F.size("i") + 1).alias("stored"))
+    sizes = materialize(sizes.withColumn("parameters", F.size("labels") * (F.col("width") + 1).cast("bigint")))
+    for g in sizes.filter(F.col("parameters") > max_parameters).take(1):
+        raise ValueError(f"group {g['group']!r} needs {g['parameters']} coefficients; at most {max_parameters} are fitted at once")
+    fits = F.size("labels") * F.col("stored") + F.col("parameters") <= task_numbers
     schema = f"group {rows.schema['group'].dataType.simpleString()}, labels array<{rows.schema['label'].dataType.simpleString()}>"
-    result = f"{schema}, coefficients array<array<double>>, iterations int, converged boolean"
     batches, room = [], 0
-    for g in groups:
-        parameters = len(g["labels"]) * (g["width"] + 1)
-        if parameters > max_parameters:
-            raise ValueError(f"group {g['group']!r} needs {parameters} coefficients; at most {max_parameters} are fitted at once")
-        if not batches or parameters > room:
+    for g in sizes.filter(~fits).orderBy("group").collect():
+        if not batches or g["parameters"] > room:
             batches.append([])
             room = max_parameters
         batches[-1].append(g)
-        room -= parameters
+        room -= g["parameters"]
     fitted = [row for batch in batches for row in _fit_batch(rows, batch, schema, max_iter, tol)]
-    return spark.createDataFrame(fitted, result)
+    large = spark.createDataFrame(fitted, f"{schema}, {_FITTED}")
+    models = materialize(_fit_in_tasks(rows, sizes.filter(fits), max_iter, tol).unionByName(large))
+    rows.unpersist()
+    return models
+
+
+_FITTED = "coefficients array<array<double>>, iterations int, converged boolean"
+
+
+def _class_id() -> Column:
+    return (F.array_position("labels", F.col("label")) - 1).cast("int").alias("y")
+
+
+def _fit_in_tasks(rows: DataFrame, sizes: DataFrame, max_iter: int, tol: float) -> DataFrame:
+    """The models of groups that each fit into a task."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        numbers = _numbers(table)
+        layout = _Layout(np.array([table["k"][0].as_py()]), np.array([table["width"][0].as_py()]))
+        group = np.zeros(len(table), int)
+        ((_, coefficients, iterations, converged),) = _optimise(layout, lambda work, _: work(layout, group, *numbers), max_iter, tol)
+        found = {"coefficients": [coefficients], "iterations": [iterations], "converged": [converged]}
+        types = (pa.list_(pa.list_(pa.float64())), pa.int32(), pa.bool_())
+        return pa.table({"group": table["group"].slice(0, 1)} | {name: pa.array(v, t) for (name, v), t in zip(found.items(), types)})
+
+    # a group is little data but much work, so Spark must not join small partitions into one task
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = sizes.select(F.col("group").alias("named"), "labels", "width")
+    data = rows.join(named, rows["group"].eqNullSafe(F.col("named"))).select("group", F.size("labels").alias("k"), "width", _class_id(), "i", "v")
+    kind = rows.schema["group"].dataType.simpleString()
+    found = data.repartition(parts, "group").groupBy("group").applyInArrow(fit, f"group {kind}, {_FITTED}")
+    return found.join(named, found["group"].eqNullSafe(F.col("named"))).select("group", "labels", "coefficients", "iterations", "converged")
 
 
 def _fit_batch(rows: DataFrame, groups: list[Row], schema: str, max_iter: int, tol: float) -> list[tuple]:
-    """The result rows of some groups."""
+    """The result rows of some large groups."""
     spark = rows.sparkSession
     layout = _Layout(np.array([len(g["labels"]) for g in groups]), np.array([g["width"] for g in groups]))
-    numbers = spark.createDataFrame([(g["group"], g["labels"], k) for k, g in enumerate(groups)], f"{schema}, g int")
-    data = rows.join(numbers, rows["group"].eqNullSafe(numbers["group"])).select("g", (F.array_position("labels", F.col("label")) - 1).cast("int").alias("y"), "i", "v").persist(StorageLevel.MEMORY_AND_DISK)
+    numbers = F.broadcast(spark.createDataFrame([(g["group"], g["labels"], k) for k, g in enumerate(groups)], f"{schema}, g int"))
+    data = rows.join(numbers, rows["group"].eqNullSafe(numbers["group"])).select("g", _class_id(), "i", "v")
+    # rows of one group often lie in one partition, which every step would wait for
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = data.repartition(parts).mapInArrow(_blocks, _BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     shared = spark.sparkContext.broadcast(layout)
 
     def total(work, size: int) -> np.ndarray:
@@ -185,9 +247,20 @@ def _fit_batch(rows: DataFrame, groups: list[Row], schema: str, max_iter: int, t
         out[sums.column("at").to_numpy()] = sums.column("v").to_numpy()
         return out
 
-    count, sums, squares = np.split(total(_moments, len(groups) + 2 * layout.total), [len(groups), len(groups) + layout.total])
+    fitted = {g: (groups[g]["group"], groups[g]["labels"], *found) for g, *found in _optimise(layout, total, max_iter, tol)}
+    data.unpersist()
+    return [fitted[g] for g in range(len(groups))]
+
+
+def _optimise(layout: _Layout, total: Callable, max_iter: int, tol: float) -> Iterator[tuple]:
+    """(group, coefficients, iterations, converged) of all groups of a layout.
+
+    ``total`` sums up a function of the rows over all of them, wherever they are.
+    """
+    groups = len(layout.start)
+    count, sums, squares = np.split(total(_moments, groups + 2 * layout.total), [groups, groups + layout.total])
     mean, scale = [], []
-    for g in range(len(groups)):
+    for g in range(groups):
         mean.append(layout.part(sums, g)[0][:-1] / count[g])
         spread = np.sqrt(np.maximum(layout.part(squares, g)[0][:-1] / count[g] - mean[g] ** 2, 0))
         scale.append(np.where(spread > 1e-9 * np.abs(mean[g]), 1 / np.where(spread > 0, spread, 1), 0))
@@ -198,15 +271,13 @@ def _fit_batch(rows: DataFrame, groups: list[Row], schema: str, max_iter: int, t
         inner = c[:, :-1] * scale[g]
         return np.column_stack([inner, c[:, -1] - inner @ mean[g]])
 
-    runs = [_minimise(int(layout.classes[g] * (layout.width[g] + 1)), max_iter, tol) for g in range(len(groups))]
+    runs = [_minimise(int(layout.classes[g] * (layout.width[g] + 1)), max_iter, tol) for g in range(groups)]
     points = {g: next(run) for g, run in enumerate(runs)}
-    theta, fitted = np.zeros(layout.total), {}
+    theta = np.zeros(layout.total)
     while points:
         for g, x in points.items():
             layout.part(theta, g)[:] = plain(x, g)
-        sent = spark.sparkContext.broadcast(theta)
-        losses, gradient = np.split(total(_losses(sent), len(groups) + layout.total), [len(groups)])
-        sent.unpersist()
+        losses, gradient = np.split(total(_losses(theta), groups + layout.total), [groups])
         for g in list(points):
             raw = layout.part(gradient, g) / count[g]
             slope = np.column_stack([(raw[:, :-1] - raw[:, -1:] * mean[g]) * scale[g], raw[:, -1]]).ravel()
@@ -214,10 +285,8 @@ def _fit_batch(rows: DataFrame, groups: list[Row], schema: str, max_iter: int, t
                 points[g] = runs[g].send((losses[g] / count[g], slope))
             except StopIteration as end:
                 x, iterations, converged = end.value
-                fitted[g] = (groups[g]["group"], groups[g]["labels"], plain(x, g).tolist(), iterations, converged)
+                yield g, plain(x, g).tolist(), iterations, converged
                 del points[g]
-    data.unpersist()
-    return [fitted[g] for g in range(len(groups))]
 
 
 def _margin(coefficients: Column, indices: Column, values: Column) -> Column:

@@ -31,10 +31,11 @@ def _medians(train: DataFrame) -> DataFrame:
 
 def _features(df: DataFrame, fills: DataFrame, slots: DataFrame) -> DataFrame:
     """Add each row's sparse features: filled numbers first, then one slot for each known category."""
-    filled = df.join(fills, MODEL)
+    # most rows belong to the shared model: a shuffle by model would bring them all to one task
+    filled = df.join(F.broadcast(fills), MODEL)
     for c in CATEGORICAL:
         own = slots.filter(F.col("column") == c).select(F.col("category").alias(f"name_{c}"), (F.col("slot") + len(NUMERIC)).alias(f"slot_{c}"))
-        filled = filled.join(own, as_category_text(F.col(c)) == F.col(f"name_{c}"), "left")
+        filled = filled.join(F.broadcast(own), as_category_text(F.col(c)) == F.col(f"name_{c}"), "left")
     known = F.filter(F.array(*[F.col(f"slot_{c}") for c in CATEGORICAL]), lambda s: s.isNotNull())
     numbers: list[Column] = [F.coalesce(numeric_or_null(F.col(c)), F.col(f"fill_{c}")) for c in NUMERIC]
     indices = F.concat(F.sequence(F.lit(0), F.lit(len(NUMERIC) - 1)), known)

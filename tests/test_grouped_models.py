@@ -86,3 +86,20 @@ def test_each_group_s_tree_equals_a_separate_fit(spark):
         assert {x: (want[x], got[x]) for x in want if want[x] != got[x]} == {}
         for tree in trees.where(F.col("group").eqNullSafe(F.lit(group))).collect():
             assert sum(tree["nodes"][1]["counts"]) == part.count() == sum(sum(n["counts"]) for n in tree["nodes"].values() if n["feature"] is None)
+
+
+def test_groups_fitted_in_tasks_and_across_tasks_get_the_same_models(spark, rows):
+    def fit(name, **how):
+        spark.sparkContext.setJobGroup(name, name)
+        models = sorted(fit_logistic_groups(rows, "grp", "y", max_iter=8, **how).collect(), key=lambda r: str(r["group"]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return models, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    inside, few = fit("inside tasks")
+    across, many = fit("across tasks", task_numbers=0)
+    turns, _ = fit("in turns", task_numbers=0, max_parameters=12)
+    assert few <= 20 < many
+    for a, b, c in zip(inside, across, turns, strict=True):
+        assert a["group"] == b["group"] == c["group"] and a["labels"] == b["labels"] == c["labels"]
+        flat = [[x for row in m["coefficients"] for x in row] for m in (a, b, c)]
+        assert flat[0] == pytest.approx(flat[1], rel=1e-6) and flat[1] == pytest.approx(flat[2], rel=1e-6)

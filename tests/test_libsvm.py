@@ -91,3 +91,15 @@ def test_folder_reader_numbers_lines(spark):
         fh.write("1 1:1\n\n0 2:1\r\n")
     got = sorted((r["line_no"], r["line"]) for r in L.read_lines(spark, root).collect())
     assert got == [(1, "1 1:1"), (2, ""), (3, "0 2:1")]
+
+
+def test_models_of_many_small_uploads_are_fitted_where_their_lines_lie(spark, tmp_path):
+    # made-up uploads: the label follows the first feature
+    lines = [(f"up/{k}.libsvm", n, f"{n % 2} 1:{n % 2 * 3 + (n % 7) / 4} {2 + n % 5}:1") for k in range(12) for n in range(1, 61)]
+    spark.sparkContext.setJobGroup("uploads", "uploads")
+    report, _ = classify_libsvm_lines(spark, spark.createDataFrame(lines, "file_name string, line_no int, line string"), str(tmp_path / "work"))
+    found = report.collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("uploads"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 12 and all(r["rows"] == 60 and r["accuracy"] > 0.9 for r in found)
+    assert jobs < 60  # steps of the optimiser need no jobs, so nothing of them passes through the driver

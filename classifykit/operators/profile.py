@@ -1,12 +1,14 @@
 """Profiling of an uploaded table before cleaning.
 
-Each profile is one or two aggregate passes: wide tables are unpivoted into
+Most profiles are one or two aggregate passes: wide tables are unpivoted into
 (column, value) pairs so a single grouped aggregate with map-side combining
-covers every column.
+covers every column. Missing values are counted column by column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,35 +30,24 @@ def preview(df: DataFrame, n: int = 30, order_by: list[str] | None = None) -> Da
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column: nulls, NaNs (floating columns), blank texts (empty or
-    white space only) and exact distinct non-null values, in one pass."""
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
+    white space only) and exact distinct non-null values.
+
+    Each column is counted on its own, so a task holds the distinct values of
+    one column at a time and reads nothing else."""
+    counts = []
+    for f in df.schema.fields:
         c = F.col(quote(f.name))
         floating = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.sum(c.isNull().cast("long")).alias(f"n{i}"),
-            (F.sum(F.isnan(c).cast("long")) if floating else F.lit(0)).alias(f"a{i}"),
-            (F.sum(c.rlike(r"^\s*$").cast("long")) if text else F.lit(0)).alias(f"b{i}"),
-            F.countDistinct(c).alias(f"d{i}"),
-        ]
-    wide = df.agg(*aggs)
-    return wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column"),
-                        F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("nulls"),
-                        F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("bigint").alias("nans"),
-                        F.coalesce(F.col(f"b{i}"), F.lit(0)).cast("bigint").alias("blanks"),
-                        F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                    )
-                    for i, f in enumerate(df.schema.fields)
-                ]
-            )
-        ).alias("r")
-    ).select("r.*")
+        counts.append(
+            df.agg(
+                F.count_if(c.isNull()).alias("nulls"),
+                F.count_if(F.isnan(c) if floating else F.lit(False)).alias("nans"),
+                F.count_if(c.rlike(r"^\s*$") if text else F.lit(False)).alias("blanks"),
+                F.countDistinct(c).alias("distinct_values"),
+            ).select(F.lit(f.name).alias("column"), "nulls", "nans", "blanks", "distinct_values")
+        )
+    return reduce(DataFrame.unionByName, counts)
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

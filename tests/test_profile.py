@@ -49,3 +49,11 @@ def test_preview_returns_actual_rows(spark, data_dir):
     assert len(shown) == 30
     for row, n in collections.Counter(repr(r) for r in shown).items():
         assert source[row] >= n
+
+
+def test_distinct_values_are_counted_one_column_at_a_time(spark):
+    rows = [(1, "a", float("nan")), (2, " ", 1.0), (2, None, None), (None, "a", 1.0)]
+    counts = profile.missing_counts(spark.createDataFrame(rows, "n int, t string, `d.x` double"))
+    assert [tuple(r) for r in counts.collect()] == [("n", 1, 0, 0, 2), ("t", 1, 0, 1, 2), ("d.x", 1, 1, 0, 2)]
+    # several distinct counts in one aggregate copy every row for each of them
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()

@@ -103,3 +103,31 @@ def test_crowded_regions_are_split_until_leaves_are_small(spark, k):
     for r in K.neighbors(spark.createDataFrame(queries, "qid bigint, x array<double>, cats array<int>"), index, k).orderBy("qid", "rank").collect():
         got.setdefault(r["qid"], []).append((r["tid"], r["label"]))
     assert got == brute(train, queries, k, cats=True)
+
+
+def test_many_queries_of_one_leaf_meet_its_rows_in_blocks():
+    rng = np.random.default_rng(3)
+    rows = np.column_stack([rng.normal(5e4, 2e4, (2000, 3)), rng.integers(0, 4, 2000)]).round(1)
+    queries = np.column_stack([rng.normal(5e4, 2e4, (300, 3)), rng.integers(-1, 4, 300)]).round(1)
+    rows[50:60] = rows[50]
+    queries[0] = rows[50]
+    qi, ti, distance = K.closest(queries, rows, 7, 3)
+    expected = brute([(i, 0.0, r[:3], r[3:]) for i, r in enumerate(rows)], [(i, q[:3], q[3:]) for i, q in enumerate(queries)], 7, cats=True)
+    assert [[(t, 0.0) for t in ti[qi == i]] for i in range(300)] == list(expected.values())
+    # nothing beyond the reach, and the distance at the reach itself is kept
+    reach = distance[qi.searchsorted(np.arange(300)) + 2]
+    near = K.closest(queries, rows, 7, 3, reach)
+    assert (np.bincount(near[0], minlength=300) >= 3).all() and (near[2] <= reach[near[0]]).all()
+
+
+def test_crowds_of_queries_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(K, "CROWD", 10)
+    rnd = random.Random(4)
+    train = [(i, float(i % 2), [rnd.gauss(0, 1), rnd.gauss(0, 1)], [i % 3]) for i in range(900)]
+    queries = [(j, [rnd.gauss(0, 0.1), rnd.gauss(0, 0.1)], [j % 3]) for j in range(150)]
+    tdf = spark.createDataFrame(train, "tid bigint, label double, x array<double>, cats array<int>")
+    index = K.build_index(tdf, 3, 2, 1, capacity=100)
+    got = {}
+    for r in K.neighbors(spark.createDataFrame(queries, "qid bigint, x array<double>, cats array<int>"), index, 3).orderBy("qid", "rank").collect():
+        got.setdefault(r["qid"], []).append((r["tid"], r["label"]))
+    assert got == brute(train, queries, 3, cats=True)

@@ -68,12 +68,13 @@ def _count_grams(common):
     """(place, gram, n) of tokens, or with ``common`` of token pairs, added up over many texts at a time.
 
     Only the first bits of a place travel; they tell up to 2^24 slices apart.
+    A place that starts as its n-gram does is null and takes no room.
     """
 
     def added(parts: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
         grams, first, n = np.unique(np.concatenate(parts), return_index=True, return_counts=True)
-        place = (np.concatenate(places)[first] >> np.uint64(64 - _PLACE_BITS)).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(place), pa.array(grams.view(np.int64)), pa.array(n)], names=["place", "gram", "n"])
+        place, own = (p >> np.uint64(64 - _PLACE_BITS) for p in (np.concatenate(places)[first], grams))
+        return pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32), mask=place == own), pa.array(grams.view(np.int64)), pa.array(n)], names=["place", "gram", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, places, held = [], [], 0
@@ -172,10 +173,11 @@ def learn_language_model(texts: DataFrame) -> LanguageModel:
 
     shared = texts.sparkSession.sparkContext.broadcast(common)
     pairs = texts.mapInArrow(_count_grams(shared), shape).groupBy("place", "gram").agg(F.sum("n").alias("n"))
-    grams = stored(pairs.unionAll(counts.where(~is_common).select(F.shiftrightunsigned("gram", 64 - _PLACE_BITS).cast("int").alias("place"), "gram", "n")), "lm-grams")
+    grams = stored(pairs.unionAll(counts.where(~is_common).select(F.lit(None).cast("int").alias("place"), "gram", "n")), "lm-grams")
     entries = grams.agg(F.sum(1 + F.floor(2 * F.log2("n")))).first()[0] or 0
     n_slices = 1 << min(_PLACE_BITS, max(1, int(np.ceil(np.log2(max(entries, 1) * _BITS_PER_ENTRY / (64 * _SLICE_WORDS))))))
-    numbered = grams.select(F.shiftrightunsigned("place", _PLACE_BITS - (n_slices.bit_length() - 1)).cast("bigint").alias("slice"), "gram", "n")
+    place = F.coalesce("place", F.shiftrightunsigned("gram", 64 - _PLACE_BITS).cast("int"))
+    numbered = grams.select(F.shiftrightunsigned(place, _PLACE_BITS - (n_slices.bit_length() - 1)).cast("bigint").alias("slice"), "gram", "n")
     slices = stored(numbered.groupBy("slice").applyInArrow(_fill_slice, "slice bigint, bits binary"), "lm-filter")
     return LanguageModel(counts, common, slices, n_slices, n, v)
 

@@ -203,3 +203,9 @@ def test_empty_tables(nothing):
         passages.remove_shared_passages(nothing), language_model.score_texts(nothing, language_model.learn_language_model(nothing.select("text"))),
     ):
         assert result.count() == 0
+
+
+def test_counted_tokens_travel_without_a_place_of_their_own(spark):
+    rows = spark.createDataFrame([("one two two",), (None,)], "text string").coalesce(1)
+    found = rows.mapInArrow(language_model._count_grams(None), "place int, gram bigint, n bigint").collect()
+    assert sorted(r["n"] for r in found) == [1, 2, 2] and all(r["place"] is None for r in found)

@@ -2,7 +2,7 @@
 
 Quoting follows RFC 4180 (a quote inside a field is doubled) and fields may
 span lines. White space is never trimmed, so text such as 'declined '
-survives a round trip byte for byte.
+survives a round trip byte for byte. Large files are read by several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classifykit.sources.csv_records import FILE, RECORD, csv_lines, csv_records
+
 CORRUPT = "_corrupt_record"
 # A quoted empty field ("") would otherwise read back as null, because it
 # equals the null marker (an unquoted empty field); it is read as this marker
@@ -50,13 +52,46 @@ def csv_reader(spark: SparkSession, **options):
     return spark.read.options(**read_options(**options))
 
 
+def parse_records(records: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """``_file`` and the fields of each record; text that doesn't fit goes to the ``CORRUPT`` column, if ``schema`` has it."""
+    options = read_options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, lineSep="\n")
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    return records.select(F.col(FILE).alias("_file"), F.from_csv(RECORD, ddl, options).alias("__row")).select("_file", "__row.*")
+
+
+def _inferred(spark: SparkSession, names: list[str], records: DataFrame) -> T.StructType:
+    """Column types that fit all values."""
+    # a first record without values, because the first one decides on the number of columns
+    blank = spark.sparkContext.parallelize(["," * (len(names) - 1)], 1)
+    reader = csv_reader(spark, header="false", inferSchema="true", lineSep="\n")
+    fields = reader.csv(blank.union(records.select(RECORD).rdd.map(lambda r: r[0]))).schema.fields
+    return T.StructType([T.StructField(name, f.dataType) for name, f in zip(names, fields)])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read CSV with a header; infer types from all values unless a schema
     is given (inference costs an extra pass over the files)."""
-    reader = csv_reader(spark)
-    if schema is not None:
-        return restore_empty(reader.schema(schema).csv(path))
-    return restore_empty(reader.option("inferSchema", "true").csv(path))
+    records = csv_records(csv_lines(spark.read, path))
+    if schema is None:
+        first = csv_reader(spark).csv(path)  # reads one header
+        if not first.columns:
+            return first
+        schema = _inferred(spark, first.columns, records)
+    return restore_empty(parse_records(records, schema).drop("_file"))
+
+
+def with_corrupt(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
+
+
+def split_parsed(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined rows with file, raw text and reason)."""
+    bad = F.col(CORRUPT).isNotNull()
+    accepted = restore_empty(parsed.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields]))
+    quarantined = parsed.filter(bad).select(
+        F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"), F.lit("field does not parse to its declared type").alias("reason")
+    )
+    return accepted, quarantined
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -65,22 +100,9 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
     A row is accepted when every field parses to its declared type or is
     empty; anything else goes to quarantine with its file, raw text and reason.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (
-        csv_reader(spark, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
-        .schema(with_corrupt)
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    # Spark refuses to split on the corrupt-record column of an unpersisted
-    # read, because the column only exists once all fields are parsed
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    bad = F.col(CORRUPT).isNotNull()
-    accepted = restore_empty(raw.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields]))
-    quarantined = raw.filter(bad).select(
-        F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"), F.lit("field does not parse to its declared type").alias("reason")
-    )
-    return accepted, quarantined
+    parsed = parse_records(csv_records(csv_lines(spark.read, path)), with_corrupt(schema))
+    # parse once: both results share it
+    return split_parsed(parsed.persist(StorageLevel.MEMORY_AND_DISK), schema)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

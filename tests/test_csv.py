@@ -1,3 +1,4 @@
+import csv
 import datetime
 import math
 import os
@@ -80,3 +81,21 @@ def test_merge_fails_on_an_unreadable_table_instead_of_starting_anew(spark, tmp_
     with pytest.raises(Exception):
         merge_by_key(spark, str(tmp_path), spark.createDataFrame([(1, "a")], "id int, v string"), ["id"])
     assert [p.name for p in tmp_path.iterdir()] == ["version=0"]
+
+
+def test_tasks_share_a_file_whose_fields_span_lines(spark, tmp_path):
+    # made-up notes: quotes, commas and line breaks, some of them longer than a task's part of the file
+    notes = ['say "hi",\nthen leave', "plain", '5" pipe', "\n".join(f'line {i}, "quoted"' for i in range(40)), ""]
+    with open(tmp_path / "notes.csv", "w", newline="") as fh:
+        writer = csv.writer(fh, lineterminator="\r\n")
+        writer.writerow(["id", "notes"])
+        writer.writerows((i, notes[i % len(notes)]) for i in range(200))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    try:
+        rows = read_csv(spark, str(tmp_path))
+        assert rows.dtypes == [("id", "int"), ("notes", "string")]
+        assert rows.rdd.getNumPartitions() > 10
+        assert sorted((r["id"], r["notes"] or "") for r in rows.collect()) == [(i, notes[i % len(notes)]) for i in range(200)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

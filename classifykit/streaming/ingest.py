@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from classifykit.sources import libsvm as L
-from classifykit.sources.csv import CORRUPT, read_options, restore_empty
+from classifykit.sources.csv import parse_records, split_parsed, with_corrupt
+from classifykit.sources.csv_records import csv_lines, csv_records
 from classifykit.streaming.files import file_stream
 
 
@@ -32,21 +33,10 @@ def start_csv_ingest(
     spark: SparkSession, folder: str, schema: T.StructType, checkpoint: str, table: str, quarantine: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append CSV request files landing in ``folder`` to ``table``."""
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    src = (
-        file_stream(spark, files_per_batch).options(**read_options())
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(with_corrupt)
-        .csv(folder)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
+    src = csv_lines(file_stream(spark, files_per_batch), folder)
 
     def split(batch: DataFrame):
-        bad = F.col(CORRUPT).isNotNull()
-        good = restore_empty(batch.filter(~bad).select(*[F.col(f"`{f.name}`") for f in schema.fields]))
-        q = batch.filter(bad).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"), F.lit("field does not parse to its declared type").alias("reason"))
-        return good, q
+        return split_parsed(parse_records(csv_records(batch), with_corrupt(schema)), schema)
 
     return src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(table, quarantine, split)).start()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from classifykit.llm.components import smallest_reachable
 from classifykit.llm.marks import split_marked
-from classifykit.llm.storage import read_table, settled, stored
+from classifykit.llm.storage import read_table, settled, sparing, stored
 from classifykit.llm.words import Words, mix, ngrams, text_slices
 
 _TABLE_BITS = 20
@@ -109,7 +109,9 @@ def frequency_classes(rows: DataFrame, size: int) -> np.ndarray:
     the corpus. They only set the order and kind of index entries, never a result.
     """
     counted = rows.mapInArrow(_count(size), "piece int, counts binary").groupBy("piece").applyInArrow(_add_up, "piece int, counts binary")
-    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in sorted(counted.collect()))])
+    with sparing(rows.sparkSession):
+        pieces = sorted(counted.collect())
+    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in pieces)])
     if not counts.sum():
         return np.zeros((2, 1 << _TABLE_BITS), np.uint8)
     counts = counts.reshape(2, -1)
@@ -199,6 +201,16 @@ def parity(s: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def pack(s: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: by them, two sets of 1,000 n-grams share one by chance once in 280 million pairs."""
+    return (s >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    parts = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(parts, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def _marked_sets(size: int, marks):
     """The sets whose key is marked; a few others pass, since the marks have a fixed size."""
 
@@ -209,7 +221,7 @@ def _marked_sets(size: int, marks):
             for s in shingle_sets(batch.column(0), size):
                 key = _key(s)
                 if len(s) and wanted[(key % (1 << 64)) >> (64 - _MARK_BITS)]:
-                    found[key] = (len(s), parity(s), s.tobytes())
+                    found[key] = (len(s), parity(s), pack(s))
             n, odd, sets = zip(*found.values()) if found else ((), (), ())
             columns = [pa.array(found.keys(), pa.int64()), pa.array(n, pa.int64()), pa.array(odd, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "odd", "shingles"])
@@ -221,8 +233,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         common, union = [], []
         for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.concatenate([a, b])
+            both = np.concatenate([unpack(a), unpack(b)])
             both.sort()
             common.append(int(np.count_nonzero(both[1:] == both[:-1])))
             union.append(len(both) - common[-1])
@@ -246,14 +257,39 @@ def _measure(pairs: DataFrame, texts: DataFrame, size: int, percent: int = 0) ->
     pairs = stored(pairs, "near-pairs")
     keys = pairs.select("a").unionAll(pairs.select("b"))
     marks = keys.mapInArrow(_mark, "piece int, bits binary").groupBy("piece").applyInArrow(_merge_marks, "piece int, bits binary")
-    bits = b"".join(bytes(r.bits) for r in sorted(marks.collect()))
+    with sparing(pairs.sparkSession):
+        bits = b"".join(bytes(r.bits) for r in sorted(marks.collect()))
     marked = pairs.sparkSession.sparkContext.broadcast(bits or bytes(1 << _MARK_BITS - 3))
     sets = stored(texts.mapInArrow(_marked_sets(size, marked), "id bigint, n bigint, odd array<bigint>, shingles binary").dropDuplicates(["id"]), "near-candidates")
     if percent:
         pairs = stored(_close(pairs, sets, percent), "near-close")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     found = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint, common bigint, whole bigint")
-    return stored(found, "near-compared"), sets
+    return found, sets
+
+
+def _around_centres(entries: DataFrame, texts: DataFrame, size: int, percent: int, similar: Column) -> tuple[DataFrame, ...]:
+    """Compare each entry's sets with its centre.
+
+    Returns the sets of each entry with their distance to the centre and their component, the
+    components found so, the pairs compared, and the parity bits of the sets.
+    """
+    shared = entries.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(_with_centres, "entry bigint, id bigint, n int, centre bigint, centre_n int")
+    shared = stored(shared, "near-shared")
+    fits = F.lit(100) * F.least("n", "centre_n") >= F.lit(percent) * F.greatest("n", "centre_n")
+    near = shared.where(fits).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    first, sets = _measure(near, texts, size)
+    first = stored(first, "near-compared")
+    joined = smallest_reachable(first.where(similar).select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+    distances = first.select(F.col("a").alias("centre"), F.col("b").alias("id"), (1 - F.col("common") / F.col("whole")).alias("distance"))
+    far = shared.join(distances, ["centre", "id"], "left")
+    for c in ("centre", "id"):
+        far = far.join(joined.select(F.col("u").alias(c), F.col("v").alias(f"{c}_group")), c, "left").withColumn(f"{c}_group", F.coalesce(f"{c}_group", c))
+    previous = Window.partitionBy("centre", "id").orderBy("entry")
+    earlier = F.array(*(F.lag("entry", k).over(previous) for k in (1, 2, 3)))
+    far = far.select("entry", "id", "n", "distance", F.col("id_group").alias("group"), (F.col("id_group") != F.col("centre_group")).alias("apart"), earlier.alias("earlier"))
+    return far, joined, first.select("a", "b"), sets.select("id", "odd")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, frequent: int = 28, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,24 +308,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
     send = docs.sparkSession.sparkContext.broadcast
     texts = rows.select("text")
     entries = texts.mapInArrow(_index(size, percent, frequent, send(frequency_classes(rows, size))), "entry bigint, key bigint, n int")
-    shared = entries.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(_with_centres, "entry bigint, id bigint, n int, centre bigint, centre_n int")
-    shared = stored(shared, "near-shared")
-    fits = F.lit(100) * F.least("n", "centre_n") >= F.lit(percent) * F.greatest("n", "centre_n")
-
     similar = F.lit(100) * F.col("common") >= F.lit(percent) * F.col("whole")
-    near = shared.where(fits).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    first, sets = _measure(near, texts, size)
-    joined = smallest_reachable(first.where(similar).select(F.col("a").alias("u"), F.col("b").alias("v")))
-
-    distances = first.select(F.col("a").alias("centre"), F.col("b").alias("id"), (1 - F.col("common") / F.col("whole")).alias("distance"))
-    far = shared.join(distances, ["centre", "id"], "left")
-    for c in ("centre", "id"):
-        far = far.join(joined.select(F.col("u").alias(c), F.col("v").alias(f"{c}_group")), c, "left").withColumn(f"{c}_group", F.coalesce(f"{c}_group", c))
-    previous = Window.partitionBy("centre", "id").orderBy("entry")
-    earlier = F.array(*(F.lag("entry", k).over(previous) for k in (1, 2, 3)))
-    far = far.select("entry", "id", "n", "distance", F.col("id_group").alias("group"), (F.col("id_group") != F.col("centre_group")).alias("apart"), earlier.alias("earlier"))
-    far = stored(far, "near-far")
-    far = far.join(far.where("apart").select("entry").distinct(), "entry", "left_semi").join(sets.select("id", "odd"), "id", "left")
+    far, joined, first, odd = settled(lambda: _around_centres(entries, texts, size, percent, similar), "near-centres")
+    far = far.join(far.where("apart").select("entry").distinct(), "entry", "left_semi").join(odd, "id", "left")
 
     x, y = far.where("apart").alias("x"), far.alias("y")
     possible = (
@@ -300,8 +321,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5, fre
         & F.coalesce(_parity_fits("x.odd", "y.odd", "x.n", "y.n", percent), F.lit(True))
     )
     more = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    more = more.join(first.select("a", "b"), ["a", "b"], "left_anti")
-    links = _measure(more, texts, size, percent)[0].where(similar).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    more = more.join(first, ["a", "b"], "left_anti")
+    links = settled(lambda: _measure(more, texts, size, percent)[0].where(similar).select(F.col("a").alias("u"), F.col("b").alias("v")), "near-links")
 
     reached = smallest_reachable(joined.unionAll(links))
     placed = stored(alike.join(reached.withColumnRenamed("u", "key"), "key", "left").select("key", "class_id", F.coalesce("v", "key").alias("group")), "near-placed")

@@ -1,11 +1,15 @@
 """Links between documents: components, groups that share passages, and what the filtering steps keep."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from classifykit.llm import components, exact_dedup, mixing, near_duplicates
+from classifykit.llm.storage import stored
 
 
 def reachable(edges):
@@ -92,3 +96,29 @@ def test_filtering_steps_take_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id bigint, text string, source string")
     for step in (exact_dedup.drop_exact_copies, near_duplicates.drop_near_duplicates, mixing.draw_mix):
         assert step(nothing).count() == 0
+
+
+def test_phases_remove_the_tables_they_no_longer_need(spark):
+    texts = [" ".join(f"w{i % 9}x{k + (i % 3 == 0)}" for k in range(150)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert near_duplicates.near_duplicate_groups(docs, percent=90, size=3).count() == 60
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert "near-sets" in left and not left & {"near-shared", "near-pairs", "near-candidates", "near-close", "near-compared"}
+
+
+def test_packed_sets_keep_what_they_share():
+    a = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 900, dtype=np.uint64))
+    packed = [near_duplicates.unpack(pa.scalar(near_duplicates.pack(s), pa.binary())) for s in (a[:700], a[200:])]
+    assert [len(near_duplicates.pack(a)), *map(len, packed), len(np.intersect1d(*packed))] == [5400, 700, 700, 500]
+
+
+def test_tasks_hold_few_texts_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, numPartitions=1).select(F.repeat(F.lit("made up "), 1000).alias("text"))
+    held = stored(texts.mapInArrow(sizes, "bytes long"), "sizes")
+    assert held.agg(F.sum("bytes")).first()[0] > 24_000_000 > 3 * held.agg(F.max("bytes")).first()[0]
